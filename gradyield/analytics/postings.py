@@ -7,6 +7,7 @@ from gradyield.analytics.calendar import join_calendar, run_calendar
 from gradyield.models.entities import latest_postings
 from gradyield.operators.intervals import number_islands
 from gradyield.operators.joins import attach
+from gradyield.session import materialize
 
 
 def posting_lifetimes(jobs: DataFrame) -> DataFrame:
@@ -88,7 +89,7 @@ def repost_chains(jobs: DataFrame, max_gap_days: int = 7) -> DataFrame:
     vacancy with millions of ids thus reaches the window as one row per day.
     """
     vacancy = ["company", "job_title", "location"]
-    postings = latest_postings(jobs, *vacancy)
+    postings = materialize(latest_postings(jobs, *vacancy), "postings")
     spans = postings.groupBy(*vacancy, "first_seen").agg(
         F.max("last_seen").alias("last_seen"),
         F.min("job_id").alias("first_id"),

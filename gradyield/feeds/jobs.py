@@ -88,12 +88,12 @@ def is_complete(rules: JobRules = STANDARD) -> Column:
 
 def clean_text(records: DataFrame) -> DataFrame:
     """Turn title, company and description into plain text."""
-    return records.withColumns({name: plain_text(name) for name in MARKED_UP_COLUMNS})
+    return records.withColumns({name: plain_text(F.col(name)) for name in MARKED_UP_COLUMNS})
 
 
 def parse_posting_date(records: DataFrame) -> DataFrame:
     """Read the publication time as the calendar date that it was written with."""
-    return records.withColumn("posting_date", written_date("posting_date"))
+    return records.withColumn("posting_date", written_date(F.col("posting_date")))
 
 
 def normalize_salaries(records: DataFrame) -> DataFrame:
@@ -102,8 +102,9 @@ def normalize_salaries(records: DataFrame) -> DataFrame:
     Boards send 0 for "not stated", so a range needs two bounds other than zero.
     """
     is_range = "salary_min != 0 AND salary_max != 0"
-    bounds = {name: parse_float(strip(name)) for name in ("salary_min", "salary_max")}
-    return records.withColumns(bounds).withColumns(
+    bounds = ("salary_min", "salary_max")
+    stripped = records.withColumns({name: strip(name) for name in bounds})
+    return stripped.withColumns({name: parse_float(F.col(name)) for name in bounds}).withColumns(
         {
             "salary_min": F.expr(f"IF({is_range}, least(salary_min, salary_max), salary_min)"),
             "salary_max": F.expr(f"IF({is_range}, greatest(salary_min, salary_max), salary_max)"),

@@ -3,25 +3,26 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gradyield.functions.text import strip
+from gradyield.functions.text import SPACE, strip
 
 _YEAR = r"(?!0000)\d{4}"
 _ISO_DAY = rf"{_YEAR}-\d\d-\d\d"
 _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _ISO_TIME = rf"{_HOUR_MINUTE}(?::[0-5]\d(?:\.\d+)?)?(?:Z|[+-]{_HOUR_MINUTE})?"
-_ISO_MOMENT = rf"\A({_ISO_DAY})(?:[T ]{_ISO_TIME})?\z"
-_NOTICE_MOMENT = rf"\A(?:{_ISO_DAY}|\d\d?/\d\d?/{_YEAR})(?: {_HOUR_MINUTE}:[0-5]\d)?\z"
+_ISO_MOMENT = rf"\A{_ISO_DAY}(?:[T ]{_ISO_TIME})?\z"
+_NOTICE_MOMENT = rf"(?:{_ISO_DAY}|\d\d?/\d\d?/{_YEAR})(?: {_HOUR_MINUTE}:[0-5]\d)?"
 
 
-def written_date(text: Column | str) -> Column:
+def written_date(text: Column) -> Column:
     """The calendar date of an ISO 8601 date or time as written, never shifted by its offset."""
-    return F.regexp_extract(text, _ISO_MOMENT, 1).try_cast("date")
+    return F.when(text.rlike(_ISO_MOMENT), text.substr(1, 10).try_cast("date"))
 
 
-def notice_timestamp(text: Column | str) -> Column:
+def notice_timestamp(text: Column) -> Column:
     """Read month/day/year or YYYY-MM-DD with an optional HH:MM:SS; anything else is null.
 
-    Two-digit years are refused because their century would be a guess.
+    Padding is ignored. Two-digit years are refused because their century would be a guess.
     """
-    accepted = F.regexp_extract(strip(text), _NOTICE_MOMENT, 0)
-    return F.regexp_replace(accepted, r"\A(\d+)/(\d+)/(\d+)", "$3-$1-$2").try_cast("timestamp_ntz")
+    year_first = F.regexp_replace(strip(text), r"\A(\d+)/(\d+)/(\d+)", "$3-$1-$2")
+    is_readable = text.rlike(rf"\A{SPACE}*+{_NOTICE_MOMENT}{SPACE}*+\z")
+    return F.when(is_readable, year_first.try_cast("timestamp_ntz"))

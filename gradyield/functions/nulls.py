@@ -5,7 +5,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gradyield.functions.text import WHITE_SPACE
+from gradyield.functions.text import SPACE
 
 # Cell texts that mean "no value" in any CSV file. They are matched exactly and unstripped.
 CSV_NULL_TOKENS = (
@@ -34,8 +34,7 @@ CSV_NULL_TOKENS = (
 NULL_WORDS = ("nan", "none", "null", "na", "n/a", "nan.0")
 
 _TOKEN_LIST = ", ".join(f"'{token}'" for token in CSV_NULL_TOKENS)
-_PADDING = f"[{WHITE_SPACE}]*+"
-_PADDED_WORD = rf"(?i)\A{_PADDING}(?:{'|'.join(map(re.escape, NULL_WORDS))}){_PADDING}\z"
+_PADDED_WORD = rf"(?i)\A{SPACE}*+(?:{'|'.join(map(re.escape, NULL_WORDS))}){SPACE}*+\z"
 
 
 def without_null_tokens(column: str) -> Column:

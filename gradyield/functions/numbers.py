@@ -1,4 +1,8 @@
-"""Numbers out of text. Shapes are checked first, because a bare cast reads '30d' and 'NaN'."""
+"""Numbers out of text.
+
+Shapes are checked before casting: a bare cast reads '30d' and 'NaN', and one that fails costs an
+exception per row.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,24 +18,26 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(number) < float("inf"), number)
 
 
-def parse_float(text: Column | str) -> Column:
+def parse_float(text: Column) -> Column:
     """A finite decimal number with optional sign, fraction and exponent; anything else is null."""
-    return finite(F.regexp_extract(text, _SCIENTIFIC, 0).try_cast("double"))
+    return F.when(text.rlike(_SCIENTIFIC), finite(text.cast("double")))
 
 
-def parse_whole(text: Column | str) -> Column:
+def parse_whole(text: Column) -> Column:
     """Like ``parse_float``, rounded half away from zero; null beyond 64 bits."""
-    return _to_long(F.regexp_extract(text, _SCIENTIFIC, 0))
+    return F.when(text.rlike(_SCIENTIFIC), _to_long(text))
 
 
 def parse_amount(text: Column | str) -> Column:
     """A figure such as ' 1,234.5 ' as a double; anything but a plain decimal number is null."""
-    return _plain_number(text).try_cast("double")
+    numeral = _without_separators(text)
+    return F.when(numeral.rlike(_PLAIN), numeral.try_cast("double"))
 
 
 def parse_whole_amount(text: Column | str) -> Column:
     """Like ``parse_amount``, rounded half away from zero; null beyond 64 bits."""
-    return _to_long(_plain_number(text))
+    numeral = _without_separators(text)
+    return F.when(numeral.rlike(_PLAIN), _to_long(numeral))
 
 
 def round_to_long(number: Column) -> Column:
@@ -40,8 +46,9 @@ def round_to_long(number: Column) -> Column:
     Twice the fraction truncates to exactly the carry that is needed, which avoids the BigDecimal
     that round() builds for every row.
     """
-    carry = ((number % 1) * 2).cast("bigint")
-    return F.when((number >= -_LONG_RANGE) & (number < _LONG_RANGE), number.cast("bigint") + carry)
+    whole = number.try_cast("bigint")
+    carry = ((number - whole) * 2).try_cast("bigint")
+    return F.when((number >= -_LONG_RANGE) & (number < _LONG_RANGE), whole + carry)
 
 
 def weighted_mean(value: Column, weight: Column) -> Column:
@@ -50,8 +57,8 @@ def weighted_mean(value: Column, weight: Column) -> Column:
     return F.try_divide(F.sum(value * usable), F.sum(usable))
 
 
-def _plain_number(text: Column | str) -> Column:
-    return F.regexp_extract(F.trim(F.replace(text, F.lit(","))), _PLAIN, 0)
+def _without_separators(text: Column | str) -> Column:
+    return F.trim(F.replace(text, F.lit(",")))
 
 
 def _to_long(numeral: Column) -> Column:

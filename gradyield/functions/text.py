@@ -8,10 +8,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unicode white space plus the separators U+001C to U+001F. Spark's trim() only knows the space.
-WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
+SPACE = r"[\t-\r\x1c-\x1f\x85\p{Z}]"
 
-# White space that is not a single plain space already, so that tidy text has no match at all.
-_UNTIDY_SPACE = r"(?U) [\s\x1c-\x1f]+|[\s\x1c-\x1f&&[^ ]][\s\x1c-\x1f]*"
+_PADDING = rf"\A{SPACE}++|{SPACE}(?<!{SPACE}{SPACE}){SPACE}*+\z"
+
+# A run of white space that is not a single plain space already, so tidy text has no match at all.
+_UNTIDY_SPACE = rf"{SPACE}(?:{SPACE}++|(?<! ))"
 
 # A tag, or an unclosed tail that is put back. Consuming the tail keeps "<<<<..." linear.
 _TAG_OR_TAIL = r"<[^>]++>|(<[^>]*+\z)"
@@ -22,10 +24,10 @@ LEGAL_FORMS = ("inc", "llc", "corp", "ltd", "co")
 
 def strip(text: Column | str) -> Column:
     """Remove white space of every kind from both ends."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_replace(text, _PADDING, "")
 
 
-def decode_entities(text: Column | str) -> Column:
+def decode_entities(text: Column) -> Column:
     """Decode HTML5 character entities once.
 
     Spark has no decoder for the full HTML5 set, so this one step runs in Python. Only values that
@@ -44,10 +46,10 @@ def decode_entities(text: Column | str) -> Column:
     def unescape_batch(values: pa.Array) -> pa.Array:
         return pa.array([value and unescape(value) for value in values.to_pylist()], values.type)
 
-    return F.coalesce(unescape_batch(F.when(F.contains(text, F.lit("&")), _column(text))), text)
+    return F.coalesce(unescape_batch(F.when(text.contains("&"), text)), text)
 
 
-def plain_text(markup: Column | str) -> Column:
+def plain_text(markup: Column) -> Column:
     """Decode entities, delete tags, and reduce white space to single inner spaces. Null is ''."""
     untagged = F.regexp_replace(decode_entities(markup), _TAG_OR_TAIL, "$1")
     return F.coalesce(F.trim(F.regexp_replace(untagged, _UNTIDY_SPACE, " ")), F.lit(""))
@@ -72,7 +74,3 @@ def employer_key(name: Column | str) -> Column:
 def _distinct_matches(text: Column | str, pattern: str) -> Column:
     lowered = F.lower(F.coalesce(text, F.lit("")))
     return F.array_distinct(F.regexp_extract_all(lowered, F.lit(pattern), 0))
-
-
-def _column(column: Column | str) -> Column:
-    return F.col(column) if isinstance(column, str) else column

@@ -8,18 +8,17 @@ and are matched through their rarest words instead (prefix filtering), which is
 """
 
 import math
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradyield.operators.dedup import keep_first
 from gradyield.operators.joins import attach
+from gradyield.session import materialize
 
 MAX_SHORT_WORDS = 8
 
-# Keeps 0.6 * 5 from rounding up to an overlap of 4.
-_SLACK = 1e-9
-
 
 def best_matches(
     probes: DataFrame, candidates: DataFrame, threshold: float, max_short: int = MAX_SHORT_WORDS
@@ -29,28 +28,30 @@ def best_matches(
     Both inputs have a distinct ``text`` and its ``words``, an array without repeats, and are read
     several times. Ties go to the first candidate in code point order.
     """
-    probes = probes.select("text", F.sort_array("words").alias("words"), F.size("words").alias("n"))
-    candidates = candidates.select(
-        "text", F.sort_array("words").alias("words"), F.size("words").alias("n")
+    probes, candidates = (
+        sets.select("text", F.sort_array("words").alias("words"), F.size("words").alias("n"))
+        for sets in (probes, candidates)
     )
     short = F.col("n").between(1, max_short)
     found = _match_by_subsets(probes.where(short), candidates.where(short), threshold, max_short)
 
-    may_match_long = F.col("n") >= _least_overlap(max_short + 1, threshold)
-    found = found.unionByName(
-        _match_by_rare_words(
-            probes.where(may_match_long), candidates.where(may_match_long), threshold, max_short
-        )
-    )
-    scored = found.withColumn("similarity", F.expr("shared / (n + match_n - shared)"))
-    close = scored.where(F.col("similarity") >= threshold).selectExpr(
-        "text", "match", "similarity", "-similarity AS distance"
+    sets = probes.withColumn("is_probe", F.lit(True)).unionByName(
+        candidates.withColumn("is_probe", F.lit(False))
     )
-    return keep_first(close, ["text"], ["distance", "match"]).drop("distance")
+    if not sets.where(F.col("n") > max_short).isEmpty():
+        may_match_long = sets.where(F.col("n") >= _least_overlap(max_short + 1, threshold))
+        found = found.unionByName(_match_by_rare_words(may_match_long, threshold, max_short))
+    return _closest(found, ["text"], threshold).select("text", "match", "similarity")
+
+
+def _closest(pairs: DataFrame, probe: list[str], threshold: float) -> DataFrame:
+    similarity = F.expr("shared / (n + match_n - shared)")
+    scored = pairs.withColumns({"similarity": similarity, "distance": -similarity})
+    return keep_first(scored.where(similarity >= threshold), probe, ["distance", "match"])
 
 
 def _least_overlap(size: int, threshold: float) -> int:
-    return max(1, math.ceil(size * threshold - _SLACK))
+    return max(1, math.ceil(size * Decimal(str(threshold))))
 
 
 def _match_by_subsets(
@@ -80,35 +81,45 @@ def _subset_masks(threshold: float, max_short: int) -> Column:
     return F.from_json(F.lit(str(list(per_size))), "array<array<int>>")
 
 
-def _match_by_rare_words(
-    probes: DataFrame, candidates: DataFrame, threshold: float, max_short: int
-) -> DataFrame:
-    """Pairs with at least one long side whose rarest words overlap, as those of any match do."""
-    sets = probes.withColumn("is_probe", F.lit(True)).unionByName(
-        candidates.withColumn("is_probe", F.lit(False))
-    )
-    mentions = sets.select("is_probe", "text", "n", F.explode("words").alias("word"))
-    frequencies = mentions.groupBy("word").agg(F.count("*").alias("frequency"))
-    rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "word")))["word"]
-    prefix_size = F.col("n") - F.ceil(F.col("n") * threshold - _SLACK).cast("int") + 1
-    prefixes = (
-        attach(mentions, frequencies, ["word"])
-        .groupBy("is_probe", "text", "n")
-        .agg(rarest_first.alias("words"))
-        .withColumn("word", F.explode(F.slice("words", 1, prefix_size)))
-    )
-    asking = prefixes.where("is_probe")
-    offered = prefixes.where("NOT is_probe").selectExpr(
-        "word", "text AS match", "n AS match_n", "words AS match_words"
+def _match_by_rare_words(sets: DataFrame, threshold: float, max_short: int) -> DataFrame:
+    """Compare sets whose rarest words overlap, as those of any match do, if one of them is long.
+
+    Sets that differ only in words unknown to the other side are compared once, so a boilerplate
+    title with a million different serial numbers counts as one.
+    """
+    reduced = materialize(_common_words(sets), "long-sets")
+    probes = reduced.where("is_probe")
+    prefix = F.expr(f"slice(words, 1, greatest(size(words) - ceil(n * {threshold}) + 1, 0))")
+    asking = probes.select("words", "n").distinct().withColumn("word", F.explode(prefix))
+    offered = (
+        keep_first(reduced.where("NOT is_probe"), ["words"], ["n", "text"])
+        .withColumn("word", F.explode(prefix))
+        .selectExpr("word", "text AS match", "n AS match_n", "words AS match_words")
     )
     long_probes = asking.where(F.col("n") > max_short).join(offered, "word")
     long_offers = asking.where(F.col("n") <= max_short).join(
         offered.where(F.col("match_n") > max_short), "word"
     )
-    return (
+    pairs = (
         long_probes.unionByName(long_offers)
-        .where(F.least("n", "match_n") >= F.greatest("n", "match_n") * threshold - _SLACK)
-        .selectExpr(
-            "size(array_intersect(words, match_words)) AS shared", "text", "n", "match", "match_n"
-        )
+        .where(f"least(n, match_n) >= greatest(n, match_n) * {threshold}")
+        .withColumn("shared", F.size(F.array_intersect("words", "match_words")))
+    )
+    best = _closest(pairs, ["words", "n"], threshold)
+    return attach(probes, best, ["words", "n"]).select("shared", "text", "n", "match", "match_n")
+
+
+def _common_words(sets: DataFrame) -> DataFrame:
+    """Each set with only the words that occur on both sides, rarest first."""
+    mentions = sets.select("is_probe", "text", "n", F.explode("words").alias("word"))
+    common = (
+        mentions.groupBy("word")
+        .agg(F.count("*").alias("frequency"), F.count_if("is_probe").alias("in_probes"))
+        .where("in_probes BETWEEN 1 AND frequency - 1")
+    )
+    rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "word")))["word"]
+    return (
+        attach(mentions, common, ["word"])
+        .groupBy("is_probe", "text", "n")
+        .agg(rarest_first.alias("words"))
     )

@@ -40,9 +40,9 @@ def job_transform(spark: SparkSession, folder: str) -> DataFrame:
 
 def job_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the cleaned records that break the job table's rules; one row per broken rule."""
-    cleaned = jobs.transform_extractions(Dataset(spark, folder)["job_extracts"])
-    screened = jobs.screen(materialize(cleaned, "cleaned-jobs"))
-    rejects = job_load.quarantine(Warehouse.scratch(spark), screened).read()
+    warehouse = Warehouse.scratch(spark)
+    staged = job_load.stage_extractions(warehouse, Dataset(spark, folder)["job_extracts"])
+    rejects = job_load.quarantine(warehouse, staged).read()
     return rejects.select("record_id", "load_date", F.inline("violations"))
 
 
@@ -50,7 +50,8 @@ def job_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The load dates that the extractions change, each row marked inserted, updated or kept."""
     data = Dataset(spark, folder)
     warehouse = Warehouse.scratch(spark, data, schemas.JOB_LISTINGS)
-    return job_load.load_extractions(warehouse, data["job_extracts"]).actions()
+    staged = job_load.stage_extractions(warehouse, data["job_extracts"])
+    return job_load.merge_staged(warehouse, staged).actions()
 
 
 def job_feed_load(spark: SparkSession, folder: str) -> DataFrame:

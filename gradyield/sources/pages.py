@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from gradyield.operators.joins import attach
 
 _STRICT_JSON = {"allowSingleQuotes": "false"}
+_NO_FIELDS = "unread string"
 
 # A number that is the value of a key. Quotes inside strings follow a backslash, never a letter.
-_MEMBER_NUMBER = r'"(?<=\w")\s*+:\s*+(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}])'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|NaN|-?Infinity"
+_MEMBER_NUMBER = rf'"(?<=\w")\s*+:\s*+({_NUMBER})(?=\s*+[,}}])'
 
 
 @dataclass(frozen=True)
@@ -41,8 +43,10 @@ def page_outcomes(pages: DataFrame, paging: Paging, carry: Sequence[str] = ()) -
 
     The outcome is 'failed' (skipped), 'empty', 'cut_off' (after an empty page) or 'used'.
     """
-    counted = pages.groupBy(paging.sequence, "page", *carry).agg(
-        F.max(_record_count(paging)).alias("records")
+    counted = (
+        _with_record_count(pages, paging)
+        .groupBy(paging.sequence, "page", *carry)
+        .agg(F.max("records").alias("records"))
     )
     ends = counted.where("records = 0").groupBy(paging.sequence).agg(F.min("page").alias("end"))
     outcome = F.expr(
@@ -57,43 +61,60 @@ def page_outcomes(pages: DataFrame, paging: Paging, carry: Sequence[str] = ()) -
 def page_records(pages: DataFrame, paging: Paging) -> DataFrame:
     """One row per ``record`` on a used page, with the page's columns and its ``position`` from 0."""
     page_key = [paging.sequence, "page"]
+    # Stating what the join implies keeps both uses of the page counts alike, so they run once.
+    pages = pages.where(F.isnotnull(paging.sequence) & F.isnotnull("page"))
     used = page_outcomes(pages, paging).where("outcome = 'used'").select(*page_key)
     body = F.col("body")
     if paging.numbers_as_written:
         body = F.regexp_replace(body, _MEMBER_NUMBER, '":"$1"')
-    records = F.posexplode(_records(body, paging.record_schema)).alias("position", "record")
+    records = _records(_as_object(body), paging.record_schema)
     return (
-        pages.join(used, page_key)
+        pages.join(used, page_key, "left_semi")
         .dropDuplicates(page_key)
-        .select("*", records)
+        .select("*", F.posexplode(records).alias("position", "record"))
         .drop("status", "body")
     )
 
 
-def _record_count(paging: Paging) -> Column:
-    """The number of records on a page; null if the page is skipped."""
+def _with_record_count(pages: DataFrame, paging: Paging) -> DataFrame:
+    """Add ``records``, null for a page that is skipped.
+
+    One skim that keeps no values settles an ordinary page. Only if it meets a flaw is the body
+    read again, to tell broken JSON from valid JSON of an unexpected shape.
+    """
     body = F.col("body")
-    count = F.coalesce(F.array_size(_records(body, "unread string")), F.lit(0))
+    document = _as_object(body)
+    # from_json() stops after one value; a marker behind the document also exposes trailing text.
+    marked = F.concat(F.lit('{"document":'), document, F.lit(',"whole":true}'))
+    skim_schema = (
+        f"document struct<results: array<struct<{_NO_FIELDS}>>>, whole boolean, flaw string"
+    )
+    skim = F.from_json(marked, skim_schema, {**_STRICT_JSON, "columnNameOfCorruptRecord": "flaw"})
+    is_valid = F.from_json(marked, "whole boolean", _STRICT_JSON)["whole"]
+    count = (
+        F.when(F.expr("skim.whole AND skim.flaw IS NULL"), _size(F.col("skim.document.results")))
+        .when(is_valid, _size(_records(document, _NO_FIELDS)))
+        .otherwise(None if paging.objects_only else 0)
+    )
+    is_read = F.expr(paging.answered)
     if paging.objects_only:
-        count = F.when(body.rlike(r"\A\s*\{") & _is_valid_json(body), count)
-    else:
-        count = F.when(_is_valid_json(body), count).otherwise(0)
-    return F.when(F.expr(paging.answered), count)
-
+        is_read &= body.rlike(r"\A\s*\{")
+    return pages.withColumn("skim", skim).withColumn("records", F.when(is_read, count))
 
-def _is_valid_json(body: Column) -> Column:
-    """from_json() stops after one value; a marker behind the body also exposes trailing text."""
-    marked = F.concat(F.lit('{"body":'), body, F.lit(',"whole":true}'))
-    return F.from_json(marked, "whole boolean", _STRICT_JSON)["whole"]
 
-
-def _records(body: Column, schema: str) -> Column:
+def _as_object(body: Column) -> Column:
     is_array = F.col("body").rlike(r"\A\s*\[")
-    document = F.concat_ws("", F.when(is_array, '{"results":'), body, F.when(is_array, "}"))
+    return F.concat_ws("", F.when(is_array, '{"results":'), body, F.when(is_array, "}"))
+
 
+def _records(document: Column, schema: str) -> Column:
     def results(element: str) -> Column:
         return F.from_json(document, f"results array<{element}>", _STRICT_JSON)["results"]
 
     # One element that is no object voids the typed array. Only then is each one parsed apart.
     one_by_one = F.transform(results("string"), lambda text: F.from_json(text, schema))
     return F.coalesce(results(f"struct<{schema}>"), one_by_one)
+
+
+def _size(array: Column) -> Column:
+    return F.coalesce(F.array_size(array), F.lit(0))

@@ -119,14 +119,19 @@ class Table:
         partitions: Iterable[str] | None = None,
         progress: Mapping[str, int] | None = None,
         allow_empty: bool = True,
+        regroup: bool = True,
     ) -> "Table":
-        """Replace the whole table or, if ``partitions`` is given, those and the ones in ``rows``."""
+        """Replace the whole table or, if ``partitions`` is given, those and the ones in ``rows``.
+
+        Rows are regrouped by partition first, which splits a large one over many tasks and keeps
+        small ones in few files. Turn that off if each task holds only a few partitions anyway.
+        """
         rows = self.spec.conform(rows)
         version = self.folder.new_version()
         if self.spec.partition:
-            # Rebalancing splits a large partition over many tasks and packs small ones together.
-            balanced = rows.hint("rebalance", self.spec.partition)
-            balanced.write.partitionBy(self.spec.partition).parquet(version)
+            if regroup:
+                rows = rows.hint("rebalance", self.spec.partition)
+            rows.write.partitionBy(self.spec.partition).parquet(version)
             written = self.folder.partitions_in(version)
         else:
             rows.write.parquet(version)

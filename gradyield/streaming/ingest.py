@@ -27,7 +27,8 @@ def ingest_jobs(warehouse: Warehouse, extracts: DataFrame) -> DataFrame:
     """Clean and merge job extractions, each arriving whole and in any order; return the table."""
 
     def merge(batch: Batch) -> None:
-        job_load.load_extractions(warehouse, batch.rows, keep_newer=True)
+        staged = job_load.stage_extractions(warehouse, batch.rows, add=True)
+        job_load.merge_staged(warehouse, staged)
 
     drain(warehouse, "ingest_jobs", extracts, merge)
     return warehouse[JOB_LISTINGS.name]
