@@ -14,10 +14,11 @@ def peer_clusters(institutions: DataFrame, clusters: int = 8, seed: int = 0) ->
     ``distance`` is measured to the mean of the cluster's final members, in standard deviations.
     """
     complete = institutions.select("institution_id", *TRAITS).dropna()
-    count, *moments = complete.selectExpr(
-        "count(*)", *(f"struct(avg({c}), IF(min({c}) < max({c}), stddev_pop({c}), 0))" for c in TRAITS)
+    moments = complete.selectExpr(
+        *(f"struct(avg({c}), IF(min({c}) < max({c}), stddev_pop({c}), 0))" for c in TRAITS)
     ).first()
-    if not count:
+    # MLlib needs at least two different points.
+    if not any(deviation for _, deviation in moments):
         return complete.selectExpr("institution_id", "0 AS cluster_id", "0D AS distance")
 
     standardized = complete.withColumns(

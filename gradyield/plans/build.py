@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from gradyield.models import job_market, marts, staging
-from gradyield.quality.model_tests import TESTED_MODELS, TESTS, run_tests
+from gradyield.quality.model_tests import TESTED_MODELS, TESTS, DataTest, run_tests
 from gradyield.schemas import TableSpec
 from gradyield.session import materialize, run_together
 from gradyield.sources.dataset import Tables
@@ -22,16 +22,19 @@ MODELS = staging.MODELS | marts.MODELS
 
 @dataclass(frozen=True)
 class ModelCheck:
-    """One row of ``results`` per data test, and whether all of them ``passed``."""
+    """One row of ``results`` per data test, and the tests that ``failed``."""
 
     results: DataFrame
-    passed: bool
+    failed: list[DataTest]
     models: Mapping[str, DataFrame]
 
-    def failures(self, model: str, column: str, kind: str) -> DataFrame:
+    @property
+    def passed(self) -> bool:
+        return not self.failed
+
+    def failures(self, test: DataTest) -> DataFrame:
         """The rows or values that break one test."""
-        (test,) = (t for t in TESTS if (t.model, t.column, t.kind) == (model, column, kind))
-        return test.failures(self.models[model])
+        return test.failures(self.models[test.model])
 
 
 def publish_view(name: str, rows: DataFrame) -> DataFrame:
@@ -85,8 +88,15 @@ def check_models(
         raise ValueError("no tests are declared on the selected models")
     models = {name: built[name] if name in built else MODELS[name](tables) for name in names}
     results = materialize(run_tests(models), "test-results")
-    failed = results.where("NOT passed").take(len(TESTS))
-    for test in failed:
-        log.info("%s on %s.%s: %d failures", test.test, test.model, test.column_name, test.failures)
-    log.info("data tests %s", "failed" if failed else "passed")
-    return ModelCheck(results, not failed, models)
+    broken = results.where("NOT passed").select("model", "column_name", "test").take(len(TESTS))
+    failed = [test for test in TESTS if (test.model, test.column, test.kind) in broken]
+    log.info("data tests %s", f"failed: {failed}" if failed else "passed")
+    return ModelCheck(results, failed, models)
+
+
+def open_for_sql(warehouse: Warehouse) -> None:
+    """Make all stored tables and all views known to a new session, without rebuilding anything."""
+    warehouse.register_tables()
+    warehouse.spark.catalog.setCurrentDatabase(warehouse.namespace)
+    publish_job_views(warehouse["job_listings"])
+    build_models(warehouse, ["staging"])

@@ -108,17 +108,17 @@ def layoff_transform(spark: SparkSession, folder: str) -> DataFrame:
 
 def projection_feed_load(spark: SparkSession, folder: str) -> DataFrame:
     """The projections table after all landed projection lines are loaded."""
-    return _load_lines(Dataset(spark, folder), file_load.PROJECTIONS, "projection_lines")
+    return _load_lines(Dataset(spark, folder), file_load.PROJECTIONS)
 
 
 def layoff_feed_load(spark: SparkSession, folder: str) -> DataFrame:
     """The layoff table after all landed layoff lines are loaded."""
-    return _load_lines(Dataset(spark, folder), file_load.LAYOFFS, "layoff_lines")
+    return _load_lines(Dataset(spark, folder), file_load.LAYOFFS)
 
 
 def layoff_upsert_null_safe(spark: SparkSession, folder: str) -> DataFrame:
     """The layoff table after a load in which keys with nulls match too."""
-    return _load_lines(Dataset(spark, folder), file_load.LAYOFFS_NULL_SAFE, "layoff_lines")
+    return _load_lines(Dataset(spark, folder), file_load.LAYOFFS_NULL_SAFE)
 
 
 def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,7 +128,7 @@ def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_warehouse(warehouse, data).models["degree_roi_outlook"]
 
 
-def _load_lines(data: Dataset, feed: file_load.FileFeed, lines: str) -> DataFrame:
+def _load_lines(data: Dataset, feed: file_load.FileFeed) -> DataFrame:
     warehouse = Warehouse.scratch(data.spark, data, feed.table)
-    file_load.load_lines(warehouse, feed, data[lines])
+    file_load.load_lines(warehouse, feed, data[feed.landed.name])
     return warehouse[feed.table.name]

@@ -34,6 +34,12 @@ class TableSpec:
         fields = tuple(Field(column, kind) for column, kind in rows.dtypes)
         return cls(name, comment, fields, **options)
 
+    @classmethod
+    def from_dict(cls, spec: dict) -> "TableSpec":
+        """The inverse of ``dataclasses.asdict``."""
+        fields = tuple(Field(**field) for field in spec["fields"])
+        return cls(**{**spec, "fields": fields, "key": tuple(spec["key"])})
+
     def variant(self, name: str, comment: str, *extra: Field, **options) -> "TableSpec":
         """A table with the same columns, followed by ``extra`` ones."""
         return replace(self, name=name, comment=comment, fields=self.fields + extra, **options)

@@ -6,6 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from gradyield.schemas import SPECS
+from gradyield.sources.versions import VersionedFolder
 
 
 class Tables(Protocol):
@@ -16,13 +17,19 @@ class Tables(Protocol):
 
 @dataclass(frozen=True)
 class Dataset:
-    """A read-only folder with each table as ``<name>.parquet``, a file or a folder of files."""
+    """A read-only folder with each table as ``<name>.parquet``, a file or a folder of files.
+
+    The folder of a warehouse namespace can be read this way too.
+    """
 
     spark: SparkSession
     folder: str
 
     def __getitem__(self, name: str) -> DataFrame:
         spec = SPECS[name]
+        stored = VersionedFolder(self.spark, f"{self.folder}/{name}")
+        if stored.pointer.number:
+            return stored.scan(spec, stored.locations())
         return self.spark.read.schema(spec.ddl).parquet(f"{self.folder}/{name}.parquet")
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:

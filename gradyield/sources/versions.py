@@ -10,9 +10,10 @@ import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from gradyield.errors import ConcurrentWriteError
+from gradyield.schemas import TableSpec
 from gradyield.sources.filesystem import FileSystem
 
 WHOLE = ""
@@ -24,12 +25,14 @@ class Pointer:
 
     ``parts`` maps each partition folder (``WHOLE`` without partitions) to the version that holds
     it. ``progress`` records which loads or stream batches are included. It moves together with the
-    data, which is what lets a restart apply each of them exactly once.
+    data, which is what lets a restart apply each of them exactly once. ``table`` describes the
+    columns, so that a new session can register a table that it did not write.
     """
 
     number: int = 0
     parts: dict[str, str] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
+    table: dict | None = None
 
 
 class VersionedFolder:
@@ -37,6 +40,7 @@ class VersionedFolder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
+        self._spark = spark
         self._files = FileSystem(spark, path)
         self.pointer = self._latest_pointer()
 
@@ -46,6 +50,15 @@ class VersionedFolder:
         chosen = held if parts is None else held.keys() & set(parts)
         return [f"{self.path}/{held[part]}/{part}".rstrip("/") for part in sorted(chosen)]
 
+    def scan(self, spec: TableSpec, locations: list[str]) -> DataFrame:
+        """The Parquet rows in some of this folder's ``locations``."""
+        if not locations:
+            return spec.conform(self._spark.range(0).drop("id")).limit(0)
+        reader = self._spark.read.schema(spec.ddl)
+        if not spec.partition:
+            return reader.parquet(*locations)
+        return reader.option("basePath", self.path).parquet(*locations).selectExpr(*spec.columns)
+
     def new_version(self) -> str:
         """An unused path to write the next version to."""
         return f"{self.path}/version=v{self.pointer.number + 1:08d}-{uuid.uuid4().hex[:8]}"
@@ -60,13 +73,14 @@ class VersionedFolder:
         parts: Iterable[str],
         retired: Iterable[str] = (),
         progress: Mapping[str, int] | None = None,
+        spec: TableSpec | None = None,
     ) -> None:
         """In one step, forget the ``retired`` parts and serve ``parts`` from ``version``."""
         old, retired = self.pointer, set(retired)
         kept = {part: held for part, held in old.parts.items() if part not in retired}
         written = dict.fromkeys(parts, version.rpartition("/")[2])
         progress = old.progress if progress is None else dict(progress)
-        new = Pointer(old.number + 1, kept | written, progress)
+        new = Pointer(old.number + 1, kept | written, progress, spec and asdict(spec))
         try:
             self._files.create_text(self._pointer_path(new.number), json.dumps(asdict(new)))
         except FileExistsError:

@@ -29,7 +29,8 @@ class Warehouse:
             raise ValueError(f"{namespace!r} cannot be the name of a database")
         self.spark = spark
         self.namespace = namespace
-        self.path = FileSystem(spark, root).absolute(f"{root}/{namespace}")
+        self._files = FileSystem(spark, root)
+        self.path = self._files.absolute(f"{root}/{namespace}")
 
     @classmethod
     def scratch(
@@ -59,6 +60,25 @@ class Warehouse:
         copies = [partial(self.table(s).replace, source[s.name], progress={}) for s in specs]
         run_together(self.spark, *copies)
 
+    def register_tables(self) -> None:
+        """Show the feed tables, the lookups and every other listed table in the catalog."""
+        specs = {spec.name: spec for spec in (*FEED_TABLES, *LOOKUPS)}
+        for name in self._files.names_in(self.path):
+            described = VersionedFolder(self.spark, f"{self.path}/{name}").pointer.table
+            if described:
+                specs.setdefault(name, TableSpec.from_dict(described))
+        for spec in specs.values():
+            self.table(spec).register()
+
+    def unused_versions(self) -> list[str]:
+        """The folders of all tables and exports that have been replaced or were never finished."""
+        return [
+            version
+            for parent in (self.path, f"{self.path}/exports")
+            for name in sorted(self._files.names_in(parent))
+            for version in VersionedFolder(self.spark, f"{parent}/{name}").unused_versions()
+        ]
+
     def export(self, name: str, write: Callable[[str], None]) -> str:
         """Let ``write`` fill a new folder, partitioned by load, and return its path.
 
@@ -100,7 +120,7 @@ class Table:
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """All rows, or only those of the given partition values; no other files are listed."""
         parts = None if partitions is None else self._parts(partitions)
-        return self._scan(self.folder.locations(parts))
+        return self.folder.scan(self.spec, self.folder.locations(parts))
 
     def partitions(self) -> list[str]:
         """The partition values that hold rows, as text."""
@@ -137,19 +157,10 @@ class Table:
             rows.write.parquet(version)
             written = [WHOLE]
         if not allow_empty:
-            require_rows(self._scan([version]), self.spec.name)
+            require_rows(self.folder.scan(self.spec, [version]), self.spec.name)
         retired = self.folder.pointer.parts if partitions is None else self._parts(partitions)
-        self.folder.publish(version, written, retired, progress)
+        self.folder.publish(version, written, retired, progress, self.spec)
         return self.register()
 
     def _parts(self, partitions: Iterable[str]) -> list[str]:
         return [f"{self.spec.partition}={value}" for value in partitions]
-
-    def _scan(self, locations: list[str]) -> DataFrame:
-        if not locations:
-            return self.spec.conform(self._spark.range(0).drop("id")).limit(0)
-        reader = self._spark.read.schema(self.spec.ddl)
-        if not self.spec.partition:
-            return reader.parquet(*locations)
-        rows = reader.option("basePath", self.folder.path).parquet(*locations)
-        return rows.selectExpr(*self.spec.columns)

@@ -23,14 +23,17 @@ CRAWL_ENDS = TableSpec(
 )
 
 
-def ingest_jobs(warehouse: Warehouse, extracts: DataFrame) -> DataFrame:
-    """Clean and merge job extractions, each arriving whole and in any order; return the table."""
+def ingest_jobs(warehouse: Warehouse, extracts: DataFrame, name: str = "ingest_jobs") -> DataFrame:
+    """Clean and merge job extractions, each arriving whole and in any order; return the table.
+
+    Every source of extractions needs a checkpoint ``name`` of its own.
+    """
 
     def merge(batch: Batch) -> None:
         staged = job_load.stage_extractions(warehouse, batch.rows, add=True)
         job_load.merge_staged(warehouse, staged)
 
-    drain(warehouse, "ingest_jobs", extracts, merge)
+    drain(warehouse, name, extracts, merge)
     return warehouse[JOB_LISTINGS.name]
 
 
