@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def run_calendar(rows: DataFrame) -> DataFrame:
-    """Each distinct ``load_date`` with its ``run`` number, the ``next_run`` and the ``last_run``."""
+    """Each ``load_date`` with its ``run`` number, the ``next_run`` and the ``last_run``."""
     days = rows.select("load_date").distinct()
     return (
         days.agg(F.sort_array(F.collect_list("load_date")).alias("days"))

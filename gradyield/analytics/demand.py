@@ -22,7 +22,7 @@ def daily_counts(jobs: DataFrame) -> DataFrame:
 
 
 def moving_average(jobs: DataFrame) -> DataFrame:
-    """Daily demand with its mean over the runs of the last week, its share and its weekly growth."""
+    """Daily demand with its mean over the last week's runs, its share and its weekly growth."""
     by_day = Window.partitionBy("category").orderBy(F.unix_date("load_date"))
     count = F.col("job_count")
     week_before = F.max(count).over(by_day.rangeBetween(-7, -7))

@@ -89,7 +89,8 @@ def hiring_around_layoffs(layoffs: DataFrame, jobs: DataFrame, days: int = 90) -
 def name_groups(jobs: DataFrame, layoffs: DataFrame) -> DataFrame:
     """Group the spellings, trade names and former names that belong to one employer."""
     mentions = stack(
-        jobs.selectExpr("company", "true AS is_job"), layoffs.selectExpr("company", "false AS is_job")
+        jobs.selectExpr("company", "true AS is_job"),
+        layoffs.selectExpr("company", "false AS is_job"),
     )
     names = materialize(
         mentions.where("company IS NOT NULL")

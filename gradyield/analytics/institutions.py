@@ -62,7 +62,7 @@ def peer_percentiles(institutions: DataFrame) -> DataFrame:
 
 
 def roi_rollup(institutions: DataFrame) -> DataFrame:
-    """Return and debt burden by state and ownership, by state, and in total; ``grain`` says which."""
+    """Return and debt burden at three grains: state and ownership, state, and total."""
     measures = (
         F.count("*").alias("institution_count"),
         F.avg("roi_in_state").alias("avg_roi_in_state"),

@@ -47,9 +47,10 @@ def notice_lead_time(layoffs: DataFrame) -> DataFrame:
         "number_of_workers",
     )
     short = F.col("lead") < FULL_NOTICE_DAYS
+    short_workers = F.sum(F.when(short, F.col("number_of_workers")))
     counts = leads.groupBy(*keys).agg(
         F.count_if(short).alias("short_notices"),
-        F.zeroifnull(F.sum(F.when(short, F.col("number_of_workers")))).alias("short_notice_workers"),
+        F.zeroifnull(short_workers).alias("short_notice_workers"),
         F.count_if(F.col("lead") < 0).alias("late_notices"),
     )
     medians = exact_quantiles(leads, keys, "lead", {"median_lead_days": 0.5})

@@ -36,7 +36,8 @@ def yearly_employment(projections: DataFrame, lookup: DataFrame) -> DataFrame:
     start, end = F.col("employment_2024"), F.col("employment_2034")
     elapsed = (F.col("forecast_year") - BASE_YEAR) / (TARGET_YEAR - BASE_YEAR)
     return (
-        with_distinct_groups(current_occupations(projections).where((start > 0) & (end > 0)), lookup)
+        with_distinct_groups(current_occupations(projections), lookup)
+        .where((start > 0) & (end > 0))
         .withColumn("forecast_year", F.explode(F.sequence(F.lit(BASE_YEAR), F.lit(TARGET_YEAR))))
         .groupBy("occupation_group", "forecast_year")
         .agg(

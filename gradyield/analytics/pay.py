@@ -12,7 +12,7 @@ PERCENTILES = (10, 25, 50, 75, 90)
 
 
 def salary_outliers(jobs: DataFrame, spreads: float = 1.5) -> DataFrame:
-    """Postings paid more than ``spreads`` interquartile ranges outside their category's quartiles."""
+    """Postings whose pay is over ``spreads`` interquartile ranges off their category's middle."""
     paid = latest_postings(jobs, "category", "salary_avg").where("salary_avg IS NOT NULL")
     levels = {"q1_salary": 0.25, "q3_salary": 0.75}
     quartiles = exact_quantiles(paid, ["category"], "salary_avg", levels)
@@ -27,7 +27,7 @@ def salary_outliers(jobs: DataFrame, spreads: float = 1.5) -> DataFrame:
 
 
 def approximate_quantiles(jobs: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """Salary percentiles per category and, under a null category, overall, from mergeable sketches."""
+    """Sketched salary percentiles per category and, under a null category, overall."""
     levels = [percent / 100 for percent in PERCENTILES]
     measures = (
         F.count("*").alias("salaries"),

@@ -33,6 +33,28 @@ def posting_lifetimes(jobs: DataFrame) -> DataFrame:
     )
 
 
+def posting_survival(jobs: DataFrame) -> DataFrame:
+    """Per category, the share of postings that stay up for more than ``span_days`` (Kaplan-Meier).
+
+    Plain mean lifetimes are too short, because open postings have not finished. Here those count
+    as at risk for as long as they have been seen. Postings of the first run are left out, since
+    their start is unknown.
+    """
+    began_later = F.col("first_seen") > jobs.agg(F.min("load_date")).scalar()
+    per_span = (
+        posting_lifetimes(jobs)
+        .where(began_later)
+        .groupBy("category", "span_days")
+        .agg(F.count("*").alias("postings"), F.count_if(~F.col("still_open")).alias("closed"))
+    )
+    category = Window.partitionBy("category")
+    at_risk = F.sum("postings").over(category.orderBy(F.desc("span_days")))
+    staying = F.product(F.expr("1 - closed / at_risk")).over(category.orderBy("span_days"))
+    return per_span.select("category", "span_days", at_risk.alias("at_risk"), "closed").withColumn(
+        "survival", staying
+    )
+
+
 def daily_churn(jobs: DataFrame) -> DataFrame:
     """New, continued, returned and dropped postings per category from one run to the next."""
     in_turn = Window.partitionBy("job_id", "category").orderBy("run")

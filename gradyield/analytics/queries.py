@@ -23,6 +23,11 @@ def posting_lifetimes(spark: SparkSession, folder: str) -> DataFrame:
     return postings.posting_lifetimes(Dataset(spark, folder)["job_listings"])
 
 
+def posting_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """How quickly the postings of each category close."""
+    return postings.posting_survival(Dataset(spark, folder)["job_listings"])
+
+
 def daily_posting_churn(spark: SparkSession, folder: str) -> DataFrame:
     """New, continued, returned and dropped postings per category and run."""
     return postings.daily_churn(Dataset(spark, folder)["job_listings"])

@@ -66,6 +66,7 @@ def group_prospects(tables: Tables, assume: Assumptions = Assumptions()) -> Data
         )
     )
     posted, projected = F.expr("log_pay - national.log_pay"), F.expr("log_wage - national.log_wage")
+    log_premium = F.coalesce((posted + projected) / 2, posted, projected, F.lit(0))
     growth = (
         assume.wage_growth
         + assume.demand_elasticity * F.zeroifnull("employment_growth")
@@ -74,7 +75,7 @@ def group_prospects(tables: Tables, assume: Assumptions = Assumptions()) -> Data
     risk = F.expr("try_divide(laid_off / greatest(national.years, 1), 1000 * employment)")
     return groups.withColumn("national", national.scalar()).select(
         "occupation_group",
-        F.exp(F.coalesce((posted + projected) / 2, posted, projected, F.lit(0))).alias("pay_premium"),
+        F.exp(log_premium).alias("pay_premium"),
         growth.alias("earnings_growth"),
         F.least(F.greatest(risk, F.lit(0)), F.lit(1)).alias("layoff_risk"),
         F.col("national.basic_wage").alias("no_degree_wage"),

@@ -40,7 +40,13 @@ class JobRules:
 
 
 STANDARD = JobRules(
-    Paging("search_id", "status < 400", _RECORD_SCHEMA, objects_only=False, numbers_as_written=True),
+    Paging(
+        sequence="search_id",
+        answered="status < 400",
+        record_schema=_RECORD_SCHEMA,
+        objects_only=False,
+        numbers_as_written=True,
+    ),
     category="""coalesce(
         nullif(IF(json_object_keys(record.category) IS NULL,
                   record.category,

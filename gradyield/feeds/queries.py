@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gradyield.feeds import jobs
+from gradyield.session import materialize
 from gradyield.sources.dataset import Dataset
 
 
@@ -34,3 +35,10 @@ def job_transform_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per extraction, the records read, invalid, repeated and kept."""
     extracts = Dataset(spark, folder)["job_extracts"]
     return jobs.funnel(extracts, jobs.transform_extractions(extracts), jobs.EXTRACTION)
+
+
+def job_strict_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Per load date, what the strict rules drop and keep of the landed search pages."""
+    records = materialize(jobs.extract(Dataset(spark, folder)["job_pages"], jobs.STRICT), "records")
+    cleaned = jobs.transform_page_records(records, jobs.STRICT)
+    return jobs.funnel(records, cleaned, ["load_date"], jobs.STRICT)

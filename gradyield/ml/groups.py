@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gradyield.functions.text import terms, words
 from gradyield.ml.holdout import Estimates, evaluate, recency_split
 from gradyield.models.entities import latest_postings
+from gradyield.models.taxonomy import unambiguous
 from gradyield.operators.joins import attach
 from gradyield.session import materialize
 
@@ -24,16 +25,11 @@ def classify_postings(jobs: DataFrame, lookup: DataFrame) -> Estimates:
 
     Postings whose category has exactly one group in the lookup are the labelled examples.
     """
-    unambiguous = (
-        lookup.dropna()
-        .groupBy("category")
-        .agg(F.min("occupation_group").alias("known_group"), F.max("occupation_group").alias("last"))
-        .where("known_group = last")
-    )
+    labels = unambiguous(lookup).withColumnRenamed("occupation_group", "known_group")
     title_words = F.transform(words("job_title"), lambda word: F.concat(F.lit("title="), word))
     postings = materialize(
         latest_postings(jobs, "job_title", "description", "category")
-        .transform(attach, unambiguous, ["category"], "left")
+        .transform(attach, labels, ["category"], "left")
         .select(
             "job_id",
             recency_split(jobs, F.isnotnull("known_group"), "unlabelled").alias("split"),

@@ -36,7 +36,7 @@ def labelled_values(*columns: str) -> Column:
 def fit_log_linear(
     rows: DataFrame, amount: str, penalty: float, numeric: Sequence[str] = ()
 ) -> LogLinearFit:
-    """Explain ln(``amount``) by ``tokens`` and ``numeric`` columns, learning where split is 'train'.
+    """Explain ln(``amount``) by ``tokens`` and ``numeric`` columns, learnt from the 'train' split.
 
     ``penalty`` weighs like that many rows which vote for a weight of zero. Unknown tokens and null
     numbers add nothing, and estimates are kept within the range that was learnt from.
@@ -63,7 +63,7 @@ def fit_log_linear(
     lowest, highest = F.lit(q1 - margin), F.lit(q3 + margin)
     shapes_fit = is_train & F.col("label").between(lowest, highest)
 
-    scaled = {f"z_{c}": F.zeroifnull((F.col(c) - train[c][0]) / (train[c][1] or 1)) for c in numeric}
+    scaled = {f"z_{name}": _standardized(name, *train[name]) for name in numeric}
     vocabulary = CountVectorizer(
         inputCol="tokens", outputCol="present", vocabSize=VOCABULARY_SIZE, binary=True
     ).fit(rows.where(shapes_fit))
@@ -79,3 +79,7 @@ def fit_log_linear(
         {"log_estimate": estimate, "residual": F.when(shapes_fit, F.col("label") - estimate)}
     )
     return LogLinearFit(estimated, train.mean, train.median)
+
+
+def _standardized(column: str, mean: float, deviation: float) -> Column:
+    return F.zeroifnull((F.col(column) - mean) / (deviation or 1))

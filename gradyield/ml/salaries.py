@@ -40,8 +40,9 @@ def impute_salaries(jobs: DataFrame) -> Estimates:
         .groupBy("company")
         .agg((F.sum("residual") / (F.count("residual") + _PRIOR_ROWS)).alias("markup"))
     )
-    predictions = attach(fit.rows, markups, ["company"], "left").selectExpr(
-        "job_id", "split", "salary_avg", "exp(log_estimate + zeroifnull(markup)) AS predicted_salary"
+    estimate = F.exp(F.col("log_estimate") + F.zeroifnull("markup"))
+    predictions = attach(fit.rows, markups, ["company"], "left").select(
+        "job_id", "split", "salary_avg", estimate.alias("predicted_salary")
     )
     return evaluate(
         materialize(predictions, "salary-estimates"),

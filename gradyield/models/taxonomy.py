@@ -6,6 +6,7 @@ and shuffles otherwise.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 UNMAPPED = "Other / Unmapped"
 
@@ -21,3 +22,13 @@ def with_group(facts: DataFrame, lookup: DataFrame) -> DataFrame:
 def with_distinct_groups(facts: DataFrame, lookup: DataFrame) -> DataFrame:
     """Like ``with_group``, but a fact appears only once in each of its groups."""
     return with_group(facts, lookup.fillna(UNMAPPED, ["occupation_group"]).distinct())
+
+
+def unambiguous(lookup: DataFrame) -> DataFrame:
+    """The keys that are listed with exactly one distinct group, once each."""
+    groups = (
+        lookup.dropna()
+        .groupBy(*lookup.drop("occupation_group").columns)
+        .agg(F.min("occupation_group").alias("first"), F.max("occupation_group").alias("last"))
+    )
+    return groups.where("first = last").drop("last").withColumnRenamed("first", "occupation_group")

@@ -76,7 +76,7 @@ def _effect_of(effects: np.ndarray) -> Callable[[Column], Column]:
 def _conjugate_gradients(
     multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, scale: np.ndarray
 ) -> np.ndarray:
-    """Solve a consistent positive semi-definite system, preconditioned by the diagonal ``scale``."""
+    """Solve a consistent positive semi-definite system, with ``scale`` as preconditioner."""
     solution = np.zeros_like(target)
     residual = target
     direction = residual / scale

@@ -118,7 +118,10 @@ def layoff_feed_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def layoff_upsert_null_safe(spark: SparkSession, folder: str) -> DataFrame:
     """The layoff table after a load in which keys with nulls match too."""
-    return _load_lines(Dataset(spark, folder), file_load.LAYOFFS_NULL_SAFE)
+    data = Dataset(spark, folder)
+    warehouse = Warehouse.scratch(spark, data, schemas.LAYOFF_EVENTS)
+    file_load.upsert_layoffs_null_safe(warehouse, data["layoff_lines"])
+    return warehouse["layoff_events"]
 
 
 def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:

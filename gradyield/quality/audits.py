@@ -1,23 +1,17 @@
 """Audits of what was fetched and what is stored."""
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradyield.models import marts, staging
 from gradyield.operators.checks import any_null, row_rules
+from gradyield.operators.joins import stack
 from gradyield.schemas import FEED_TABLES, TableSpec
 from gradyield.sources.dataset import Tables
 from gradyield.sources.pages import Paging, page_outcomes
 
-_FACTS_BY_LOOKUP_TYPE = {
-    "CATEGORY": "job_listings",
-    "INDUSTRY": "layoff_events",
-    "OCCUPATION_TITLE": "employment_projections",
-}
-
 
 def page_audit(pages: DataFrame, paging: Paging, by: Sequence[str]) -> DataFrame:
     """Pages by outcome, and the records that were used or cut off by an early empty page."""
@@ -38,6 +32,22 @@ def page_audit(pages: DataFrame, paging: Paging, by: Sequence[str]) -> DataFrame
     )
 
 
+def feed_freshness(jobs: DataFrame) -> DataFrame:
+    """Every day from the first run to the last: its rows, and those fetched on a later day.
+
+    A day with a ``job_rows`` of 0 had no run.
+    """
+    delay = F.datediff("extracted_at", "load_date")
+    runs = jobs.groupBy("load_date").agg(
+        F.count("*").alias("job_rows"),
+        F.count_if(delay > 0).alias("late_rows"),
+        F.max(delay).alias("max_delay_days"),
+    )
+    span = jobs.agg(F.sequence(F.min("load_date"), F.max("load_date")).alias("days"))
+    days = span.select(F.explode("days").alias("load_date"))
+    return days.join(runs, "load_date", "left").fillna(0, ["job_rows", "late_rows"])
+
+
 def constraint_check(rows: DataFrame, spec: TableSpec, by: Sequence[str] = ()) -> DataFrame:
     """How many rows break each null, length and uniqueness rule of a table, per ``by`` group.
 
@@ -60,10 +70,11 @@ def constraint_check(rows: DataFrame, spec: TableSpec, by: Sequence[str] = ()) -
 
 def stored_constraint_check(tables: Tables) -> DataFrame:
     """The broken rules of the four feed tables, which Parquet accepts without complaint."""
-    return _union(
+    checks = (
         constraint_check(tables[spec.name], spec).selectExpr(f"'{spec.name}' AS table_name", "*")
         for spec in FEED_TABLES
     )
+    return stack(*checks)
 
 
 def merge_key_audit(tables: Tables) -> DataFrame:
@@ -80,7 +91,7 @@ def merge_key_audit(tables: Tables) -> DataFrame:
         )
 
     passed = F.expr("null_key_rows = 0 AND repeated_keys = 0")
-    return _union(map(audit, FEED_TABLES)).withColumn("passed", passed)
+    return stack(*map(audit, FEED_TABLES)).withColumn("passed", passed)
 
 
 def row_counts(tables: Tables) -> DataFrame:
@@ -92,7 +103,7 @@ def row_counts(tables: Tables) -> DataFrame:
         if name != "stg_lookups"
     ]
     relations.append(("degree_roi_outlook", "mart", marts.degree_roi_outlook(tables)))
-    return _union(
+    counts = (
         rows.selectExpr(
             f"'{name}' AS relation_name",
             f"'{layer}' AS layer",
@@ -101,33 +112,4 @@ def row_counts(tables: Tables) -> DataFrame:
         )
         for name, layer, rows in relations
     )
-
-
-def lookup_coverage(tables: Tables) -> DataFrame:
-    """The raw values that the lookups miss, repeat or leave without a group."""
-    seen = _union(
-        tables[_FACTS_BY_LOOKUP_TYPE[tag]].selectExpr(
-            f"'{tag}' AS lookup_type", f"{lookup.key[0]} AS raw_value"
-        )
-        for tag, lookup in staging.LOOKUP_TYPES.items()
-    )
-    keys = ["lookup_type", "raw_value"]
-    used = seen.groupBy(*keys).agg(F.count("*").alias("fact_rows"))
-    listed = (
-        staging.stg_lookups(tables)
-        .groupBy(*keys)
-        .agg(F.count("*").alias("lookup_rows"), F.count("occupation_group").alias("groups"))
-    )
-    problem = """CASE WHEN raw_value IS NULL THEN 'null_value'
-                      WHEN lookup_rows IS NULL THEN 'missing'
-                      WHEN lookup_rows > 1 THEN 'repeated'
-                      WHEN groups = 0 THEN 'null_group' END AS problem"""
-    return (
-        used.join(listed, keys, "left")
-        .selectExpr(*keys, problem, "fact_rows", "zeroifnull(lookup_rows) AS lookup_rows")
-        .where("problem IS NOT NULL")
-    )
-
-
-def _union(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+    return stack(*counts)

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gradyield.feeds import institutions, jobs
 from gradyield.operators.checks import require_rows
-from gradyield.plans.build import check_models
-from gradyield.quality import audits, reconciliation, statistics
+from gradyield.plans.build import MODELS, check_models
+from gradyield.quality import audits, lookups, reconciliation, statistics
+from gradyield.quality.model_tests import TESTED_MODELS, list_failures
 from gradyield.schemas import INSTITUTIONS
 from gradyield.sources.dataset import Dataset
 
@@ -15,6 +16,16 @@ def model_tests(spark: SparkSession, folder: str) -> DataFrame:
     return check_models(Dataset(spark, folder)).results
 
 
+def model_test_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row or value that breaks one of the data tests."""
+    return list_failures({name: MODELS[name](Dataset(spark, folder)) for name in TESTED_MODELS})
+
+
+def job_feed_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """The days on which the job feed did not run, and the rows that came late."""
+    return audits.feed_freshness(Dataset(spark, folder)["job_listings"])
+
+
 def job_load_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics of the job table for every load date."""
     return statistics.job_load_stats(Dataset(spark, folder)["job_listings"])
@@ -81,4 +92,9 @@ def merge_key_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def lookup_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """The raw values that the lookups miss or map twice."""
-    return audits.lookup_coverage(Dataset(spark, folder))
+    return lookups.lookup_coverage(Dataset(spark, folder))
+
+
+def lookup_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """A likely occupation group for the raw values that the lookups miss."""
+    return lookups.lookup_suggestions(Dataset(spark, folder))

@@ -29,7 +29,9 @@ class _Feed:
 
 
 _FEEDS = {
-    "institutions": _Feed(INSTITUTIONS, "institution_pages", institutions.extract, "0", "load_date"),
+    "institutions": _Feed(
+        INSTITUTIONS, "institution_pages", institutions.extract, "0", load="load_date"
+    ),
     "projections": _Feed(EMPLOYMENT_PROJECTIONS, "projection_lines", projections.transform, "n"),
     "layoffs": _Feed(LAYOFF_EVENTS, "layoff_lines", layoffs.transform, "1"),
 }

@@ -6,6 +6,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from gradyield.schemas import SPECS
+from gradyield.sources.filesystem import FileSystem
 from gradyield.sources.versions import VersionedFolder
 
 
@@ -37,5 +38,8 @@ class Dataset:
         reader = self.spark.readStream.schema(SPECS[name].ddl)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A file stream takes a plain path for a folder; as a pattern it may be a single file too.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        path = f"{self.folder}/{name}.parquet"
+        if FileSystem(self.spark, path).is_file(path):
+            # A stream takes any plain path for a folder, but accepts a pattern that matches a file.
+            path = f"{self.folder}/{{{name}.parquet}}"
+        return reader.parquet(path)

@@ -55,11 +55,12 @@ def page_outcomes(pages: DataFrame, paging: Paging, carry: Sequence[str] = ()) -
                 WHEN page > end THEN 'cut_off'
                 ELSE 'used' END"""
     )
-    return attach(counted, ends, [paging.sequence], "left").withColumn("outcome", outcome).drop("end")
+    with_end = attach(counted, ends, [paging.sequence], "left")
+    return with_end.withColumn("outcome", outcome).drop("end")
 
 
 def page_records(pages: DataFrame, paging: Paging) -> DataFrame:
-    """One row per ``record`` on a used page, with the page's columns and its ``position`` from 0."""
+    """Each ``record`` on a used page, with the page's columns and its ``position`` from 0."""
     page_key = [paging.sequence, "page"]
     # Stating what the join implies keeps both uses of the page counts alike, so they run once.
     pages = pages.where(F.isnotnull(paging.sequence) & F.isnotnull("page"))

@@ -33,7 +33,7 @@ def maintain_skill_demand(warehouse: Warehouse, jobs: DataFrame) -> DataFrame:
             F.count("salary_avg").alias("jobs_with_salary"),
         )
     )
-    table = warehouse.table(TableSpec.of("live_skill_demand", "Demand per category and day", demand))
+    table = warehouse.table(TableSpec.of("live_skill_demand", "Daily demand and pay", demand))
     drain(warehouse, "skill_demand", demand, lambda batch: table.replace(batch.rows), "complete")
     return table.read()
 

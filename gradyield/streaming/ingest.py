@@ -58,7 +58,9 @@ def ingest_layoffs(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     return warehouse[LAYOFF_EVENTS.name]
 
 
-def ingest_institution_history(warehouse: Warehouse, pages: DataFrame, start: DataFrame) -> DataFrame:
+def ingest_institution_history(
+    warehouse: Warehouse, pages: DataFrame, start: DataFrame
+) -> DataFrame:
     """Snapshot each day of institution pages, days arriving whole and in order; return the history.
 
     The history begins with the ``start`` rows. Crawls that have ended are remembered, so pages

@@ -66,7 +66,7 @@ def track_spells(warehouse: Warehouse, jobs: DataFrame, max_gap_days: int = 3) -
         "salary_avg AS max_salary",
     ).withColumn("ending_week", ending_week)
     table = warehouse.table(
-        TableSpec.of("posting_spells", "When postings were live", sightings, partition="ending_week")
+        TableSpec.of("posting_spells", "Live periods", sightings, partition="ending_week")
     )
 
     def extend(batch: Batch) -> None:

@@ -47,7 +47,7 @@ def drain(
         rows.createOrReplaceGlobalTempView(view)
         try:
             stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(Batch(spark.table(f"global_temp.{view}"), stream_id or name, number))
+            handle(Batch(spark.table(f"global_temp.{view}"), stream_id, number))
         finally:
             spark.catalog.dropGlobalTempView(view)
 

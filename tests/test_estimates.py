@@ -5,7 +5,6 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from gradyield import schemas
 from gradyield.analytics import demand, pay
@@ -49,6 +48,22 @@ def test_rolling_reach_is_close_to_exact_counts(medium, job_rows):
         assert companies == pytest.approx(window.company.nunique(), rel=0.05, abs=2)
 
 
+def test_sketches_are_exact_on_a_handful_of_odd_rows(spark):
+    rows = [
+        {"job_id": "", "company": "", "load_date": day(1), "salary_avg": -5.0},
+        {"job_id": "", "company": " ", "load_date": day(28), "salary_avg": 0.0},
+        {"job_id": "b", "company": " ", "load_date": day(29), "salary_avg": 9.0},
+        {"job_id": "c", "category": "unpaid"},
+    ]
+    jobs = listings(spark, rows)
+    cuts = (3, -5.0, -5.0, 0.0, 9.0, 9.0)
+    assert_same_rows(pay.approximate_quantiles(jobs), [("it-jobs", *cuts), (None, *cuts)])
+    assert_same_rows(
+        demand.rolling_reach(jobs).where("category = 'it-jobs'").drop("category"),
+        [(day(1), 1, 1, 1), (day(28), 2, 1, 2), (day(29), 2, 2, 1)],
+    )
+
+
 def test_pay_effects_are_the_least_squares_fit(medium, latest):
     paid = latest[latest.salary_avg > 0]
     design = pd.get_dummies(paid[["company", "category"]]).to_numpy(float)
@@ -74,7 +89,7 @@ def test_salary_estimates_beat_the_median_on_recent_postings(medium, latest):
 
 def test_held_out_salaries_do_not_leak_into_estimates(spark):
     def estimates(test_salary):
-        known = [{"job_id": str(i), "salary_avg": 1000.0 * i, "state": str(i % 2)} for i in range(9)]
+        known = [{"job_id": str(i), "salary_avg": 1e3 * i, "state": "AB"[i % 2]} for i in range(9)]
         recent = {"job_id": "new", "load_date": day(20), "salary_avg": test_salary}
         odd = {"job_id": "odd", "job_title": "!", "company": "Unseen", "category": "unseen"}
         jobs = listings(spark, [*known, recent, odd])

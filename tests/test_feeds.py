@@ -58,7 +58,8 @@ def test_only_wholly_valid_json_has_records(spark):
     pages = job_pages(spark, [{"search_id": i, "body": b} for i, b in enumerate(broken + hollow)])
 
     def outcomes(rules):
-        return [row.outcome for row in page_outcomes(pages, rules.paging).sort("search_id").collect()]
+        judged = page_outcomes(pages, rules.paging).sort("search_id")
+        return [row.outcome for row in judged.collect()]
 
     assert outcomes(jobs.STANDARD) == ["empty"] * len(broken + hollow)
     assert outcomes(jobs.STRICT) == ["failed"] * len(broken) + ["empty"] * len(hollow)
@@ -66,13 +67,14 @@ def test_only_wholly_valid_json_has_records(spark):
 
 def test_an_odd_value_or_record_costs_nothing_else_on_its_page(spark):
     body = r"""{"count": 1.0, "results": [
-        {"id": 70, "salary_min": 35866.50, "salary_max": 1e5, "latitude": "north", "longitude": -1.5,
-         "company": "just text", "location": null, "title": "say \"a\": 1.50, ok", "x": [{"id": 2}]},
+        {"id": 70, "salary_min": 35866.50, "salary_max": 1e5, "latitude": "north",
+         "longitude": -1.5, "company": "just text", "location": null,
+         "title": "say \"a\": 1.50, ok", "x": [{"id": 2}]},
         17, null,
         {"id": "007", "salary_min": 12345678.5, "company": {"display_name": "Acme"}}]}"""
     records = jobs.extract(job_pages(spark, [{"body": body}])).sort("position")
-    columns = ("job_id", "job_title", "company", "salary_min", "salary_max", "latitude", "longitude")
-    assert rows_of(records, *columns) == [
+    columns = ("job_id", "job_title", "company", "salary_min", "salary_max")
+    assert rows_of(records, *columns, "latitude", "longitude") == [
         ("70", 'say "a": 1.50, ok', "", "35866.50", "1e5", None, -1.5),
         ("", "", "", None, None, None, None),
         ("", "", "", None, None, None, None),
@@ -87,8 +89,8 @@ def test_category_is_the_tag_or_the_label(spark):
     def categories(rules):
         return [row.category for row in jobs.extract(pages, rules).sort("position").collect()]
 
-    fallback = "it-jobs"
-    assert categories(jobs.STANDARD) == ["hr-jobs", fallback, fallback, "{plain", fallback, fallback]
+    asked = "it-jobs"
+    assert categories(jobs.STANDARD) == ["hr-jobs", asked, asked, "{plain", asked, asked]
     assert categories(jobs.STRICT) == ["HR", "Law", "", "", "", ""]
 
 
@@ -144,12 +146,14 @@ def test_institution_records_are_typed_field_by_field(spark):
 
 
 def test_starred_titles_become_rows(spark):
-    titles = ["Cooks * Grill *\xa0Fry\n* Grill", "Cooks *", "NA * x * null", "* *", " nan ", "N/A", None]
+    titles = ["Cooks * Grill *\xa0Fry\n* Grill", "Cooks *", "NA * x * null"]
+    titles += ["* *", " nan ", "N/A", None]
     lines = table(spark, schemas.PROJECTION_LINES, [{"occupation_title": t} for t in titles])
     rows = projections.transform(lines)
     assert_same_rows(
         rows.select("occupation_title", "job_title"),
-        [("Cooks", job) for job in ("Grill", "Fry", "Grill", "Cooks")] + [(None, "x"), (None, None)],
+        [("Cooks", job) for job in ("Grill", "Fry", "Grill", "Cooks")]
+        + [(None, "x"), (None, None)],
     )
     assert set(rows_of(rows, "work_experience_in_related_occupation")) == {("0",)}
 

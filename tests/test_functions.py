@@ -111,7 +111,8 @@ def test_written_date(check):
         "",
         None,
     ]
-    check(dates.written_date, dict.fromkeys(readable, date(2025, 12, 6)) | dict.fromkeys(unreadable))
+    cases = dict.fromkeys(readable, date(2025, 12, 6)) | dict.fromkeys(unreadable)
+    check(dates.written_date, cases)
 
 
 def test_notice_timestamp(check):

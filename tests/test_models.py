@@ -1,5 +1,7 @@
 """A small mart worked out by hand, and the builds and data tests around it."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,8 +9,8 @@ from gradyield import schemas
 from gradyield.models import marts, outlook, staging
 from gradyield.operators.checks import unaccepted_values
 from gradyield.plans.build import build_models, check_models, select_models
-from gradyield.quality import audits
-from gradyield.quality.model_tests import DataTest
+from gradyield.quality import audits, lookups
+from gradyield.quality.model_tests import DataTest, list_failures
 from tests.support import assert_same_rows, day, frame, listings, moment, rows_of, table, tables
 
 
@@ -121,6 +123,8 @@ def test_data_tests_report_every_failure_with_its_rows(source):
     assert (check.passed, check.failed, check.results.count()) == (False, [stateless, repeated], 17)
     assert rows_of(check.failures(stateless), "job_id") == [("j3",)]
     assert rows_of(check.failures(repeated)) == [("j1", 2)]
+    listed = {row.test: json.loads(row.failure) for row in list_failures(check.models).collect()}
+    assert (listed["not_null"]["job_id"], listed["unique"]["job_id"]) == ("j3", "j1")
     one_model = check_models(source, ["stg_layoffs"])
     assert (one_model.passed, one_model.results.count()) == (True, 3)
 
@@ -132,7 +136,7 @@ def test_unaccepted_values_ignore_nulls(spark):
 
 def test_broken_table_rules_are_counted(spark, source):
     assert audits.stored_constraint_check(source).isEmpty()
-    rows = [{"job_id": "a"}, {"job_id": "a", "state": "x" * 101}, {"job_id": None}, {"job_id": None}]
+    rows = [{"job_id": "a"}, {"job_id": "a", "state": "x" * 101}, {}, {}]
     found = audits.stored_constraint_check(source | {"job_listings": listings(spark, rows)})
     assert_same_rows(
         found,
@@ -142,3 +146,10 @@ def test_broken_table_rules_are_counted(spark, source):
             ("job_listings", "job_id, load_date", "unique", 2),
         ],
     )
+
+
+def test_suggestions_come_from_the_same_lookup_only(spark, source):
+    industries = (" SOFTWARE", " SOFTWARE", "Nurses", "Mining", None)
+    notices = table(spark, schemas.LAYOFF_EVENTS, [{"industry": name} for name in industries])
+    suggested = lookups.lookup_suggestions(source | {"layoff_events": notices})
+    assert rows_of(suggested) == [("INDUSTRY", " SOFTWARE", 2, "Software", "Computing", 1.0)]

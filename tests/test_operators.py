@@ -49,7 +49,8 @@ def test_history_opens_a_version_only_for_a_later_timestamp(spark):
         (1, None, moment(9), 4),
         (3, 4.0, moment(1), 4),
     ]
-    history = extend_history(current, frame(spark, f"{ddl}, run int", arrivals), ["id"], "at", "run")
+    arrivals = frame(spark, f"{ddl}, run int", arrivals)
+    history = extend_history(current, arrivals, ["id"], "at", "run")
     assert_same_rows(
         history.drop("at"),
         [

@@ -36,7 +36,8 @@ def test_a_hot_group_is_split_when_its_summary_is_attached(lopsided):
 
 
 def test_a_hot_stored_key_is_split_in_an_upsert(spark, lopsided):
-    assert "skew=true" in final_plan(upsert(lopsided, spark.range(99).selectExpr("id k", "id v"), "k"))
+    source = spark.range(100).selectExpr("id AS k", "id AS v")
+    assert "skew=true" in final_plan(upsert(lopsided, source, ["k"]))
 
 
 def test_the_mart_needs_no_join_or_shuffle_of_institutions(small):

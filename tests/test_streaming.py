@@ -14,7 +14,16 @@ from gradyield.plans import job_load
 from gradyield.sources.envelopes import stream_envelopes
 from gradyield.sources.warehouse import Table
 from gradyield.streaming import alerts, ingest, postings
-from tests.support import assert_same_rows, day, defined_rows, frame, listings, moment, rows_of, table
+from tests.support import (
+    assert_same_rows,
+    day,
+    defined_rows,
+    frame,
+    listings,
+    moment,
+    rows_of,
+    table,
+)
 
 PIECES = 3
 
@@ -46,7 +55,12 @@ def land(folder, name: str, rows: pa.Table) -> None:
     [
         ("jobs", ["job_extracts"], "job_listings", "incremental_job_ingest"),
         ("layoffs", ["layoff_lines"], "layoff_events", "layoff_feed_load"),
-        ("institution-history", ["institution_pages"], "institution_history", "institution_snapshot"),
+        (
+            "institution-history",
+            ["institution_pages"],
+            "institution_history",
+            "institution_snapshot",
+        ),
         ("skill-demand", ["job_listings"], "live_skill_demand", "stream_skill_demand"),
         ("group-outlook", ["job_listings"], "live_group_outlook", "occupation_group_outlook"),
         ("weekly-layoffs", ["layoff_lines"], "live_weekly_layoffs", "stream_weekly_layoffs"),
@@ -120,7 +134,8 @@ def test_a_late_row_joins_two_spells(spark, warehouse, tmp_path):
     def deliver(*days):
         rows = listings(spark, [{"load_date": day(n), "salary_avg": n} for n in days], job_id="a")
         land(tmp_path, "job_listings", rows.toArrow())
-        return postings.track_spells(warehouse, Dataset(spark, str(tmp_path)).stream("job_listings"))
+        stream = Dataset(spark, str(tmp_path)).stream("job_listings")
+        return postings.track_spells(warehouse, stream)
 
     assert deliver(1, 9, 15, 30).count() == 4
     spells = [(1, 1, 1), (9, 15, 3), (30, 30, 1)]
@@ -130,8 +145,8 @@ def test_a_late_row_joins_two_spells(spark, warehouse, tmp_path):
 def test_a_crawl_stays_ended_in_later_batches(spark, warehouse, tmp_path):
     def deliver(number: int, *bodies):
         pages = [{"page": 2 * number + i, "body": body} for i, body in enumerate(bodies)]
-        shared = {"crawl_id": 1, "status": 200, "load_date": day(number), "fetched_at": moment(number)}
-        pages = table(spark, schemas.INSTITUTION_PAGES, pages, **shared)
+        shared = {"load_date": day(number), "fetched_at": moment(number)}
+        pages = table(spark, schemas.INSTITUTION_PAGES, pages, crawl_id=1, status=200, **shared)
         land(tmp_path, "institution_pages", pages.toArrow())
         stream = Dataset(spark, str(tmp_path)).stream("institution_pages")
         return ingest.ingest_institution_history(warehouse, stream, warehouse["institutions"])
