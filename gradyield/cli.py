@@ -156,7 +156,7 @@ def check_models(warehouse: Warehouse, args: Namespace) -> int:
     check = build.check_models(warehouse, args.models)
     check.results.show(truncate=False)
     for test in check.failed:
-        print(f"{test.kind} on {test.model}.{test.column}:")
+        print(f"{test}:")
         check.failures(test).show(5)
     return 0 if check.passed else 1
 

@@ -16,8 +16,11 @@ from gradyield.session import collect_bounded, materialize
 
 MAX_SMALL_LEVELS = 100_000
 
+# The mean residual per level that counts as solved.
 _TOLERANCE = 1e-9
 
+_CellValue = Callable[[Column], Column]
+
 
 def fit_two_factors(cells: DataFrame, large: str, small: str, weight: str, mean: str) -> DataFrame:
     """Add ``fitted``, the best sum of a ``large`` effect and a ``small`` effect, to each cell.
@@ -25,52 +28,70 @@ def fit_two_factors(cells: DataFrame, large: str, small: str, weight: str, mean:
     ``cells`` has one row per pair of non-null levels, with the ``mean`` of its observations and
     their number as ``weight``.
     """
-    cells = materialize(cells.select(large, small, weight, mean), "cells")
-    distinct = collect_bounded(cells.select(small).distinct(), MAX_SMALL_LEVELS, f"{small} values")
-    levels = F.from_json(F.lit(json.dumps(sorted(row[0] for row in distinct))), "array<string>")
-    numbered = cells.sparkSession.range(1).select(F.posexplode(levels).alias("level", small))
-
-    # One row per large level; its list has at most one entry per small level.
-    grouped = materialize(
-        cells.join(F.broadcast(numbered), small)
-        .groupBy(large)
-        .agg(
-            F.collect_list(F.struct("level", small, weight, mean)).alias("cells"),
-            F.sum(weight).alias("total"),
-        ),
-        "grouped-cells",
+    columns = (large, small, weight, mean)
+    cells = materialize(cells.select(*columns).toDF("large", "small", "weight", "mean"), "cells")
+    found = collect_bounded(cells.select("small").distinct(), MAX_SMALL_LEVELS, f"{small} values")
+    levels = sorted(level for (level,) in found)
+    groups = materialize(_group_cells(cells, levels), "grouped-cells")
+
+    # A group with a single cell is fitted by its own effect and says nothing about the others.
+    linking = groups.where("size(cells) > 1")
+    target, weights = _level_totals(linking, lambda cell: cell["mean"], len(levels))
+    effects = _conjugate_gradients(
+        lambda trial: _level_totals(linking, _effect_in(trial), len(levels))[0],
+        target,
+        scale=weights.clip(min=1),
     )
+    residuals = _deviations(groups, lambda cell: cell["mean"] - _effect_in(effects)(cell))
+    fitted = residuals.selectExpr("large", "small", "weight", "mean", "mean - deviation")
+    return fitted.toDF(*columns, "fitted")
+
 
-    def deviations(groups: DataFrame, value: Callable[[Column], Column]) -> DataFrame:
-        """Each cell with its ``value`` minus the weighted mean of that value in its group."""
-        summed = F.aggregate("cells", F.lit(0.0), lambda acc, c: acc + c[weight] * value(c))
-        return (
-            groups.withColumn("centre", summed / F.col("total"))
-            .select(large, "centre", F.explode("cells").alias("cell"))
-            .select(large, "cell.*", (value(F.col("cell")) - F.col("centre")).alias("deviation"))
+def _group_cells(cells: DataFrame, levels: list[str]) -> DataFrame:
+    """One row per large level. Its ``cells``, like the broadcast, are bounded by ``levels``."""
+    numbered = cells.sparkSession.range(1).select(
+        F.posexplode(_constant(levels, "string")).alias("level", "small")
+    )
+    return (
+        cells.join(F.broadcast(numbered), "small")
+        .groupBy("large")
+        .agg(
+            F.collect_list(F.struct("level", "small", "weight", "mean")).alias("cells"),
+            F.sum("weight").alias("total"),
         )
+    )
 
-    linking = grouped.where("size(cells) > 1")
 
-    def totals(value: Callable[[Column], Column]) -> np.ndarray:
-        sums = deviations(linking, value).groupBy("level")
-        sums = sums.agg(F.sum(F.col(weight) * F.col("deviation")), F.sum(weight))
-        result = np.zeros((2, len(distinct)))
-        for level, *values in sums.collect():
-            result[:, level] = values
-        return result
+def _deviations(groups: DataFrame, value: _CellValue) -> DataFrame:
+    """Each cell with its ``value`` minus the weighted mean of that value in its group."""
+    summed = F.aggregate("cells", F.lit(0.0), lambda sum_, c: sum_ + c["weight"] * value(c))
+    return (
+        groups.withColumn("centre", summed / F.col("total"))
+        .select("large", "centre", F.explode("cells").alias("cell"))
+        .select("large", "cell.*", (value(F.col("cell")) - F.col("centre")).alias("deviation"))
+    )
+
+
+def _level_totals(groups: DataFrame, value: _CellValue, levels: int) -> np.ndarray:
+    """Two vectors over the small levels: the weighted deviations, and the weights."""
+    sums = (
+        _deviations(groups, value)
+        .groupBy("level")
+        .agg(F.expr("sum(weight * deviation)"), F.sum("weight"))
+    )
+    totals = np.zeros((2, levels))
+    for level, *values in collect_bounded(sums, levels, "levels"):
+        totals[:, level] = values
+    return totals
+
 
-    target, weights = totals(lambda cell: cell[mean])
-    effects = _conjugate_gradients(lambda x: totals(_effect_of(x))[0], target, weights.clip(min=1))
-    effect = _effect_of(effects)
-    residuals = deviations(grouped, lambda cell: cell[mean] - effect(cell))
-    fitted = (F.col(mean) - F.col("deviation")).alias("fitted")
-    return residuals.select(large, small, weight, mean, fitted)
+def _effect_in(effects: np.ndarray) -> _CellValue:
+    return lambda cell: F.get(_constant(effects.tolist(), "double"), cell["level"])
 
 
-def _effect_of(effects: np.ndarray) -> Callable[[Column], Column]:
-    constant = F.from_json(F.lit(json.dumps(effects.tolist())), "array<double>")
-    return lambda cell: F.get(constant, cell["level"])
+def _constant(values: list, kind: str) -> Column:
+    """An array literal made in one call; lit() would make one per element."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
 
 
 def _conjugate_gradients(

@@ -90,7 +90,7 @@ def check_models(
     results = materialize(run_tests(models), "test-results")
     broken = results.where("NOT passed").select("model", "column_name", "test").take(len(TESTS))
     failed = [test for test in TESTS if (test.model, test.column, test.kind) in broken]
-    log.info("data tests %s", f"failed: {failed}" if failed else "passed")
+    log.info("data tests %s", f"failed: {', '.join(map(str, failed))}" if failed else "passed")
     return ModelCheck(results, failed, models)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gradyield import schemas
 from gradyield.feeds import jobs
-from gradyield.plans import file_load, institution_load, job_load, snapshot
+from gradyield.plans import file_load, institution_load, job_load, job_merge, snapshot
 from gradyield.plans.refresh import refresh_warehouse
 from gradyield.session import materialize
 from gradyield.sources.dataset import Dataset
@@ -41,8 +41,8 @@ def job_transform(spark: SparkSession, folder: str) -> DataFrame:
 def job_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the cleaned records that break the job table's rules; one row per broken rule."""
     warehouse = Warehouse.scratch(spark)
-    staged = job_load.stage_extractions(warehouse, Dataset(spark, folder)["job_extracts"])
-    rejects = job_load.quarantine(warehouse, staged).read()
+    staged = job_merge.stage_extractions(warehouse, Dataset(spark, folder)["job_extracts"])
+    rejects = job_merge.quarantine(warehouse, staged).read()
     return rejects.select("record_id", "load_date", F.inline("violations"))
 
 
@@ -50,8 +50,8 @@ def job_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The load dates that the extractions change, each row marked inserted, updated or kept."""
     data = Dataset(spark, folder)
     warehouse = Warehouse.scratch(spark, data, schemas.JOB_LISTINGS)
-    staged = job_load.stage_extractions(warehouse, data["job_extracts"])
-    return job_load.merge_staged(warehouse, staged).actions()
+    staged = job_merge.stage_extractions(warehouse, data["job_extracts"])
+    return job_merge.merge_staged(warehouse, staged).actions()
 
 
 def job_feed_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,8 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradyield.schemas import SPECS
+from gradyield.operators.checks import require_columns
+from gradyield.schemas import LANDED, SPECS
 from gradyield.sources.filesystem import FileSystem
 from gradyield.sources.versions import VersionedFolder
 
@@ -31,7 +32,11 @@ class Dataset:
         stored = VersionedFolder(self.spark, f"{self.folder}/{name}")
         if stored.pointer.number:
             return stored.scan(spec, stored.locations())
-        return self.spark.read.schema(spec.ddl).parquet(f"{self.folder}/{name}.parquet")
+        path = f"{self.folder}/{name}.parquet"
+        if spec in LANDED:
+            # A declared schema alone would read a column that the sender dropped as all null.
+            require_columns(self.spark.read.parquet(path).columns, spec.columns, name)
+        return self.spark.read.schema(spec.ddl).parquet(path)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of newly landed files."""

@@ -65,10 +65,10 @@ def page_records(pages: DataFrame, paging: Paging) -> DataFrame:
     # Stating what the join implies keeps both uses of the page counts alike, so they run once.
     pages = pages.where(F.isnotnull(paging.sequence) & F.isnotnull("page"))
     used = page_outcomes(pages, paging).where("outcome = 'used'").select(*page_key)
-    body = F.col("body")
+    document = _as_object(F.col("body"))
     if paging.numbers_as_written:
-        body = F.regexp_replace(body, _MEMBER_NUMBER, '":"$1"')
-    records = _records(_as_object(body), paging.record_schema)
+        document = F.regexp_replace(document, _MEMBER_NUMBER, '":"$1"')
+    records = _records(document, paging.record_schema)
     return (
         pages.join(used, page_key, "left_semi")
         .dropDuplicates(page_key)
@@ -104,7 +104,7 @@ def _with_record_count(pages: DataFrame, paging: Paging) -> DataFrame:
 
 
 def _as_object(body: Column) -> Column:
-    is_array = F.col("body").rlike(r"\A\s*\[")
+    is_array = body.rlike(r"\A\s*\[")
     return F.concat_ws("", F.when(is_array, '{"results":'), body, F.when(is_array, "}"))
 
 

@@ -17,6 +17,8 @@ from gradyield.sources.versions import WHOLE, VersionedFolder
 
 MAX_PARTITIONS = 100_000
 
+_MAX_FILES_PER_TASK = 10
+
 # What Spark names the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -57,8 +59,13 @@ class Warehouse:
         self, source: Tables, specs: Iterable[TableSpec] = (*FEED_TABLES, *LOOKUPS)
     ) -> None:
         """Replace tables by those of ``source``: history kept elsewhere, or edited lookups."""
-        copies = [partial(self.table(s).replace, source[s.name], progress={}) for s in specs]
-        run_together(self.spark, *copies)
+
+        def copy(spec: TableSpec) -> None:
+            rows = source[spec.name]
+            regroup = bool(spec.partition) and _is_scattered(rows, spec.partition)
+            self.table(spec).replace(rows, progress={}, regroup=regroup)
+
+        run_together(self.spark, *(partial(copy, spec) for spec in specs))
 
     def register_tables(self) -> None:
         """Show the feed tables, the lookups and every other listed table in the catalog."""
@@ -164,3 +171,15 @@ class Table:
 
     def _parts(self, partitions: Iterable[str]) -> list[str]:
         return [f"{self.spec.partition}={value}" for value in partitions]
+
+
+def _is_scattered(rows: DataFrame, partition: str) -> bool:
+    """Whether writing ``rows`` as they lie would leave a mass of small files.
+
+    A history is usually stored in order already; reading one column can then save shuffling it all.
+    """
+    pairs = rows.select(F.spark_partition_id().alias("task"), partition).distinct()
+    files, tasks, values = pairs.agg(
+        F.count("*"), F.count_distinct("task"), F.count_distinct(partition)
+    ).first()
+    return files > _MAX_FILES_PER_TASK * max(tasks, values)

@@ -7,7 +7,7 @@ from gradyield.feeds import institutions, layoffs
 from gradyield.operators.checks import any_null
 from gradyield.operators.joins import attach
 from gradyield.operators.merge import upsert
-from gradyield.plans import job_load, snapshot
+from gradyield.plans import job_merge, snapshot
 from gradyield.plans.batches import count_loads, is_in_loads
 from gradyield.schemas import JOB_LISTINGS, LAYOFF_EVENTS, Field, TableSpec
 from gradyield.session import materialize
@@ -30,8 +30,8 @@ def ingest_jobs(warehouse: Warehouse, extracts: DataFrame, name: str = "ingest_j
     """
 
     def merge(batch: Batch) -> None:
-        staged = job_load.stage_extractions(warehouse, batch.rows, add=True)
-        job_load.merge_staged(warehouse, staged)
+        staged = job_merge.accumulate_extractions(warehouse, batch.rows)
+        job_merge.merge_staged(warehouse, staged)
 
     drain(warehouse, name, extracts, merge)
     return warehouse[JOB_LISTINGS.name]

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from gradyield import schemas
+from gradyield import Dataset, schemas
 from gradyield.errors import MissingColumnsError
 from gradyield.feeds import institutions, jobs, layoffs, projections
 from gradyield.sources.pages import page_outcomes
@@ -158,7 +158,10 @@ def test_starred_titles_become_rows(spark):
     assert set(rows_of(rows, "work_experience_in_related_occupation")) == {("0",)}
 
 
-def test_layoff_transform_names_every_missing_column(spark):
-    with pytest.raises(MissingColumnsError) as failure:
-        layoffs.transform(table(spark, schemas.LAYOFF_LINES).drop("city", "county"))
-    assert failure.value.missing == ["city", "county"]
+def test_every_missing_layoff_column_is_named(spark, tmp_path):
+    narrow = table(spark, schemas.LAYOFF_LINES).drop("city", "county")
+    with pytest.raises(MissingColumnsError, match="city, county"):
+        layoffs.transform(narrow)
+    narrow.write.parquet(str(tmp_path / "layoff_lines.parquet"))
+    with pytest.raises(MissingColumnsError, match="city, county"):
+        Dataset(spark, str(tmp_path))["layoff_lines"]

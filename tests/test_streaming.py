@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from gradyield import Dataset, schemas
 from gradyield.cli import STREAMS
-from gradyield.plans import job_load
+from gradyield.plans import job_merge
 from gradyield.sources.envelopes import stream_envelopes
 from gradyield.sources.warehouse import Table
 from gradyield.streaming import alerts, ingest, postings
@@ -34,6 +34,14 @@ ARRIVE_TOGETHER = {
     "institution-history": ["load_date"],
 }
 
+STARTS_FROM = {
+    "jobs": [schemas.JOB_LISTINGS],
+    "layoffs": [schemas.LAYOFF_EVENTS],
+    "institution-history": [schemas.INSTITUTIONS],
+    "group-outlook": [schemas.LAYOFF_EVENTS, schemas.EMPLOYMENT_PROJECTIONS, *schemas.LOOKUPS],
+    "new-postings": [schemas.JOB_LISTINGS],
+}
+
 
 def cut(rows: pa.Table, together: list[str] | None, in_order: bool) -> list[pa.Table]:
     units = list(zip(*rows.select(together).to_pydict().values())) if together else range(len(rows))
@@ -77,7 +85,7 @@ def land(folder, name: str, rows: pa.Table) -> None:
 def test_a_replayed_batch_neither_loses_nor_doubles_rows(
     spark, medium, warehouse, tmp_path, monkeypatch, job, sources, result, definition
 ):
-    warehouse.import_tables(medium)
+    warehouse.import_tables(medium, STARTS_FROM.get(job, []))
     landing = tmp_path / "landing"
     pieces = {
         name: cut(
@@ -127,7 +135,7 @@ def test_a_late_extraction_beats_the_starting_row_but_not_a_newer_one(spark, war
     deliver(9, a="Newer", b="N/A")
     jobs = deliver(2, a="Older", b="Older").select("job_id", "company")
     assert_same_rows(jobs, [("a", "Newer"), ("b", "Older"), ("c", "Acme")])
-    assert rows_of(warehouse.table(job_load.REJECTS).read(), "job_id") == [("b",)]
+    assert rows_of(warehouse.table(job_merge.REJECTS).read(), "job_id") == [("b",)]
 
 
 def test_a_late_row_joins_two_spells(spark, warehouse, tmp_path):
