@@ -70,8 +70,8 @@ def page_records(pages: DataFrame, paging: Paging) -> DataFrame:
         document = F.regexp_replace(document, _MEMBER_NUMBER, '":"$1"')
     records = _records(document, paging.record_schema)
     return (
-        pages.join(used, page_key, "left_semi")
-        .dropDuplicates(page_key)
+        pages.dropDuplicates(page_key)
+        .join(used, page_key, "left_semi")
         .select("*", F.posexplode(records).alias("position", "record"))
         .drop("status", "body")
     )

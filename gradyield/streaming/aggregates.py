@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gradyield.feeds import layoffs
 from gradyield.models import outlook
-from gradyield.operators.joins import stack
+from gradyield.plans.batches import is_in_loads
 from gradyield.schemas import LAYOFF_EVENTS, TableSpec
 from gradyield.session import materialize
 from gradyield.sources.dataset import Tables
@@ -16,26 +16,52 @@ from gradyield.streaming.runner import Batch, drain
 def maintain_skill_demand(warehouse: Warehouse, jobs: DataFrame) -> DataFrame:
     """Demand and pay per category and day.
 
-    Streams have no distinct count. Instead a company's first row in a group is picked out by
-    deduplication, whose state is spread by company, and those rows are counted.
+    An exact company count that accepts any late row must remember every company of every day.
+    Those totals are kept in a table by day, where past days cost nothing, and a batch redoes only
+    the days that it touches.
     """
     keys = ["category", "load_date"]
-    rows = jobs.selectExpr(*keys, "true AS is_job", "salary_min", "salary_max", "salary_avg")
-    demand = (
-        stack(rows, jobs.select(*keys, "company").dropDuplicates())
-        .groupBy(*keys)
-        .agg(
-            F.count("is_job").alias("job_count"),
-            F.count("company").alias("company_count"),
-            F.avg("salary_avg").alias("avg_salary"),
-            F.min("salary_min").alias("min_salary"),
-            F.max("salary_max").alias("max_salary"),
-            F.count("salary_avg").alias("jobs_with_salary"),
+    rows = jobs.selectExpr(
+        *keys,
+        "company",
+        "1L AS job_count",
+        "salary_avg AS salary_sum",
+        "salary_min AS min_salary",
+        "salary_max AS max_salary",
+        "bigint(salary_avg IS NOT NULL) AS jobs_with_salary",
+    )
+    totals = (
+        F.min("min_salary").alias("min_salary"),
+        F.max("max_salary").alias("max_salary"),
+        *(F.sum(name).alias(name) for name in ("job_count", "salary_sum", "jobs_with_salary")),
+    )
+
+    def demand(per_company: DataFrame) -> DataFrame:
+        daily = per_company.groupBy(*keys).agg(F.count("company").alias("company_count"), *totals)
+        return daily.selectExpr(
+            *keys,
+            "job_count",
+            "company_count",
+            "try_divide(salary_sum, jobs_with_salary) AS avg_salary",
+            "min_salary",
+            "max_salary",
+            "jobs_with_salary",
         )
+
+    companies = warehouse.table(
+        TableSpec.of("company_days", "Daily totals", rows, partition="load_date", listed=False)
     )
-    table = warehouse.table(TableSpec.of("live_skill_demand", "Daily demand and pay", demand))
-    drain(warehouse, "skill_demand", demand, lambda batch: table.replace(batch.rows), "complete")
-    return table.read()
+    result = warehouse.table(TableSpec.of("live_skill_demand", "Daily demand", demand(rows)))
+
+    def update(batch: Batch) -> None:
+        days = companies.partitions_of(batch.rows)
+        both = companies.read(days).unionByName(batch.rows)
+        batch.write_once(companies, both.groupBy(*keys, "company").agg(*totals), days)
+        other_days = result.read().where(~is_in_loads(batch.rows, "load_date", days))
+        result.replace(other_days.unionByName(demand(companies.read(days))))
+
+    drain(warehouse, "skill_demand", rows, update)
+    return result.read()
 
 
 def maintain_group_outlook(warehouse: Warehouse, jobs: DataFrame, tables: Tables) -> DataFrame:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradyield.operators.joins import stack
-from gradyield.operators.merge import replace_by_key
 from gradyield.schemas import Field, TableSpec
 from gradyield.session import materialize, run_together
 from gradyield.sources.warehouse import Warehouse
@@ -57,18 +56,17 @@ def alert_hiring_near_layoffs(
     """Keep the alerts current, whichever of the two streams is ahead.
 
     A stream-stream join without a watermark would hold every job row of an employer under one key
-    for ever. Both streams are counted per employer, state and day instead, and each batch redoes
-    the alerts of the hiring days that it touches from either side.
+    for ever. Both streams are reduced to tables with a row per employer, state and day instead,
+    and each batch redoes the alerts of the hiring days that it touches from either side.
     """
     events = stack(
         jobs.selectExpr("company", "state", "load_date AS day", "true AS is_job"),
         layoffs.selectExpr("company", "state", "date(effective_date) AS day", "false AS is_job"),
     )
-    daily = events.dropna().groupBy("company", "state", "day", "is_job").count()
     hiring, laying_off, alerts = map(warehouse.table, (HIRING_DAYS, LAYOFF_DAYS, ALERTS))
 
     def update(batch: Batch) -> None:
-        changed = materialize(batch.rows, "changed-days")
+        changed = materialize(batch.rows.groupBy(*events.columns).count(), "changed-days")
         hired = changed.where("is_job").drop("is_job").toDF(*HIRING_DAYS.columns)
         laid_off = changed.where("NOT is_job").drop("is_job", "count").toDF(*LAYOFF_DAYS.columns)
         reached = (
@@ -80,7 +78,8 @@ def alert_hiring_near_layoffs(
 
         def store_hiring() -> None:
             days = hiring.partitions_of(hired)
-            hiring.replace(replace_by_key(hiring.read(days), hired, HIRING_DAYS.key), days)
+            both = hiring.read(days).unionByName(hired).groupBy(*HIRING_DAYS.key)
+            batch.write_once(hiring, both.agg(F.sum("open_jobs").alias("open_jobs")), days)
 
         touched, *_ = run_together(
             warehouse.spark,
@@ -90,5 +89,5 @@ def alert_hiring_near_layoffs(
         )
         alerts.replace(match_days(hiring.read(touched), laying_off.read(), within_days), touched)
 
-    drain(warehouse, "hiring_layoff_alerts", daily, update, "update")
+    drain(warehouse, "hiring_layoff_alerts", events.dropna(), update)
     return alerts.read()

@@ -70,7 +70,7 @@ def track_spells(warehouse: Warehouse, jobs: DataFrame, max_gap_days: int = 3) -
     )
 
     def extend(batch: Batch) -> None:
-        weeks = [] if batch.is_in(table) else table.partitions_of(batch.rows)
+        weeks = table.partitions_of(batch.rows)
         if not weeks:
             return
         out_of_reach = date.fromisoformat(weeks[0]) - timedelta(weeks=1, days=max_gap_days)
@@ -87,7 +87,7 @@ def track_spells(warehouse: Warehouse, jobs: DataFrame, max_gap_days: int = 3) -
             )
             .withColumn("ending_week", ending_week)
         )
-        table.replace(spells, in_reach, batch.progress_of(table))
+        batch.write_once(table, spells, in_reach)
 
     drain(warehouse, "posting_spells", sightings, extend)
     return table.read().drop("ending_week")

@@ -11,20 +11,16 @@ from gradyield.sources.warehouse import Table, Warehouse
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch. Spark may hand over the last one again after a stop.
-
-    Writes that would not survive a repeat pass ``progress_of(table)`` along and check ``is_in``.
-    """
+    """One micro-batch. Spark may hand over the last one again after a stop."""
 
     rows: DataFrame
     stream_id: str
     number: int
 
-    def is_in(self, table: Table) -> bool:
-        return table.progress.get(self.stream_id, -1) >= self.number
-
-    def progress_of(self, table: Table) -> dict[str, int]:
-        return {**table.progress, self.stream_id: self.number}
+    def write_once(self, table: Table, rows: DataFrame, partitions: list[str]) -> None:
+        """Replace partitions unless the table has this batch already; for writes that add up."""
+        if table.progress.get(self.stream_id, -1) < self.number:
+            table.replace(rows, partitions, {**table.progress, self.stream_id: self.number})
 
 
 def drain(

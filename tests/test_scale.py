@@ -60,6 +60,12 @@ def test_page_bodies_are_skimmed_once_and_parsed_once(small):
     assert final_plan(jobs.extract(small["job_pages"])).count("FileScan") == 2
 
 
+def test_copies_of_a_page_are_dropped_before_its_body_is_shuffled(spark, small):
+    with settings(spark, TINY_CLUSTER):
+        plan = final_plan(jobs.extract(small["job_pages"]))
+    assert re.search(r"Exchange hashpartitioning.*\n.*partial_first\(body", plan)
+
+
 def test_cleaning_makes_one_trip_to_python_after_one_shuffle(small):
     plan = final_plan(jobs.transform_extractions(small["job_extracts"]))
     assert re.findall(r"\w+EvalPython|Exchange", plan) == ["ArrowEvalPython", "Exchange"]
