@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradyield.functions.numbers import weighted_mean
+from gradyield.functions.nulls import without_null_tokens
+from gradyield.functions.numbers import parse_amount, weighted_mean
 from gradyield.functions.text import words
-from gradyield.models.entities import current_occupations
+from gradyield.models.entities import OCCUPATION_FIGURES, current_occupations
 from gradyield.models.taxonomy import with_distinct_groups
 from gradyield.operators.components import group_by_shared_key
+from gradyield.operators.dedup import keep_last
+from gradyield.operators.history import changed_values
 from gradyield.operators.joins import attach
 from gradyield.operators.similarity import best_matches
 from gradyield.session import materialize, run_together
@@ -47,6 +50,18 @@ def yearly_employment(projections: DataFrame, lookup: DataFrame) -> DataFrame:
     )
 
 
+def revisions(lines: DataFrame) -> DataFrame:
+    """The figures that a monthly file changed against the previous file with that occupation."""
+    figures = lines.select(
+        without_null_tokens("occupation_code").alias("occupation_code"),
+        F.col("load_timestamp").alias("valid_from"),
+        "line_id",
+        *(parse_amount(text).alias(name) for name, text in OCCUPATION_FIGURES.items()),
+    ).where("occupation_code IS NOT NULL")
+    per_load = keep_last(figures, ["occupation_code", "valid_from"], ["line_id"])
+    return changed_values(per_load, ["occupation_code"], list(OCCUPATION_FIGURES))
+
+
 def families(projections: DataFrame) -> DataFrame:
     """Group the occupation codes that are connected through shared job titles."""
     linked = group_by_shared_key(projections, "occupation_code", "job_title")

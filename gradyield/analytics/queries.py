@@ -117,6 +117,11 @@ def employment_yearly_path(spark: SparkSession, folder: str) -> DataFrame:
     return occupations.yearly_employment(data["employment_projections"], data["lookup_occupations"])
 
 
+def projection_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """How each occupation's figures were revised from one monthly file to the next."""
+    return occupations.revisions(Dataset(spark, folder)["projection_lines"])
+
+
 def occupation_families(spark: SparkSession, folder: str) -> DataFrame:
     """Families of occupations that share job titles."""
     return occupations.families(Dataset(spark, folder)["employment_projections"])

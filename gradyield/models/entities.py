@@ -7,6 +7,13 @@ from gradyield.functions.numbers import parse_amount
 from gradyield.operators.dedup import keep_last
 from gradyield.schemas import LAYOFF_EVENTS
 
+OCCUPATION_FIGURES = {
+    "employment_2024": "employment_2024",
+    "employment_2034": "employment_2034",
+    "annual_openings": "occupational_openings_2024_2034_annual_avg",
+    "median_wage": "median_annual_wage_2024",
+}
+
 _NOTICE_PRECEDENCE = (
     "load_timestamp",
     "number_of_workers",
@@ -47,12 +54,6 @@ def current_occupations(projections: DataFrame, *extra_columns: str) -> DataFram
 
     Where the rows of that load disagree, the greatest figure and the first text are taken.
     """
-    figures = {
-        "employment_2024": "employment_2024",
-        "employment_2034": "employment_2034",
-        "annual_openings": "occupational_openings_2024_2034_annual_avg",
-        "median_wage": "median_annual_wage_2024",
-    }
     per_load = (
         projections.where("occupation_code IS NOT NULL")
         .groupBy("occupation_code", "load_timestamp")
@@ -60,7 +61,7 @@ def current_occupations(projections: DataFrame, *extra_columns: str) -> DataFram
             F.min("occupation_title").alias("occupation_title"),
             F.min("typical_entry_level_education").alias("entry_education"),
             F.count_distinct("job_title").alias("job_titles"),
-            *(F.max(parse_amount(text)).alias(name) for name, text in figures.items()),
+            *(F.max(parse_amount(text)).alias(name) for name, text in OCCUPATION_FIGURES.items()),
             *(F.min(name).alias(name) for name in extra_columns),
         )
     )

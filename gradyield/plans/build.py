@@ -72,7 +72,7 @@ def build_models(
         if name in staging.MODELS:
             return publish_view(name, rows)
         spec = TableSpec.of(name, "Mart with one row per institution and occupation group", rows)
-        return warehouse.table(spec).replace(rows).read()
+        return warehouse.table(spec.described(marts.COLUMN_COMMENTS)).replace(rows).read()
 
     names = select_models(selection)
     return dict(zip(names, run_together(warehouse.spark, *(partial(build, n) for n in names))))

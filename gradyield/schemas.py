@@ -1,5 +1,6 @@
 """Columns, keys and rules of every landed input and stored table. Nothing is ever inferred."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -40,6 +41,11 @@ class TableSpec:
         fields = tuple(Field(**field) for field in spec["fields"])
         return cls(**{**spec, "fields": fields, "key": tuple(spec["key"])})
 
+    def described(self, comments: Mapping[str, str]) -> "TableSpec":
+        """The same table with ``comments`` on the columns that they name."""
+        fields = (replace(f, comment=comments.get(f.name, f.comment)) for f in self.fields)
+        return replace(self, fields=tuple(fields))
+
     def variant(self, name: str, comment: str, *extra: Field, **options) -> "TableSpec":
         """A table with the same columns, followed by ``extra`` ones."""
         return replace(self, name=name, comment=comment, fields=self.fields + extra, **options)

@@ -1,10 +1,13 @@
 """Showing stored tables to SQL users as typed, commented, external catalog tables."""
 
+import hashlib
+
 from pyspark.sql import SparkSession
 
 from gradyield.schemas import Field, TableSpec
 from gradyield.sources.versions import VersionedFolder
 
+_DEFINITION = "gradyield.definition"
 _PATH = "gradyield.path"
 _VERSION = "gradyield.version"
 
@@ -17,15 +20,7 @@ def register_table(
     The catalog only mirrors the folder. If a run stops before this step, the next one catches up.
     """
     table = f"`{namespace}`.`{spec.name}`"
-    if spark.catalog.tableExists(table):
-        properties = dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect())
-        if properties.get(_PATH) != folder.path:
-            raise ValueError(f"{table} belongs to something else; choose another namespace")
-        shown = properties.get(_VERSION, "")
-    else:
-        _create(spark, namespace, table, spec, folder.path)
-        shown = ""
-
+    shown = _ensure_table(spark, namespace, table, spec, folder.path)
     parts = folder.pointer.parts
     changed = {part: folder.locations([part])[0] for part in parts if parts[part] > shown}
     if spec.partition:
@@ -37,15 +32,32 @@ def register_table(
         spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_VERSION}' = {newest})")
 
 
-def _create(spark: SparkSession, namespace: str, table: str, spec: TableSpec, path: str) -> None:
+def _ensure_table(
+    spark: SparkSession, namespace: str, table: str, spec: TableSpec, path: str
+) -> str:
+    """Define the table, anew if its columns have changed; return the newest version it shows."""
+    partitioning = f"PARTITIONED BY ({spec.partition})" if spec.partition else ""
+    definition = (
+        f"({', '.join(map(_column, spec.fields))}) USING parquet {partitioning} "
+        f"COMMENT {_quoted(spec.comment)}"
+    )
+    digest = hashlib.sha256(definition.encode()).hexdigest()
+    if spark.catalog.tableExists(table):
+        properties = dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect())
+        if properties.get(_PATH) != path:
+            raise ValueError(f"{table} belongs to something else; choose another namespace")
+        if properties.get(_DEFINITION) == digest:
+            return properties.get(_VERSION, "")
+        # The table is external, so this forgets the old definition and leaves all files alone.
+        spark.sql(f"DROP TABLE {table}")
+
     parent = path.rpartition("/")[0]
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION {_quoted(parent)}")
-    partitioning = f"PARTITIONED BY ({spec.partition})" if spec.partition else ""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({', '.join(map(_column, spec.fields))}) "
-        f"USING parquet {partitioning} COMMENT {_quoted(spec.comment)} "
-        f"LOCATION {_quoted(f'{path}/empty')} TBLPROPERTIES ('{_PATH}' = {_quoted(path)})"
+        f"CREATE TABLE IF NOT EXISTS {table} {definition} LOCATION {_quoted(f'{path}/empty')} "
+        f"TBLPROPERTIES ('{_PATH}' = {_quoted(path)}, '{_DEFINITION}' = '{digest}')"
     )
+    return ""
 
 
 def _repoint_partitions(

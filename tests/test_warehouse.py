@@ -58,6 +58,14 @@ def test_failed_and_refused_writes_leave_the_table_as_it_was(spark, warehouse):
     assert len(warehouse.unused_versions()) == 3
 
 
+def test_the_catalog_follows_a_change_of_columns(spark, warehouse):
+    earlier_read = warehouse.table(NUMBERS).replace(spark.range(1)).read()
+    wider = NUMBERS.variant("numbers", "With names", Field("name"))
+    warehouse.table(wider).replace(earlier_read.withColumn("name", F.lit("zero")))
+    assert rows_of(spark.table(f"{warehouse.namespace}.numbers")) == [(0, "zero")]
+    assert rows_of(earlier_read) == [(0,)]
+
+
 def test_the_second_of_two_writers_fails(spark, warehouse):
     first, second = warehouse.table(NUMBERS), warehouse.table(NUMBERS)
     first.replace(spark.range(1))
