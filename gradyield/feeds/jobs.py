@@ -128,12 +128,14 @@ def split_location(records: DataFrame) -> DataFrame:
 
 def clean(records: DataFrame) -> DataFrame:
     """All value cleaning. Empty strings and words such as 'N/A' are left for ``screen``."""
+    # The text step goes last because its trip to Python divides the generated code in two, which
+    # keeps both halves under the size up to which the JVM compiles a method.
     return (
-        records.transform(clean_text)
-        .transform(parse_posting_date)
-        .transform(normalize_salaries)
+        records.transform(parse_posting_date)
         .transform(split_location)
         .withColumns({name: finite(F.col(name)) for name in ("latitude", "longitude")})
+        .transform(normalize_salaries)
+        .transform(clean_text)
     )
 
 

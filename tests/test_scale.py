@@ -10,6 +10,7 @@ from gradyield.feeds import jobs
 from gradyield.models import job_market, marts, outlook, staging
 from gradyield.operators.joins import attach
 from gradyield.operators.merge import upsert
+from gradyield.plans import snapshot
 from gradyield.quality.statistics import job_quality_summary
 from gradyield.schemas import JOB_LISTINGS
 from tests.support import day, final_plan, listings, settings
@@ -71,6 +72,13 @@ def test_cleaning_makes_one_trip_to_python_after_one_shuffle(small):
     assert re.findall(r"\w+EvalPython|Exchange", plan) == ["ArrowEvalPython", "Exchange"]
 
 
+def test_the_widest_steps_stay_small_enough_for_the_jit_compiler(spark, small, capsys):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        jobs.screen(jobs.transform_extractions(small["job_extracts"])).explain("codegen")
+        snapshot.daily_records(small["institution_pages"]).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+
+
 def test_top_lists_are_cut_before_the_shuffle(small):
     plan = final_plan(institutions.top_by_state(staging.stg_institution(small)))
     assert re.search("WindowGroupLimit.*Partial", plan)
