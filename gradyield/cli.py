@@ -7,6 +7,7 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from gradyield.analytics import queries as analytics_queries
@@ -81,7 +82,7 @@ _ARGUMENTS = {
     "folder": {"help": "folder in which envelope files land"},
     "feed": {"choices": FILE_FEEDS},
     "tables": {"nargs": "*", "choices": list(_IMPORTABLE), "help": "default: all"},
-    "models": {"nargs": "*", "help": "model names, 'staging' or 'marts'; default: all"},
+    "models": {"nargs": "*", "choices": [*build.LAYERS, *build.MODELS], "help": "default: all"},
     "stream": {"choices": STREAMS},
     "report": {"choices": REPORTS, "metavar": "report", "help": ", ".join(REPORTS)},
     "statement": {"help": "Spark SQL"},
@@ -229,7 +230,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session(dict(setting.split("=", 1) for setting in args.conf))
     try:
         return args.run(Warehouse(spark, args.root, args.namespace), args) or 0
-    except (GradyieldError, FileNotFoundError) as error:
+    except (GradyieldError, AnalysisException, FileNotFoundError) as error:
         log.error("%s: %s", type(error).__name__, error)
         return 1
 
