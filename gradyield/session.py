@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -56,6 +57,12 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{folder}/{purpose}"
 
 
+def scratch_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the ``with`` block."""
+    shared = _shared_folder(spark)
+    return FileSystem(spark, shared).temporary_folder(shared)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once into shared storage and return a scan of the result.
 

@@ -1,6 +1,8 @@
 """Small file operations on whatever storage Spark itself can reach (HDFS, S3, local disk)."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -52,3 +54,13 @@ class FileSystem:
             raise FileExistsError(folder)
         self._fs.mkdirs(self._path(folder))
         self._fs.deleteOnExit(self._path(folder))
+
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """A new folder of a random name inside ``parent``, removed when the block ends."""
+        folder = f"{parent.rstrip('/')}/gradyield-{uuid.uuid4().hex}"
+        self.make_temporary_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)
