@@ -3,9 +3,12 @@
 One suffix array over a whole corpus fits no machine, so the work is split without losing a match.
 A *window* is a string of the minimum length, and its *anchor* is the shorter string inside it that
 has the least hash. Equal windows have equal anchors. Consecutive windows with one anchor form a
-*piece*, pieces are dealt to small shards by anchor, and each shard finds its repeated windows on its
-own Burrows-Wheeler transform. A piece whose anchor occurs nowhere else cannot repeat, so its text
-is never shuffled.
+*piece*, all pieces of an anchor go to the same small shard, and each shard finds its repeated
+windows on its own Burrows-Wheeler transform. A piece whose anchor occurs nowhere else cannot repeat,
+so it goes to no shard.
+
+An anchor's shard is chosen by its *home*, one of the stretches of text in which it occurs.
+Neighbouring anchors of a copied passage thus share a shard, and their pieces travel as one.
 
 An anchor of many pieces would swell its shard. Equal pieces of such anchors are therefore collapsed
 first, and the distinct ones are cut again by longer anchors, which tell their contexts apart.
@@ -26,9 +29,10 @@ from gradyield.operators.joins import attach
 from gradyield.session import materialize
 
 MIN_BYTES = 100
-MAX_PIECES_PER_ANCHOR = 16
+MAX_PIECES_PER_ANCHOR = 64
 SHARD_BYTES = 1 << 18
 
+_HOME_BYTES = 1 << 12
 _STRIDE = 1 << 16
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -70,9 +74,9 @@ def _repeats(texts: DataFrame, length: int, max_pieces: int, store: Store) -> Da
     """``doc_id``, ``start`` and ``end`` of spans that together cover all repeated windows."""
     texts, found = texts.withColumn("start", F.lit(0)), []
     for width in sorted({max(length * thirds // 3, 1) for thirds in (1, 2, 3)}):
-        pieces = _shared_pieces(texts, length, width, store)
-        found.append(store(_shard_repeats(pieces.where(F.col("count") <= max_pieces), length)))
-        crowded = pieces.where(F.col("count") > max_pieces)
+        pieces = store(_cut_out(texts, _shared_cuts(texts, length, width, max_pieces, store)))
+        found.append(store(_shard_repeats(pieces.where("home IS NOT NULL"), length)))
+        crowded = pieces.where("home IS NULL")
         if crowded.isEmpty():
             break
         texts, copies = _collapse(crowded, store)
@@ -81,8 +85,13 @@ def _repeats(texts: DataFrame, length: int, max_pieces: int, store: Store) -> Da
     return reduce(DataFrame.union, found)
 
 
-def _shared_pieces(texts: DataFrame, length: int, width: int, store: Store) -> DataFrame:
-    """The pieces whose ``anchor`` of ``width`` bytes occurs more than once, with that ``count``."""
+def _shared_cuts(
+    texts: DataFrame, length: int, width: int, max_pieces: int, store: Store
+) -> DataFrame:
+    """Per text, the ``cuts`` of the pieces whose anchor of ``width`` bytes occurs more than once.
+
+    Adjacent pieces of one ``home`` are joined. A crowded anchor has no home.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,24 +101,34 @@ def _shared_pieces(texts: DataFrame, length: int, width: int, store: Store) -> D
                 columns = [batch["doc_id"].take(row), batch["start"].take(row), *piece]
                 yield pa.record_batch(columns, ["doc_id", "start", "skip", "size", "anchor"])
 
-    cuts = store(texts.mapInArrow(cut, "doc_id long, start int, skip int, size int, anchor long"))
-    shared = store(cuts.groupBy("anchor").count().where("count > 1"))
-    wanted = (
-        cuts.join(broadcast_if_small(shared), "anchor")
-        .groupBy("doc_id", "start")
-        .agg(F.collect_list(F.struct("skip", "size", "anchor", "count")).alias("cuts"))
+    home = F.when(
+        F.count("*") <= max_pieces,
+        F.min(F.xxhash64("doc_id", F.expr(f"(start + skip) div {_HOME_BYTES}"))),
     )
-    pieces = texts.join(wanted, ["doc_id", "start"]).select("*", F.inline("cuts"))
-    return store(
-        pieces.selectExpr(
-            "doc_id",
-            "start + skip AS start",
-            "substring(bytes, skip + 1, size) AS bytes",
-            "size",
-            "anchor",
-            "count",
-        )
+    in_text = Window.partitionBy("doc_id", "start").orderBy("skip")
+    end = F.expr("skip + size")
+    continues = (F.lag("home").over(in_text) == F.col("home")) & (
+        F.lag(end).over(in_text) - length + 1 == F.col("skip")
     )
+    with workspace(texts.sparkSession) as briefly:
+        schema = "doc_id long, start int, skip int, size int, anchor long"
+        cuts = briefly(texts.mapInArrow(cut, schema))
+        anchors = cuts.groupBy("anchor").agg(home.alias("home"), F.count("*").alias("count"))
+        shared = briefly(anchors.where("count > 1").drop("count"))
+        return store(
+            cuts.join(broadcast_if_small(shared), "anchor")
+            .withColumn("run", F.count_if(~continues.eqNullSafe(True)).over(in_text))
+            .groupBy("doc_id", "start", "run", "home")
+            .agg(F.min("skip").alias("skip"), (F.max(end) - F.min("skip")).alias("size"))
+            .groupBy("doc_id", "start")
+            .agg(F.collect_list(F.struct("skip", "size", "home")).alias("cuts"))
+        )
+
+
+def _cut_out(texts: DataFrame, cuts: DataFrame) -> DataFrame:
+    pieces = texts.join(cuts, ["doc_id", "start"]).select("*", F.inline("cuts"))
+    piece = "substring(bytes, skip + 1, size) AS bytes"
+    return pieces.selectExpr("doc_id", "start + skip AS start", piece, "size", "home")
 
 
 def _pieces(data: np.ndarray, offsets: np.ndarray, low: int, length: int, width: int) -> tuple:
@@ -164,7 +183,7 @@ def _shard_repeats(pieces: DataFrame, length: int) -> DataFrame:
         return pa.table([shard["doc_id"].take(piece), *span], ["doc_id", "start", "end"])
 
     shards = (pieces.agg(F.sum("size")).first()[0] or 0) // SHARD_BYTES + 1
-    dealt = pieces.select("doc_id", "start", "bytes", F.pmod(F.xxhash64("anchor"), shards).alias("shard"))
+    dealt = pieces.select("doc_id", "start", "bytes", F.pmod("home", shards).alias("shard"))
     return dealt.groupBy("shard").applyInArrow(search, "doc_id long, start int, end int")
 
 
@@ -174,7 +193,8 @@ def _collapse(pieces: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
     distinct = store(pieces.groupBy("bytes").agg(F.min(place).alias("first")))
     places = pieces.select(digest, "doc_id", "start", "size")
     copies = attach(places, distinct.select(digest, "first"), ["digest"])
-    spans = copies.where(place != F.col("first")).selectExpr("doc_id", "start", "start + size AS end")
+    later = copies.where(place != F.col("first"))
+    spans = later.selectExpr("doc_id", "start", "start + size AS end")
     return distinct.select("first.*", "bytes"), store(spans)
 
 
