@@ -23,6 +23,7 @@ from gradyield.llm.toxic_terms import EXCEPTIONS, LOOKALIKES, TERMS_BY_WEIGHT
 WORDS_PER_ALLOWED_TERM = 500
 
 _STEM_LENGTHS = range(3, 9)
+_TEXTS_AT_ONCE = 1_000
 _MIN_TOXIC_TEXTS = 3
 _MIN_Z_SCORE = 3.0
 _WEIGHT_STEPS = (0.25, 0.5, 1.0)
@@ -178,7 +179,7 @@ def _candidate_terms(examples: DataFrame, max_terms: int) -> list[str]:
     def count_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         folding = _Folding()
         for batch in batches:
-            for toxic, texts in batch.groupby("toxic")["bytes"]:
+            for (toxic, _), texts in batch.groupby(["toxic", batch.index // _TEXTS_AT_ONCE])["bytes"]:
                 counts = Counter()
                 for text in texts:
                     words = set(folding.words(text))
