@@ -1,11 +1,9 @@
 """Placing postings in an occupation group by their text, where the lookup cannot."""
 
 import logging
+import math
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradyield.functions.text import terms, words
@@ -17,7 +15,7 @@ from gradyield.session import materialize
 
 log = logging.getLogger(__name__)
 
-VOCABULARY_SIZE = 2**15
+_SMOOTHING = 0.1
 
 
 def classify_postings(jobs: DataFrame, lookup: DataFrame) -> Estimates:
@@ -50,16 +48,33 @@ def classify_postings(jobs: DataFrame, lookup: DataFrame) -> Estimates:
 
 
 def _fit_and_predict(postings: DataFrame) -> tuple[DataFrame, str | None]:
-    """The postings with a ``predicted_group``, and the most frequent group among train rows."""
+    """The postings with a ``predicted_group``, and the most frequent group among train rows.
+
+    The model is a table with one row per token, however many there are, that is joined back. Only
+    the totals of the lookup's few groups reach the driver.
+    """
     train = postings.where("split = 'train'")
-    if train.isEmpty():
+    totals = train.groupBy("known_group").agg(F.count("*").alias("n"), F.sum(F.size("tokens")))
+    groups = totals.orderBy(F.desc("n"), "known_group").collect()
+    if not groups:
         log.warning("there are no postings to learn groups from")
         return postings.withColumn("predicted_group", F.lit(None).cast("string")), None
-    stages = [
-        StringIndexer(inputCol="known_group", outputCol="label"),
-        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE),
-        NaiveBayes(smoothing=0.1),
-    ]
-    labels, vocabulary, classifier = Pipeline(stages=stages).fit(train).stages
-    names = IndexToString(inputCol="prediction", outputCol="predicted_group", labels=labels.labels)
-    return names.transform(classifier.transform(vocabulary.transform(postings))), labels.labels[0]
+    names = [name for name, _, _ in groups]
+    per_group = F.array(*(F.count_if(F.col("known_group") == name) for name in names))
+    mentions = train.select("known_group", F.explode("tokens").alias("token"))
+    counts = materialize(mentions.groupBy("token").agg(per_group.alias("counts")), "token-counts")
+    unseen = _SMOOTHING * max(counts.count(), 1)
+
+    def score(index: int, examples: int, tokens: int) -> Column:
+        share = (F.col("counts")[index] + _SMOOTHING) / (tokens + unseen)
+        return F.zeroifnull(F.sum(F.ln(share))) + math.log(examples)
+
+    scored = (
+        postings.select("job_id", "split", "known_group", F.explode_outer("tokens").alias("token"))
+        .join(counts, "token", "left")
+        .groupBy("job_id", "split", "known_group")
+        .agg(F.array(*(score(i, *sizes) for i, (_, *sizes) in enumerate(groups))).alias("scores"))
+    )
+    best = F.expr("int(array_position(scores, array_max(scores)))")
+    predicted = scored.withColumn("predicted_group", F.element_at(F.lit(names), best))
+    return materialize(predicted.drop("scores"), "predicted-groups"), names[0]

@@ -1,27 +1,33 @@
-"""Ridge regression for amounts of money, whose causes multiply and whose typos are huge."""
+"""Ridge regression for amounts of money, whose causes multiply and whose typos are huge.
+
+Every token is hashed to a weight and every train row takes part, however many there are.
+"""
 
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
-# Few enough weights for the normal equations, which need one pass over the data instead of dozens.
-VOCABULARY_SIZE = 768
+# The hash space grows with the vocabulary, so that few tokens share a weight.
+_SLOTS_PER_TOKEN = 64
+_MAX_SLOTS = 2**22
 
-# Amounts further outside the quartiles than this many interquartile ranges do not shape the fit.
-_OUTLIER_SPREADS = 2.0
+# Amounts further from the median than this many interquartile ranges quickly lose influence.
+_FULL_WEIGHT_SPREADS = 2.0
 _MIN_LOG_SPREAD = 0.5
+# Standardized numbers level off smoothly towards this, so that a typo cannot overflow an estimate.
+_Z_SCALE = 20.0
 
 
 @dataclass(frozen=True)
 class LogLinearFit:
-    """All ``rows`` with a ``log_estimate`` and, if they shaped the fit, a ``residual``."""
+    """All ``rows`` with a ``log_estimate``; train rows also have a ``residual`` and a ``weight``."""
 
     rows: DataFrame
     train_mean: float | None
@@ -38,12 +44,11 @@ def fit_log_linear(
 ) -> LogLinearFit:
     """Explain ln(``amount``) by ``tokens`` and ``numeric`` columns, learnt from the 'train' split.
 
-    ``penalty`` weighs like that many rows which vote for a weight of zero. Unknown tokens and null
-    numbers add nothing, and estimates are kept within the range that was learnt from.
+    ``penalty`` weighs like that many rows which vote for a weight of zero. Null numbers add
+    nothing, and neither do unseen tokens unless they share a hash with a seen one.
     """
-    rows = rows.withColumn("label", F.ln(amount))
-    is_train = F.col("split") == "train"
-    summary = rows.where(is_train).selectExpr(
+    rows = rows.withColumn("label", F.when(F.col("split") == "train", F.ln(amount)))
+    summary = rows.where("label IS NOT NULL").selectExpr(
         "count(*) AS n",
         f"avg({amount}) AS mean",
         "percentile_approx(label, array(0.25, 0.5, 0.75)) AS quartiles",
@@ -53,33 +58,35 @@ def fit_log_linear(
     train = summary.withColumn("median", F.exp(F.get("quartiles", 1))).first()
     if not train.n:
         log.warning("there are no rows to learn %s from", amount)
-        unknown = F.lit(None).cast("double")
-        return LogLinearFit(
-            rows.withColumns({"log_estimate": unknown, "residual": unknown}), None, None
-        )
-
-    q1, _, q3 = train.quartiles
-    margin = _OUTLIER_SPREADS * max(q3 - q1, _MIN_LOG_SPREAD)
-    lowest, highest = F.lit(q1 - margin), F.lit(q3 + margin)
-    shapes_fit = is_train & F.col("label").between(lowest, highest)
+        unknown = dict.fromkeys(["log_estimate", "residual", "weight"], F.lit(None).cast("double"))
+        return LogLinearFit(rows.withColumns(unknown), None, None)
 
+    q1, median, q3 = train.quartiles
+    reach = _FULL_WEIGHT_SPREADS * max(q3 - q1, _MIN_LOG_SPREAD)
+    weight = 1 / (1 + ((F.col("label") - median) / reach) ** 6)
     scaled = {f"z_{name}": _standardized(name, *train[name]) for name in numeric}
-    vocabulary = CountVectorizer(
-        inputCol="tokens", outputCol="present", vocabSize=VOCABULARY_SIZE, binary=True
-    ).fit(rows.where(shapes_fit))
+    tokens = rows.where("label IS NOT NULL").select(F.explode("tokens")).distinct().count()
+    slots = min(2 ** (_SLOTS_PER_TOKEN * tokens).bit_length(), _MAX_SLOTS)
+    hashing = HashingTF(inputCol="tokens", outputCol="present", numFeatures=slots, binary=True)
     assembler = VectorAssembler(inputCols=["present", *scaled], outputCol="features")
-    features = assembler.transform(vocabulary.transform(rows.withColumns(scaled)))
+    features = hashing.transform(rows.withColumns({**scaled, "weight": weight}))
+    features = assembler.transform(features) if scaled else features
     # MLlib averages the loss over the rows and divides the penalty by the label's deviation.
     regression = LinearRegression(
-        solver="normal", standardization=False, regParam=penalty * train.deviation / train.n
-    ).fit(features.where(shapes_fit))
+        featuresCol="features" if scaled else "present",
+        weightCol="weight",
+        solver="l-bfgs",
+        standardization=False,
+        regParam=penalty * train.deviation / train.n,
+        tol=1e-5,
+    ).fit(features.where("label IS NOT NULL"))
 
-    estimate = F.least(F.greatest("prediction", lowest), highest)
     estimated = regression.transform(features).withColumns(
-        {"log_estimate": estimate, "residual": F.when(shapes_fit, F.col("label") - estimate)}
+        {"log_estimate": F.col("prediction"), "residual": F.expr("label - prediction")}
     )
     return LogLinearFit(estimated, train.mean, train.median)
 
 
 def _standardized(column: str, mean: float, deviation: float) -> Column:
-    return F.zeroifnull((F.col(column) - mean) / (deviation or 1))
+    z_score = F.zeroifnull((F.col(column) - mean) / (deviation or 1))
+    return _Z_SCALE * F.tanh(z_score / _Z_SCALE)

@@ -38,7 +38,7 @@ def impute_salaries(jobs: DataFrame) -> Estimates:
     markups = (
         fit.rows.where("split = 'train'")
         .groupBy("company")
-        .agg((F.sum("residual") / (F.count("residual") + _PRIOR_ROWS)).alias("markup"))
+        .agg(F.expr(f"sum(weight * residual) / (sum(weight) + {_PRIOR_ROWS}) AS markup"))
     )
     estimate = F.exp(F.col("log_estimate") + F.zeroifnull("markup"))
     predictions = attach(fit.rows, markups, ["company"], "left").select(

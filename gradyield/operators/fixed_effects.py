@@ -1,26 +1,19 @@
-"""Least squares with two categorical factors, one of which may have any number of levels.
+"""Least squares with two categorical factors, each of which may have any number of levels.
 
-The large factor never leaves the cluster: given the effects of the small one, its own effects are
-weighted means. What remains is a linear system with one unknown per level of the small factor.
-Conjugate gradients solve it without ever forming its matrix; each step is one scan of the cells.
+Given the effects of the small factor, those of the large one are weighted means. What remains is a
+linear system with one unknown per level of the small factor. Conjugate gradients solve it without
+ever forming its matrix. The vectors are a table, and only sums over it reach the driver.
 """
 
-import json
-from collections.abc import Callable
-
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradyield.session import collect_bounded, materialize
-
-MAX_SMALL_LEVELS = 100_000
+from gradyield.operators.joins import attach
+from gradyield.session import materialize
 
 # The mean residual per level that counts as solved.
 _TOLERANCE = 1e-9
 
-_CellValue = Callable[[Column], Column]
-
 
 def fit_two_factors(cells: DataFrame, large: str, small: str, weight: str, mean: str) -> DataFrame:
     """Add ``fitted``, the best sum of a ``large`` effect and a ``small`` effect, to each cell.
@@ -30,84 +23,40 @@ def fit_two_factors(cells: DataFrame, large: str, small: str, weight: str, mean:
     """
     columns = (large, small, weight, mean)
     cells = materialize(cells.select(*columns).toDF("large", "small", "weight", "mean"), "cells")
-    found = collect_bounded(cells.select("small").distinct(), MAX_SMALL_LEVELS, f"{small} values")
-    levels = sorted(level for (level,) in found)
-    groups = materialize(_group_cells(cells, levels), "grouped-cells")
-
-    # A group with a single cell is fitted by its own effect and says nothing about the others.
-    linking = groups.where("size(cells) > 1")
-    target, weights = _level_totals(linking, lambda cell: cell["mean"], len(levels))
-    effects = _conjugate_gradients(
-        lambda trial: _level_totals(linking, _effect_in(trial), len(levels))[0],
-        target,
-        scale=weights.clip(min=1),
-    )
-    residuals = _deviations(groups, lambda cell: cell["mean"] - _effect_in(effects)(cell))
+    residuals = _centred(cells.join(_solve(cells), "small"), "mean - effect")
     fitted = residuals.selectExpr("large", "small", "weight", "mean", "mean - deviation")
     return fitted.toDF(*columns, "fitted")
 
 
-def _group_cells(cells: DataFrame, levels: list[str]) -> DataFrame:
-    """One row per large level. Its ``cells``, like the broadcast, are bounded by ``levels``."""
-    numbered = cells.sparkSession.range(1).select(
-        F.posexplode(_constant(levels, "string")).alias("level", "small")
-    )
-    return (
-        cells.join(F.broadcast(numbered), "small")
-        .groupBy("large")
-        .agg(
-            F.collect_list(F.struct("level", "small", "weight", "mean")).alias("cells"),
-            F.sum("weight").alias("total"),
-        )
-    )
-
-
-def _deviations(groups: DataFrame, value: _CellValue) -> DataFrame:
-    """Each cell with its ``value`` minus the weighted mean of that value in its group."""
-    summed = F.aggregate("cells", F.lit(0.0), lambda sum_, c: sum_ + c["weight"] * value(c))
-    return (
-        groups.withColumn("centre", summed / F.col("total"))
-        .select("large", "centre", F.explode("cells").alias("cell"))
-        .select("large", "cell.*", (value(F.col("cell")) - F.col("centre")).alias("deviation"))
-    )
-
-
-def _level_totals(groups: DataFrame, value: _CellValue, levels: int) -> np.ndarray:
-    """Two vectors over the small levels: the weighted deviations, and the weights."""
-    sums = (
-        _deviations(groups, value)
-        .groupBy("level")
-        .agg(F.expr("sum(weight * deviation)"), F.sum("weight"))
-    )
-    totals = np.zeros((2, levels))
-    for level, *values in collect_bounded(sums, levels, "levels"):
-        totals[:, level] = values
-    return totals
-
-
-def _effect_in(effects: np.ndarray) -> _CellValue:
-    return lambda cell: F.get(_constant(effects.tolist(), "double"), cell["level"])
-
-
-def _constant(values: list, kind: str) -> Column:
-    """An array literal made in one call; lit() would make one per element."""
-    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
-
-
-def _conjugate_gradients(
-    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, scale: np.ndarray
-) -> np.ndarray:
-    """Solve a consistent positive semi-definite system, with ``scale`` as preconditioner."""
-    solution = np.zeros_like(target)
-    residual = target
-    direction = residual / scale
-    for _ in range(10 * len(target) + 1):
-        if np.abs(residual / scale).max(initial=0) <= _TOLERANCE:
-            return solution
-        size = residual @ (residual / scale)
-        image = multiply(direction)
-        step = size / (direction @ image)
-        solution = solution + step * direction
-        residual = residual - step * image
-        direction = residual / scale + direction * (residual @ (residual / scale)) / size
+def _centred(cells: DataFrame, value: str) -> DataFrame:
+    """Add ``deviation``: the ``value`` minus its weighted mean within the large level."""
+    centres = cells.groupBy("large").agg(F.expr(f"sum(weight * ({value})) / sum(weight) AS centre"))
+    return attach(cells, centres, ["large"]).withColumn("deviation", F.expr(f"{value} - centre"))
+
+
+def _solve(cells: DataFrame) -> DataFrame:
+    """The ``effect`` of each small level, with the level's weight as preconditioner."""
+    total = F.expr("sum(weight * deviation)")
+    levels = _centred(cells, "mean").groupBy("small")
+    levels = levels.agg(F.sum("weight").alias("scale"), total.alias("residual"))
+    state = materialize(levels.selectExpr("*", "0D AS effect", "0D AS direction"), "effects")
+    previous_size = float("inf")
+    for _ in range(10 * state.count() + 1):
+        worst, size = state.selectExpr(
+            "max(abs(residual / scale))", "sum(residual * residual / scale)"
+        ).first()
+        if not worst or worst <= _TOLERANCE:
+            return state.select("small", "effect")
+        turned = F.expr("residual / scale") + F.col("direction") * (size / previous_size)
+        state = state.withColumn("direction", turned)
+        moved = _centred(cells.join(state, "small"), "direction").groupBy(*state.columns)
+        state = materialize(moved.agg(total.alias("image")), "effects")
+        step = size / state.selectExpr("sum(direction * image)").first()[0]
+        state = state.withColumns(
+            {
+                "effect": F.col("effect") + step * F.col("direction"),
+                "residual": F.col("residual") - step * F.col("image"),
+            }
+        ).drop("image")
+        previous_size = size
     raise ArithmeticError("the factor effects did not converge")

@@ -164,3 +164,23 @@ def test_identical_institutions_form_one_cluster(spark):
     rows = [{"institution_id": i} for i in range(3)]
     alike = table(spark, schemas.INSTITUTIONS, rows, **dict.fromkeys(peers.TRAITS, 0.1))
     assert set(rows_of(peers.peer_clusters(alike), "cluster_id", "distance")) == {(0, 0.0)}
+
+
+def test_pay_is_learnt_from_thousands_of_different_titles(spark):
+    pay_of = np.random.default_rng(1).integers(30_000, 150_000, 3_000).astype(float)
+    rows = [
+        {"job_id": str(n), "job_title": f"t{n % 3_000}", "salary_avg": pay_of[n % 3_000]}
+        | {"load_date": day(1 if n < 30_000 else 20)}
+        for n in range(33_000)
+    ]
+    estimates = salaries.impute_salaries(listings(spark, rows))
+    assert estimates.score <= 0.7 * estimates.baseline
+
+
+def test_a_group_marked_only_by_a_rare_word_is_predicted(spark):
+    common = " ".join(f"w{number}" for number in range(40_000))
+    rows = [{"job_id": key, "job_title": common} for key in "ab"]
+    rare = {"job_title": "farrier", "category": "trade-jobs"}
+    rows += [rare | {"job_id": "c"}, rare | {"job_id": "d", "load_date": day(20)}]
+    lookup = frame(spark, schemas.CATEGORY_LOOKUP.ddl, [("it-jobs", "IT"), ("trade-jobs", "Trades")])
+    assert groups.classify_postings(listings(spark, rows), lookup).score == 1
