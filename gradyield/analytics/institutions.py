@@ -12,6 +12,7 @@ from gradyield.functions.numbers import weighted_mean
 from gradyield.models.staging import with_returns
 from gradyield.operators.history import changed_values
 from gradyield.operators.joins import attach, stack
+from gradyield.session import materialize
 from gradyield.operators.quantiles import quantiles_of_ranked, rank_values
 
 TRACKED_OUTCOMES = (
@@ -80,34 +81,37 @@ def roi_rollup(institutions: DataFrame) -> DataFrame:
 def states_as_of(history: DataFrame, loads: DataFrame) -> DataFrame:
     """Each state's return measures as known at the midnight ending each ``load_date`` of ``loads``.
 
-    Versions that hold for the same run of midnights are summed first, so only those sums, not the
-    versions, are repeated for each day.
+    A version is added on its first day and taken out on the day that it ends, and a running sum
+    over each state's days gives the rest.
     """
 
     def first_day_ending_by(moment: str) -> str:
         return f"date({moment} - INTERVAL 1 MICROSECOND)"
 
     means = ("roi_in_state", "value_index")
-    periods = (
+    totals = {"versions": "sign"}
+    totals |= {f"sum_{name}": f"sign * {name}" for name in means}
+    totals |= {f"n_{name}": f"nvl2({name}, sign, 0)" for name in means}
+    opens, closes = first_day_ending_by("valid_from"), first_day_ending_by("valid_to")
+    changes = (
         with_returns(history)
-        .groupBy(
-            "state",
-            F.expr(first_day_ending_by("valid_from")).alias("from_day"),
-            F.expr(first_day_ending_by("valid_to")).alias("to_day"),
-        )
-        .agg(
-            F.count("*").alias("versions"),
-            *(F.sum(name).alias(f"sum_{name}") for name in means),
-            *(F.count(name).alias(f"n_{name}") for name in means),
-        )
+        .selectExpr("state", *means, f"stack(2, {opens}, 1, {closes}, -1) AS (load_date, sign)")
+        .where("load_date IS NOT NULL")
+        .groupBy("state", "load_date")
+        .agg(*(F.expr(f"sum({change}) AS {name}") for name, change in totals.items()))
     )
+    changes = materialize(changes, "state-changes")
+    asked = for_each_day(changes.select("state").distinct(), loads.select("load_date").distinct())
+    so_far = Window.partitionBy("state").orderBy("load_date")
     return (
-        for_each_day(periods, loads.select("load_date").distinct())
-        .where("from_day <= load_date AND (to_day IS NULL OR load_date < to_day)")
-        .groupBy(F.date_add("load_date", 1).cast("timestamp_ntz").alias("as_of"), "state")
-        .agg(
-            F.sum("versions").alias("institution_count"),
-            *(F.expr(f"try_divide(sum(sum_{n}), sum(n_{n})) AS avg_{n}") for n in means),
+        stack(changes, asked.withColumn("is_asked", F.lit(True)))
+        .withColumns({name: F.sum(name).over(so_far) for name in totals})
+        .where("is_asked AND versions > 0")
+        .selectExpr(
+            "CAST(date_add(load_date, 1) AS timestamp_ntz) AS as_of",
+            "state",
+            "versions AS institution_count",
+            *(f"try_divide(sum_{name}, n_{name}) AS avg_{name}" for name in means),
         )
     )
 

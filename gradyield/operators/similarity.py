@@ -4,7 +4,8 @@ Joining on shared words would pair every "senior ..." with every other. Short se
 without forming pairs at all. Two sets that are similar enough share a large part of each, so both
 sides list their large subsets. For a given shared subset the smallest candidate is the most
 similar one; it alone is kept, which makes the join many-to-one. Long sets have too many subsets
-and are matched through their rarest words instead (prefix filtering), which is exact as well.
+and are matched through pairs of their rarest words instead (prefix filtering), which is exact as
+well: even where every word is common, few sets share a given pair.
 """
 
 import math
@@ -82,33 +83,55 @@ def _subset_masks(threshold: float, max_short: int) -> Column:
 
 
 def _match_by_rare_words(sets: DataFrame, threshold: float, max_short: int) -> DataFrame:
-    """Compare sets whose rarest words overlap, as those of any match do, if one of them is long.
+    """Compare sets that share two of their rarest words, as any match does, if one of them is long.
 
     Sets that differ only in words unknown to the other side are compared once, so a boilerplate
-    title with a million different serial numbers counts as one.
+    title with a million different serial numbers counts as one. A probe with an equal candidate
+    needs no search at all.
     """
     reduced = materialize(_common_words(sets), "long-sets")
     probes = reduced.where("is_probe")
-    prefix = F.expr(f"slice(words, 1, greatest(size(words) - ceil(n * {threshold}) + 1, 0))")
-    asking = probes.select("words", "n").distinct().withColumn("word", F.explode(prefix))
-    offered = (
-        keep_first(reduced.where("NOT is_probe"), ["words"], ["n", "text"])
-        .withColumn("word", F.explode(prefix))
-        .selectExpr("word", "text AS match", "n AS match_n", "words AS match_words")
+    offered = keep_first(reduced.where("NOT is_probe"), ["words"], ["n", "text"])
+    twins = offered.where("size(words) = n").selectExpr("words", "n", "text AS match")
+    asking = probes.select("words", "n").distinct()
+    equal = asking.join(twins, ["words", "n"]).selectExpr("*", "n AS match_n", "n AS shared")
+
+    width = min(2, _least_overlap(max_short + 1, threshold))
+    asking = _blocks(asking.join(twins, ["words", "n"], "left_anti"), threshold, width)
+    offered = _blocks(offered, threshold, width).selectExpr(
+        "block", "text AS match", "n AS match_n", "words AS match_words", "reach AS match_reach"
     )
-    long_probes = asking.where(F.col("n") > max_short).join(offered, "word")
+    long_probes = asking.where(F.col("n") > max_short).join(offered, "block")
     long_offers = asking.where(F.col("n") <= max_short).join(
-        offered.where(F.col("match_n") > max_short), "word"
+        offered.where(F.col("match_n") > max_short), "block"
     )
     pairs = (
         long_probes.unionByName(long_offers)
-        .where(f"least(n, match_n) >= greatest(n, match_n) * {threshold}")
+        .where(f"least(reach, match_reach) * (1 + {threshold}) >= (n + match_n) * {threshold}")
         .withColumn("shared", F.size(F.array_intersect("words", "match_words")))
     )
-    best = _closest(pairs, ["words", "n"], threshold)
+    best = _closest(equal.unionByName(pairs.select(*equal.columns)), ["words", "n"], threshold)
     return attach(probes, best, ["words", "n"]).select("shared", "text", "n", "match", "match_n")
 
 
+def _blocks(sets: DataFrame, threshold: float, width: int) -> DataFrame:
+    """One row per ``block``: ``width`` words that could be the first which a match shares.
+
+    If they are, the match shares at most ``reach`` words in all.
+    """
+    prefix = f"slice(words, 1, greatest(size(words) - ceil(n * {threshold}) + {width}, 0))"
+    earlier = "slice(words, 1, place)" if width == 2 else "array('')"
+    return (
+        sets.selectExpr("*", f"posexplode({prefix}) AS (place, word)")
+        .selectExpr("*", f"explode({earlier}) AS earlier")
+        .selectExpr(
+            *sets.columns,
+            "concat(earlier, ' ', word) AS block",
+            f"size(words) - place - 1 + {width} AS reach",
+        )
+    )
+
+
 def _common_words(sets: DataFrame) -> DataFrame:
     """Each set with only the words that occur on both sides, rarest first."""
     mentions = sets.select("is_probe", "text", "n", F.explode("words").alias("word"))
