@@ -19,11 +19,15 @@ from gradyield.sources.pages import Paging, page_records
 EXTRACTION = ("load_date", "extracted_at")
 PAGE_ORDER = ("category_pos", "search_id", "page", "position")
 MARKED_UP_COLUMNS = ("job_title", "company", "description")
+COORDINATES = ("latitude", "longitude")
 
-# Every leaf is read as text, so one bad value cannot void its record. A category that is an
-# object arrives as its JSON text.
+# Spellings such as '30d' and '0x1p3', which a cast would take for numbers.
+_JAVA_ONLY_NUMBER = r"(?i)[\d.][df]|x"
+
+# Every leaf is read as text, so one bad value cannot void its record. The category may be
+# an object or text, so it keeps its JSON type.
 _RECORD_SCHEMA = """
-    id string, title string, description string, created string, category string,
+    id string, title string, description string, created string, category variant,
     company struct<display_name: string>, location struct<display_name: string>,
     salary_min string, salary_max string, contract_type string, contract_time string,
     latitude string, longitude string, redirect_url string
@@ -48,15 +52,15 @@ STANDARD = JobRules(
         numbers_as_written=True,
     ),
     category="""coalesce(
-        nullif(IF(json_object_keys(record.category) IS NULL,
-                  record.category,
-                  get_json_object(record.category, '$.tag')), ''),
+        nullif(IF(startswith(to_json(record.category), '{'),
+                  try_variant_get(record.category, '$.tag', 'string'),
+                  string(record.category)), ''),
         category)""",
     required=("job_id", "job_title"),
 )
 STRICT = JobRules(
     replace(STANDARD.paging, objects_only=True),
-    category="coalesce(get_json_object(record.category, '$.label'), '')",
+    category="coalesce(try_variant_get(record.category, '$.label', 'string'), '')",
     required=("job_id", "job_title", "company", "location", "category"),
 )
 
@@ -81,8 +85,11 @@ def extract(pages: DataFrame, rules: JobRules = STANDARD) -> DataFrame:
         f"{rules.category} AS category",
         "coalesce(record.contract_type, '') AS contract_type",
         "coalesce(record.contract_time, '') AS contract_time",
-        "try_cast(record.latitude AS double) AS latitude",
-        "try_cast(record.longitude AS double) AS longitude",
+        *(
+            f"IF(record.{axis} RLIKE r'{_JAVA_ONLY_NUMBER}', NULL, try_cast(record.{axis} AS double))"
+            f" AS {axis}"
+            for axis in COORDINATES
+        ),
         "coalesce(record.redirect_url, '') AS redirect_url",
     )
 
@@ -133,7 +140,7 @@ def clean(records: DataFrame) -> DataFrame:
     return (
         records.transform(parse_posting_date)
         .transform(split_location)
-        .withColumns({name: finite(F.col(name)) for name in ("latitude", "longitude")})
+        .withColumns({name: F.when(~F.isnan(name), F.col(name)) for name in COORDINATES})
         .transform(normalize_salaries)
         .transform(clean_text)
     )
@@ -152,8 +159,9 @@ def transform_page_records(records: DataFrame, rules: JobRules = STANDARD) -> Da
 
 
 def screen(cleaned: DataFrame) -> DataFrame:
-    """Make null words null and add the ``violations`` of the job table's rules."""
+    """Make null words and infinite coordinates null, and add the job table's ``violations``."""
     nulled = cleaned.withColumns({c: without_null_words(c) for c in JOB_LISTINGS.text_columns})
+    nulled = nulled.withColumns({name: finite(F.col(name)) for name in COORDINATES})
     return nulled.withColumn("violations", violations(JOB_LISTINGS))
 
 

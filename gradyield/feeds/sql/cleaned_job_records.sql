@@ -32,8 +32,8 @@ SELECT origin, complete,
        extracted_at, location,
        regexp_replace(places[1], padding, '', 'g') AS city,
        regexp_replace(places[2], padding, '', 'g') AS state,
-       CASE WHEN isfinite(latitude) THEN latitude END AS latitude,
-       CASE WHEN isfinite(longitude) THEN longitude END AS longitude,
+       CASE WHEN NOT isnan(latitude) THEN latitude END AS latitude,
+       CASE WHEN NOT isnan(longitude) THEN longitude END AS longitude,
        category, contract_type, contract_time, redirect_url
 FROM parsed
 LEFT JOIN plain_texts t ON t.markup = parsed.job_title

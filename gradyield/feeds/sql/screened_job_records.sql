@@ -13,7 +13,9 @@ WITH texts AS (
     SELECT * EXCLUDE (complete, kept, t) REPLACE (
         t[1] AS job_id, t[2] AS job_title, t[3] AS company, t[4] AS description, t[5] AS location,
         t[6] AS city, t[7] AS state, t[8] AS category, t[9] AS contract_type,
-        t[10] AS contract_time, t[11] AS redirect_url)
+        t[10] AS contract_time, t[11] AS redirect_url,
+        CASE WHEN isfinite(latitude) THEN latitude END AS latitude,
+        CASE WHEN isfinite(longitude) THEN longitude END AS longitude)
     FROM texts
 )
 SELECT *, list_filter([

@@ -84,22 +84,25 @@ def _with_record_count(pages: DataFrame, paging: Paging) -> DataFrame:
     read again, to tell broken JSON from valid JSON of an unexpected shape.
     """
     body = F.col("body")
-    document = _as_object(body)
-    # from_json() stops after one value; a marker behind the document also exposes trailing text.
-    marked = F.concat(F.lit('{"document":'), document, F.lit(',"whole":true}'))
-    skim_schema = (
-        f"document struct<results: array<struct<{_NO_FIELDS}>>>, whole boolean, flaw string"
-    )
-    skim = F.from_json(marked, skim_schema, {**_STRICT_JSON, "columnNameOfCorruptRecord": "flaw"})
-    is_valid = F.from_json(marked, "whole boolean", _STRICT_JSON)["whole"]
+    is_object = body.rlike(r"\A\s*\{")
+    # from_json() stops after one value. The body is exactly one if, in an array, a seal that it
+    # cannot imitate comes out as the second element.
+    seal = F.xxhash64(body)
+    sealed = F.concat(F.lit('{"pair":['), body, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]}"))
+    element = f"struct<results: array<struct<{_NO_FIELDS}>>, seal: bigint>"
+    options = {**_STRICT_JSON, "columnNameOfCorruptRecord": "flaw"}
+    skim = F.from_json(sealed, f"pair array<{element}>, flaw string", options)
+    is_plain = F.isnull("skim.flaw") & (F.get("skim.pair", 1)["seal"] == seal)
+    second = F.get(F.from_json(sealed, "pair array<string>", _STRICT_JSON)["pair"], 1)
+    is_valid = second == F.format_string('{"seal":%d}', seal)
     count = (
-        F.when(F.expr("skim.whole AND skim.flaw IS NULL"), _size(F.col("skim.document.results")))
-        .when(is_valid, _size(_records(document, _NO_FIELDS)))
+        F.when(is_plain, _size(F.get("skim.pair", 0)["results"]))
+        .when(is_valid, _size(_records(_as_object(body), _NO_FIELDS)))
         .otherwise(None if paging.objects_only else 0)
     )
     is_read = F.expr(paging.answered)
     if paging.objects_only:
-        is_read &= body.rlike(r"\A\s*\{")
+        is_read &= is_object
     return pages.withColumn("skim", skim).withColumn("records", F.when(is_read, count))
 
 

@@ -46,6 +46,10 @@ def test_only_wholly_valid_json_has_records(spark):
         '{"results": [{"id": 1}, {"id": ',
         '{"results": [{"id": 1}]} trailing',
         '{"results": [{"id": 1}]}}',
+        '{"results":[{"id":"a"}]},"x":1',
+        '{"results":[{"id":"a"}]},{"seal":1}',
+        '{"results":[{"id":"a"}]}],"x":[1',
+        '[{"id":"a"}],"x":1',
         '{"results": [{"id": tru, "title": "x"}]}',
         '{"results": [{"id": 01}]}',
         "{'results': [{'id': 1}]}",
@@ -65,6 +69,23 @@ def test_only_wholly_valid_json_has_records(spark):
     assert outcomes(jobs.STRICT) == ["failed"] * len(broken) + ["empty"] * len(hollow)
 
 
+def test_text_is_not_taken_for_an_object_or_a_number(spark):
+    body = results(
+        {"category": "{}", "latitude": "30d"},
+        {"category": '{"tag": "x"}', "latitude": "0x1p3"},
+        {"category": {}, "latitude": "30"},
+    )
+    records = jobs.extract(job_pages(spark, [{"body": body}])).select("category", "latitude")
+    assert_same_rows(records, [("{}", None), ('{"tag": "x"}', None), ("it-jobs", 30.0)])
+
+
+def test_infinite_coordinates_last_until_screening(spark):
+    record = {"job_id": "a", "job_title": "b", "latitude": float("inf"), "longitude": float("nan")}
+    cleaned = jobs.transform_extractions(table(spark, schemas.JOB_EXTRACTS, [record], record_id=1))
+    assert rows_of(cleaned, *jobs.COORDINATES) == [(float("inf"), None)]
+    assert rows_of(jobs.screen(cleaned), *jobs.COORDINATES) == [(None, None)]
+
+
 def test_an_odd_value_or_record_costs_nothing_else_on_its_page(spark):
     body = r"""{"count": 1.0, "results": [
         {"id": 70, "salary_min": 35866.50, "salary_max": 1e5, "latitude": "north",
