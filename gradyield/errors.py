@@ -25,3 +25,11 @@ class TooManyRowsError(GradyieldError):
 
 class ConcurrentWriteError(GradyieldError):
     """Another run published the same table while this one was writing."""
+
+
+class ChangedLoadError(GradyieldError):
+    """Lines have landed under the timestamp of a load that was applied without them."""
+
+
+class DamagedFileError(GradyieldError):
+    """A file cannot be split into records with certainty."""

@@ -11,6 +11,7 @@ class FileSystem:
     """The Hadoop file system that holds ``path``, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._jvm = spark._jvm
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -37,6 +38,22 @@ class FileSystem:
         finally:
             stream.close()
 
+    def first_line(self, path: str, max_bytes: int) -> str | None:
+        """Up to ``max_bytes`` of the first line that is not blank, decompressed if need be."""
+        codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec = codecs(self._fs.getConf()).getCodec(self._path(path))
+        stream = self._fs.open(self._path(path))
+        try:
+            stream = codec.createInputStream(stream) if codec else stream
+            lines = getattr(self._jvm, "org.apache.hadoop.util.LineReader")(stream)
+            line = getattr(self._jvm, "org.apache.hadoop.io.Text")()
+            while lines.readLine(line, max_bytes, max_bytes):
+                if (text := line.toString().removeprefix("\N{BYTE ORDER MARK}")).strip():
+                    return text
+            return None
+        finally:
+            stream.close()
+
     def create_text(self, path: str, text: str) -> None:
         """Make a new file appear whole or not at all; fail if it is there already."""
         draft = self._path(f"{path}.{uuid.uuid4().hex}.draft")

@@ -2,41 +2,48 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Sequence
-from typing import Any
+from collections.abc import Callable, Hashable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
+
+from gradyield.sources.filesystem import FileSystem
 
 Paths = str | Sequence[str]
 
+PEEK_BYTES = 1 << 20
+
+_OPEN_FILES = 32
+
 
 def files_by_layout(
-    spark: SparkSession, paths: Paths, layout_of: Callable[[Column], Column]
-) -> dict[Any, list[str]]:
+    spark: SparkSession, paths: Paths, layout_of: Callable[[str], Hashable], uniform: bool = False
+) -> dict[Hashable, list[str]]:
     """Group the non-empty files under ``paths`` by ``layout_of`` their first line.
 
-    Executors read the lines; only file names come back, as they do for any file listing. A path
-    that does not exist raises ``FileNotFoundError``.
+    Like listing them, this costs one small request per file and scans no data: only the first line
+    is read, up to ``PEEK_BYTES``, and each layout is kept once. Files known to be ``uniform``, such
+    as one write's, are judged by the first alone. A missing path raises ``FileNotFoundError``.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     try:
-        lines = spark.read.text(paths, recursiveFileLookup=True)
+        files = sorted(map(unquote, spark.read.text(paths, recursiveFileLookup=True).inputFiles()))
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         raise FileNotFoundError(error.getMessageParameters()["path"]) from None
 
-    first_lines = (
-        lines.where("_metadata.file_block_start = 0")
-        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("position"))
-        .where("trim(value) != ''")
-        .groupBy("file_path")
-        .agg(layout_of(F.min_by("value", "position")))
-    )
+    def peek(file: str) -> Hashable | None:
+        line = FileSystem(spark, file).first_line(file, PEEK_BYTES)
+        return None if line is None else layout_of(line)
+
+    if uniform:
+        return next(({layout: paths} for layout in map(peek, files) if layout is not None), {})
     layouts = defaultdict(list)
-    for uri, layout in sorted(first_lines.collect()):
-        layouts[layout].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)))
+    with ThreadPoolExecutor(_OPEN_FILES) as pool:
+        for file, layout in zip(files, pool.map(peek, files)):
+            if layout is not None:
+                layouts[layout].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", file))
     return dict.fromkeys(layouts, paths) if len(layouts) == 1 else dict(layouts)
