@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gradyield.analytics import (
+    commute,
     demand,
     employers,
     institutions,
@@ -179,6 +180,12 @@ def roi_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return returns.roi_forecast(Dataset(spark, folder))
 
 
+def institution_nearby_jobs(spark: SparkSession, folder: str) -> DataFrame:
+    """Postings, employers and pay within a 50 km commute of each institution."""
+    data = Dataset(spark, folder)
+    return commute.nearby_jobs(data["institutions"], data["job_listings"])
+
+
 def _history(data: Dataset) -> DataFrame:
     daily = snapshot.daily_records(data["institution_pages"])
     return snapshot.versions(data["institutions"], daily)
