@@ -18,10 +18,11 @@ from gradyield.ml import queries as ml_queries
 from gradyield.models import queries as model_queries
 from gradyield.plans import build, file_load, institution_load, job_load, snapshot
 from gradyield.plans import queries as plan_queries
+from gradyield.plans.catch_up import catch_up
 from gradyield.plans.refresh import refresh_warehouse
 from gradyield.quality import queries as quality_queries
 from gradyield.schemas import FEED_TABLES, LOOKUPS
-from gradyield.session import build_session
+from gradyield.session import build_session, is_local
 from gradyield.sources.dataset import Dataset
 from gradyield.sources.envelopes import stream_envelopes
 from gradyield.sources.warehouse import Warehouse
@@ -95,6 +96,13 @@ _ARGUMENTS = {
         "help": "demand five fields and file jobs under category labels",
     },
     "--loaded-at": {"type": datetime.fromisoformat, "help": "identifies the load; default: now"},
+    "--until": {"type": date.fromisoformat, "help": "the last run date to load"},
+    "--single-line": {
+        "dest": "multiline",
+        "action": "store_false",
+        "help": "no cell holds a line break, so large files can be split between tasks",
+    },
+    "--uniform": {"action": "store_true", "help": "all files are laid out like the first"},
     "--files-per-batch": {"type": int},
     "--json-lines": {"action": "store_true", "help": "files hold one document per line"},
     "--output": {"help": "write all rows as Parquet to this new folder instead of showing some"},
@@ -121,13 +129,13 @@ def extract_jobs(warehouse: Warehouse, args: Namespace) -> None:
 
 def transform_jobs(warehouse: Warehouse, args: Namespace) -> None:
     """Clean JSON envelopes into CSV files and print their folder."""
-    folder, _ = job_load.transform_files(warehouse, args.files, args.rules)
+    folder, _ = job_load.transform_files(warehouse, args.files, args.rules, args.uniform)
     print(folder)
 
 
 def load_job_files(warehouse: Warehouse, args: Namespace) -> None:
     """Load CSV files of cleaned jobs."""
-    job_load.load_files(warehouse, args.files)
+    job_load.load_files(warehouse, args.files, args.multiline, args.uniform)
 
 
 def load_institutions(warehouse: Warehouse, args: Namespace) -> None:
@@ -144,7 +152,8 @@ def load_lines(warehouse: Warehouse, args: Namespace) -> None:
 
 def load_csv(warehouse: Warehouse, args: Namespace) -> None:
     """Load header CSV files of the projection or layoff feed."""
-    file_load.load_files(warehouse, FILE_FEEDS[args.feed], args.files, args.loaded_at)
+    feed = FILE_FEEDS[args.feed]
+    file_load.load_files(warehouse, feed, args.files, args.loaded_at, args.multiline)
 
 
 def build_models(warehouse: Warehouse, args: Namespace) -> None:
@@ -172,6 +181,11 @@ def refresh(warehouse: Warehouse, args: Namespace) -> None:
     refresh_warehouse(warehouse, Dataset(warehouse.spark, args.data))
 
 
+def run_catch_up(warehouse: Warehouse, args: Namespace) -> None:
+    """Load the pending run dates one by one, recording the group outlook of each."""
+    catch_up(warehouse, Dataset(warehouse.spark, args.data), args.until)
+
+
 def run_stream(warehouse: Warehouse, args: Namespace) -> None:
     """Work off the Parquet files that have landed since a streaming job last ran."""
     landed = Dataset(warehouse.spark, args.data)
@@ -205,15 +219,16 @@ _COMMANDS: dict[str, tuple[Callable[[Warehouse, Namespace], int | None], list[st
     "import": (import_tables, ["data", "tables"]),
     "load-jobs": (load_jobs, ["data", "--date", "--strict"]),
     "extract-jobs": (extract_jobs, ["data", "--date", "--strict"]),
-    "transform-jobs": (transform_jobs, ["files", "--strict"]),
-    "load-job-files": (load_job_files, ["files"]),
+    "transform-jobs": (transform_jobs, ["files", "--strict", "--uniform"]),
+    "load-job-files": (load_job_files, ["files", "--single-line", "--uniform"]),
     "load-institutions": (load_institutions, ["data", "--date"]),
     "load-lines": (load_lines, ["feed", "data"]),
-    "load-csv": (load_csv, ["feed", "files", "--loaded-at"]),
+    "load-csv": (load_csv, ["feed", "files", "--loaded-at", "--single-line"]),
     "build": (build_models, ["models"]),
     "test": (check_models, ["models"]),
     "snapshot": (take_snapshot, []),
     "refresh": (refresh, ["data"]),
+    "catch-up": (run_catch_up, ["data", "--until"]),
     "stream": (run_stream, ["stream", "data", "--files-per-batch"]),
     "stream-envelopes": (ingest_envelopes, ["folder", "--json-lines"]),
     "sql": (run_sql, ["statement", "--output"]),
@@ -228,8 +243,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gradyield").setLevel(logging.INFO)
     spark = build_session(dict(setting.split("=", 1) for setting in args.conf))
+    if not (args.root or is_local(spark)):
+        log.error("on a cluster, --root must name a folder that every executor can reach")
+        return 2
     try:
-        return args.run(Warehouse(spark, args.root, args.namespace), args) or 0
+        return args.run(Warehouse(spark, args.root or "warehouse", args.namespace), args) or 0
     except (GradyieldError, AnalysisException, FileNotFoundError) as error:
         log.error("%s: %s", type(error).__name__, error)
         return 1
@@ -237,7 +255,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("gradyield", description=__doc__)
-    parser.add_argument("--root", default="warehouse", help="folder on storage shared by executors")
+    parser.add_argument("--root", help="folder shared by executors; local default: ./warehouse")
     parser.add_argument("--namespace", default="gradyield", help="subfolder and SQL database")
     parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE")
     commands = parser.add_subparsers(required=True, metavar="command")

@@ -40,6 +40,13 @@ def parse_whole_amount(text: Column | str) -> Column:
     return F.when(numeral.rlike(_PLAIN), _to_long(numeral))
 
 
+def whole_amount_sql(column: str) -> str:
+    """``parse_whole_amount`` as SQL text, for catalog views."""
+    numeral = f"trim(replace({column}, ','))"
+    whole = f"try_cast(try_cast({numeral} AS decimal(38,0)) AS bigint)"
+    return f"CASE WHEN {numeral} RLIKE r'{_PLAIN}' THEN {whole} END"
+
+
 def round_to_long(number: Column) -> Column:
     """Round a double half away from zero; null beyond 64 bits.
 

@@ -59,12 +59,12 @@ STATE_NAMES = {
     "WY": "Wyoming",
 }
 
-_STATE_MAP = "map({})".format(", ".join(f"'{c}', '{name}'" for c, name in STATE_NAMES.items()))
+STATE_MAP_SQL = "map({})".format(", ".join(f"'{c}', '{name}'" for c, name in STATE_NAMES.items()))
 
 
 def state_name(state: Column | str) -> Column:
     """Spell out an upper-case state code; anything else passes through."""
-    return F.coalesce(F.try_element_at(F.expr(_STATE_MAP), state), state)
+    return F.coalesce(F.try_element_at(F.expr(STATE_MAP_SQL), state), state)
 
 
 def location_part(location: Column | str, index: int) -> Column:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradyield.models import entities, job_market, outlook, staging
-from gradyield.plans.build import build_models, publish_view
+from gradyield.models import entities, outlook, views
+from gradyield.plans.build import build_models, publish_views
 from gradyield.sources.dataset import Dataset
 from gradyield.sources.warehouse import Warehouse
 
@@ -15,6 +15,13 @@ def degree_roi_outlook(spark: SparkSession, folder: str) -> DataFrame:
     return models["degree_roi_outlook"]
 
 
+def institution_outlook_detail(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the main mart and publish the view that adds each institution's attributes."""
+    warehouse = Warehouse.scratch(spark)
+    build_models(warehouse, ["stg_institution", "degree_roi_outlook"], Dataset(spark, folder))
+    return spark.table(f"{warehouse.namespace}.{views.OUTLOOK_DETAIL}")
+
+
 def institution_local_outlook(spark: SparkSession, folder: str) -> DataFrame:
     """Build the mart that sets each institution beside its own state's job market."""
     name = "institution_local_outlook"
@@ -23,51 +30,47 @@ def institution_local_outlook(spark: SparkSession, folder: str) -> DataFrame:
 
 def stg_institution(spark: SparkSession, folder: str) -> DataFrame:
     """Publish institutions with spelled-out states and return measures."""
-    return publish_view("stg_institution", staging.stg_institution(Dataset(spark, folder)))
+    return _published(spark, folder, "stg_institution")
 
 
 def stg_jobs(spark: SparkSession, folder: str) -> DataFrame:
     """Publish job rows with whole-number salaries and occupation groups."""
-    return publish_view("stg_jobs", staging.stg_jobs(Dataset(spark, folder)))
+    return _published(spark, folder, "stg_jobs")
 
 
 def stg_layoffs(spark: SparkSession, folder: str) -> DataFrame:
     """Publish layoff notices with occupation groups."""
-    return publish_view("stg_layoffs", staging.stg_layoffs(Dataset(spark, folder)))
+    return _published(spark, folder, "stg_layoffs")
 
 
 def stg_projections(spark: SparkSession, folder: str) -> DataFrame:
     """Publish projections with whole-number measures and occupation groups."""
-    return publish_view("stg_projections", staging.stg_projections(Dataset(spark, folder)))
+    return _published(spark, folder, "stg_projections")
 
 
 def stg_lookups(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the three lookups as one tagged list."""
-    return publish_view("stg_lookups", staging.stg_lookups(Dataset(spark, folder)))
+    return _published(spark, folder, "stg_lookups")
 
 
 def skill_demand_index(spark: SparkSession, folder: str) -> DataFrame:
     """Publish demand and pay per category and day."""
-    jobs = Dataset(spark, folder)["job_listings"]
-    return publish_view("vw_skill_demand_index", job_market.skill_demand_index(jobs))
+    return _published(spark, folder, "vw_skill_demand_index")
 
 
 def salary_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Publish salary mean and quartiles per category and publication day."""
-    jobs = Dataset(spark, folder)["job_listings"]
-    return publish_view("vw_salary_trends", job_market.salary_trends(jobs))
+    return _published(spark, folder, "vw_salary_trends")
 
 
 def job_market_by_location(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the daily job market of each city."""
-    jobs = Dataset(spark, folder)["job_listings"]
-    return publish_view("vw_job_market_by_location", job_market.job_market_by_location(jobs))
+    return _published(spark, folder, "vw_job_market_by_location")
 
 
 def company_hiring_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the daily hiring of each employer."""
-    jobs = Dataset(spark, folder)["job_listings"]
-    return publish_view("vw_company_hiring_trends", job_market.company_hiring_trends(jobs))
+    return _published(spark, folder, "vw_company_hiring_trends")
 
 
 def occupation_group_outlook(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,3 +96,9 @@ def occupation_current(spark: SparkSession, folder: str) -> DataFrame:
 def layoff_dedup_latest(spark: SparkSession, folder: str) -> DataFrame:
     """The newest stored row of each layoff notice, with its number of copies."""
     return entities.latest_notices(Dataset(spark, folder)["layoff_events"])
+
+
+def _published(spark: SparkSession, folder: str, view: str) -> DataFrame:
+    warehouse = Warehouse.scratch(spark)
+    publish_views(warehouse, [view], Dataset(spark, folder))
+    return spark.table(f"{warehouse.namespace}.{view}")

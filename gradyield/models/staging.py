@@ -22,7 +22,13 @@ LOOKUP_TYPES = {
     "OCCUPATION_TITLE": OCCUPATION_LOOKUP,
 }
 
-RETURN_MEASURES = ("roi_in_state", "roi_out_of_state", "debt_to_earnings_ratio", "value_index")
+RETURNS_SQL = {
+    "roi_in_state": "IF(tuition_in_state > 0, earnings_10yrs - tuition_in_state, NULL)",
+    "roi_out_of_state": "IF(tuition_out_of_state > 0, earnings_10yrs - tuition_out_of_state, NULL)",
+    "debt_to_earnings_ratio": "IF(earnings_10yrs > 0, median_debt / earnings_10yrs, NULL)",
+    "value_index": "earnings_10yrs - avg_net_price",
+}
+RETURN_MEASURES = tuple(RETURNS_SQL)
 
 
 def with_returns(institutions: DataFrame) -> DataFrame:
@@ -31,17 +37,8 @@ def with_returns(institutions: DataFrame) -> DataFrame:
     The two ``roi`` measures and ``value_index`` are differences, not ratios: yearly earnings ten
     years after entry, minus one year's tuition or net price.
     """
-    earnings = F.col("earnings_10yrs")
-    in_state, out_of_state = F.col("tuition_in_state"), F.col("tuition_out_of_state")
-    return institutions.withColumns(
-        {
-            "state": state_name("state"),
-            "roi_in_state": F.when(in_state > 0, earnings - in_state),
-            "roi_out_of_state": F.when(out_of_state > 0, earnings - out_of_state),
-            "debt_to_earnings_ratio": F.when(earnings > 0, F.col("median_debt") / earnings),
-            "value_index": earnings - F.col("avg_net_price"),
-        }
-    )
+    returns = {name: F.expr(sql) for name, sql in RETURNS_SQL.items()}
+    return institutions.withColumns({"state": state_name("state"), **returns})
 
 
 def stg_institution(tables: Tables) -> DataFrame:

@@ -7,11 +7,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from gradyield.models import job_market, marts, staging
+from gradyield.models import marts, staging, views
 from gradyield.quality.model_tests import TESTED_MODELS, TESTS, DataTest, run_tests
-from gradyield.schemas import TableSpec
+from gradyield.schemas import INSTITUTIONS, SPECS, TableSpec
 from gradyield.session import materialize, run_together
-from gradyield.sources.dataset import Tables
+from gradyield.sources.catalog import create_namespace, register_view
+from gradyield.sources.dataset import Dataset, Tables
 from gradyield.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -37,15 +38,31 @@ class ModelCheck:
         return test.failures(self.models[test.model])
 
 
-def publish_view(name: str, rows: DataFrame) -> DataFrame:
-    """Make ``rows`` available to this session's SQL as ``name``."""
-    rows.createOrReplaceTempView(name)
-    return rows
+def publish_views(
+    warehouse: Warehouse, names: Iterable[str] = views.VIEW_SQL, source: Tables | None = None
+) -> None:
+    """Define models as views in the warehouse's namespace, which follow its tables from then on.
+
+    If the ``source`` is a ``Dataset``, its tables are shown in the namespace where they lie. That is
+    for a namespace which does not store these tables itself.
+    """
+    spark, names = warehouse.spark, list(names)
+    create_namespace(spark, warehouse.namespace, warehouse.path)
+    for table in set().union(*map(views.tables_of, names)):
+        if isinstance(source, Dataset):
+            source.register(table, warehouse.namespace)
+        else:
+            warehouse.table(SPECS[table]).register()
+    for name in names:
+        register_view(spark, warehouse.namespace, name, views.VIEW_SQL[name])
 
 
-def publish_job_views(jobs: DataFrame) -> None:
-    for name, view in job_market.VIEWS.items():
-        publish_view(name, view(jobs))
+def publish_outlook_detail(warehouse: Warehouse) -> None:
+    """Once the main mart is built, define the view that adds each institution's attributes to it."""
+    spark, namespace = warehouse.spark, warehouse.namespace
+    needed = ("degree_roi_outlook", INSTITUTIONS.name)
+    if all(spark.catalog.tableExists(f"`{namespace}`.{table}") for table in needed):
+        register_view(spark, namespace, views.OUTLOOK_DETAIL, views.OUTLOOK_DETAIL_SQL)
 
 
 def select_models(selection: Iterable[str] = ()) -> list[str]:
@@ -70,12 +87,15 @@ def build_models(
     def build(name: str) -> DataFrame:
         rows = MODELS[name](tables)
         if name in staging.MODELS:
-            return publish_view(name, rows)
+            return rows
         spec = TableSpec.of(name, "Mart with one row per institution and occupation group", rows)
         return warehouse.table(spec.described(marts.COLUMN_COMMENTS)).replace(rows).read()
 
     names = select_models(selection)
-    return dict(zip(names, run_together(warehouse.spark, *(partial(build, n) for n in names))))
+    publish = partial(publish_views, warehouse, staging.MODELS.keys() & set(names), source)
+    _, *built = run_together(warehouse.spark, publish, *(partial(build, name) for name in names))
+    publish_outlook_detail(warehouse)
+    return dict(zip(names, built))
 
 
 def check_models(
@@ -98,5 +118,5 @@ def open_for_sql(warehouse: Warehouse) -> None:
     """Make all stored tables and all views known to a new session, without rebuilding anything."""
     warehouse.register_tables()
     warehouse.spark.catalog.setCurrentDatabase(warehouse.namespace)
-    publish_job_views(warehouse["job_listings"])
-    build_models(warehouse, ["staging"])
+    publish_views(warehouse)
+    publish_outlook_detail(warehouse)

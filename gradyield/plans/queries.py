@@ -10,11 +10,16 @@ from pyspark.sql import functions as F
 from gradyield import schemas
 from gradyield.feeds import jobs
 from gradyield.plans import file_load, institution_load, job_load, job_merge, snapshot
+from gradyield.plans.batches import count_loads, only_loads
+from gradyield.plans.build import publish_views
+from gradyield.plans.catch_up import catch_up
 from gradyield.plans.refresh import refresh_warehouse
-from gradyield.session import materialize
+from gradyield.quality.control_totals import view_totals
+from gradyield.session import materialize, run_together
 from gradyield.sources.dataset import Dataset
 from gradyield.sources.envelopes import read_envelopes, write_envelopes
 from gradyield.sources.warehouse import Warehouse
+from gradyield.streaming.ingest import ingest_jobs
 
 
 def job_pages_extract(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +54,9 @@ def job_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def job_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The load dates that the extractions change, each row marked inserted, updated or kept."""
     data = Dataset(spark, folder)
-    warehouse = Warehouse.scratch(spark, data, schemas.JOB_LISTINGS)
+    days = count_loads(data["job_extracts"], "load_date")
+    touched = {"job_listings": only_loads(data["job_listings"], "load_date", days)}
+    warehouse = Warehouse.scratch(spark, touched, schemas.JOB_LISTINGS)
     staged = job_merge.stage_extractions(warehouse, data["job_extracts"])
     return job_merge.merge_staged(warehouse, staged).actions()
 
@@ -131,6 +138,34 @@ def warehouse_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh_warehouse(warehouse, data).models["degree_roi_outlook"]
 
 
+def warehouse_catch_up(spark: SparkSession, folder: str) -> DataFrame:
+    """The group outlook after each run date, when the landed input is loaded day by day."""
+    data = Dataset(spark, folder)
+    warehouse = Warehouse.scratch(spark, data, *schemas.FEED_TABLES, *schemas.LOOKUPS)
+    return catch_up(warehouse, data).outlook
+
+
+def warehouse_live_views(spark: SparkSession, folder: str) -> DataFrame:
+    """The control totals of the nine views, published once, before and after all four loads."""
+    data = Dataset(spark, folder)
+    warehouse = Warehouse.scratch(spark, data, *schemas.FEED_TABLES, *schemas.LOOKUPS)
+
+    def totals(stage: str) -> DataFrame:
+        rows = view_totals(spark, warehouse.namespace).select(F.lit(stage).alias("stage"), "*")
+        return materialize(rows, "view-totals")
+
+    publish_views(warehouse)
+    before = totals("before")
+    run_together(
+        spark,
+        lambda: ingest_jobs(warehouse, data.stream("job_extracts")),
+        lambda: institution_load.load_pages(warehouse, data["institution_pages"]),
+        lambda: file_load.load_lines(warehouse, file_load.PROJECTIONS, data["projection_lines"]),
+        lambda: file_load.load_lines(warehouse, file_load.LAYOFFS, data["layoff_lines"]),
+    )
+    return before.union(totals("after"))
+
+
 def _load_lines(data: Dataset, feed: file_load.FileFeed) -> DataFrame:
     warehouse = Warehouse.scratch(data.spark, data, feed.table)
     file_load.load_lines(warehouse, feed, data[feed.landed.name])

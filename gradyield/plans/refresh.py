@@ -28,8 +28,10 @@ def refresh_warehouse(warehouse: Warehouse, landed: Tables) -> Refresh:
     """Load the four feeds side by side; once all have succeeded, build, test and snapshot.
 
     Each table records the loads that it holds, so after a stop the same call carries on with the
-    unfinished ones. Failing data tests are reported and do not stop the run.
+    unfinished ones. Failing data tests are reported and do not stop the run. The history begins
+    with the rows from before the first refresh and gets the versions of every loaded day.
     """
+    snapshot.begin_history(warehouse, warehouse["institutions"])
     loads = run_together(
         warehouse.spark,
         lambda: job_load.load_pages(warehouse, landed["job_pages"], skip_finished=True),
@@ -43,6 +45,12 @@ def refresh_warehouse(warehouse: Warehouse, landed: Tables) -> Refresh:
     models, _ = run_together(
         warehouse.spark,
         lambda: build_models(warehouse, source=tables),
-        lambda: snapshot.snapshot_table(warehouse, tables["institutions"]),
+        lambda: _snapshot(warehouse, tables["institutions"]),
     )
     return Refresh(*loads, models, check_models(tables, built=models))
+
+
+def _snapshot(warehouse: Warehouse, current: DataFrame) -> None:
+    snapshot.snapshot_loads(warehouse, institution_load.loaded_days(warehouse))
+    # Rows can also have reached the table by an import.
+    snapshot.snapshot_table(warehouse, current)

@@ -1,4 +1,4 @@
-"""Showing stored tables to SQL users as typed, commented, external catalog tables."""
+"""Showing stored tables to SQL users as typed, commented, external tables, and as views."""
 
 import hashlib
 
@@ -12,6 +12,22 @@ _PATH = "gradyield.path"
 _VERSION = "gradyield.version"
 
 
+def create_namespace(spark: SparkSession, namespace: str, path: str) -> None:
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION {_quoted(path)}")
+
+
+def register_view(spark: SparkSession, namespace: str, name: str, sql: str) -> None:
+    """Define ``namespace.name`` by SQL in which ``{ns}`` stands for that namespace."""
+    query = sql.replace("{ns}", f"`{namespace}`")
+    spark.sql(f"CREATE OR REPLACE VIEW `{namespace}`.`{name}` AS {query}")
+
+
+def register_files(spark: SparkSession, namespace: str, spec: TableSpec, path: str) -> None:
+    """Show Parquet files that lie elsewhere as a new external table, without copying them."""
+    table = f"`{namespace}`.`{spec.name}`"
+    spark.sql(f"CREATE TABLE {table} ({spec.ddl}) USING parquet LOCATION {_quoted(path)}")
+
+
 def register_table(
     spark: SparkSession, namespace: str, spec: TableSpec, folder: VersionedFolder
 ) -> None:
@@ -51,8 +67,7 @@ def _ensure_table(
         # The table is external, so this forgets the old definition and leaves all files alone.
         spark.sql(f"DROP TABLE {table}")
 
-    parent = path.rpartition("/")[0]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION {_quoted(parent)}")
+    create_namespace(spark, namespace, path.rpartition("/")[0])
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} {definition} LOCATION {_quoted(f'{path}/empty')} "
         f"TBLPROPERTIES ('{_PATH}' = {_quoted(path)}, '{_DEFINITION}' = '{digest}')"

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gradyield.operators.checks import require_columns
 from gradyield.schemas import LANDED, SPECS
+from gradyield.sources.catalog import register_files, register_table
 from gradyield.sources.filesystem import FileSystem
 from gradyield.sources.versions import VersionedFolder
 
@@ -38,6 +39,15 @@ class Dataset:
             require_columns(self.spark.read.parquet(path).columns, spec.columns, name)
         return self.spark.read.schema(spec.ddl).parquet(path)
 
+    def register(self, name: str, namespace: str) -> None:
+        """Show a table, where it lies, in an existing catalog namespace that lacks one of its name."""
+        stored = VersionedFolder(self.spark, f"{self.folder}/{name}")
+        if stored.pointer.number:
+            register_table(self.spark, namespace, SPECS[name], stored)
+        else:
+            path = FileSystem(self.spark, self.folder).absolute(f"{self.folder}/{name}.parquet")
+            register_files(self.spark, namespace, SPECS[name], path)
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of newly landed files."""
         reader = self.spark.readStream.schema(SPECS[name].ddl)

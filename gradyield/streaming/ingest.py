@@ -3,22 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradyield.feeds import institutions, layoffs
+from gradyield.feeds import layoffs
 from gradyield.operators.checks import any_null
-from gradyield.operators.joins import attach
 from gradyield.operators.merge import upsert
 from gradyield.plans import job_merge, snapshot
-from gradyield.plans.batches import count_loads, is_in_loads
-from gradyield.schemas import JOB_LISTINGS, LAYOFF_EVENTS, Field, TableSpec
+from gradyield.plans.batches import count_loads, only_loads
+from gradyield.plans.crawls import CrawlLog
+from gradyield.schemas import JOB_LISTINGS, LAYOFF_EVENTS, TableSpec
 from gradyield.session import materialize
-from gradyield.sources.pages import page_outcomes
 from gradyield.sources.warehouse import Warehouse
 from gradyield.streaming.runner import Batch, drain
 
-CRAWL_ENDS = TableSpec(
-    "institution_crawl_ends",
-    "The first empty page of each crawl",
-    (Field("crawl_id", "bigint"), Field("end_page", "int")),
+NOTICE_LOADS = TableSpec(
+    "layoff_notice_loads",
+    "The latest streamed load of each layoff notice",
+    tuple(f for f in LAYOFF_EVENTS.fields if f.name in (*LAYOFF_EVENTS.key, "load_timestamp")),
     listed=False,
 )
 
@@ -28,33 +27,33 @@ def ingest_jobs(warehouse: Warehouse, extracts: DataFrame, name: str = "ingest_j
 
     Every source of extractions needs a checkpoint ``name`` of its own.
     """
-
-    def merge(batch: Batch) -> None:
-        staged = job_merge.accumulate_extractions(warehouse, batch.rows)
-        job_merge.merge_staged(warehouse, staged)
-
-    drain(warehouse, name, extracts, merge)
+    drain(warehouse, name, extracts, lambda batch: job_merge.merge_extractions(warehouse, batch.rows))
     return warehouse[JOB_LISTINGS.name]
 
 
 def ingest_layoffs(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Merge layoff loads, each arriving whole and in any order, exactly once; return the table.
 
-    The stream's state holds the newest line of each notice, so a late load cannot undo a newer
-    one. Rows with a null key are inserted only if the table has not recorded their load yet.
+    The stream keeps no state. A narrow table holds the latest load of each notice, so a late load
+    cannot undo a newer one, and the layoff table records which loads it has.
     """
+    key = list(LAYOFF_EVENTS.key)
 
     def merge(batch: Batch) -> None:
-        table = warehouse.table(LAYOFF_EVENTS)
-        winners = materialize(batch.rows, "layoff-batch")
-        loads = count_loads(winners, "load_timestamp")
-        is_new = is_in_loads(winners, "load_timestamp", loads.keys() - table.progress.keys())
-        source = winners.where(~any_null(LAYOFF_EVENTS.key) | is_new)
-        merged = upsert(table.read(), source, LAYOFF_EVENTS.key)
-        table.replace(merged, progress={**loads, **table.progress})
-
-    newest = layoffs.rows_to_merge(layoffs.transform(lines))
-    drain(warehouse, "ingest_layoffs", newest, merge, "update")
+        table, latest = warehouse.table(LAYOFF_EVENTS), warehouse.table(NOTICE_LOADS)
+        landed = count_loads(batch.rows, "load_timestamp")
+        loads = {load: count for load, count in landed.items() if load not in table.progress}
+        if not loads:
+            return
+        new = layoffs.transform(only_loads(batch.rows, "load_timestamp", loads))
+        rows = materialize(layoffs.rows_to_merge(new), "layoff-batch")
+        sent = latest.read().unionByName(NOTICE_LOADS.conform(rows).dropna()).groupBy(*key)
+        latest.replace(sent.agg(F.max("load_timestamp").alias("load_timestamp")))
+        winners = rows.join(latest.read(), NOTICE_LOADS.columns, "left_semi")
+        merged = upsert(table.read(), winners.unionByName(rows.where(any_null(key))), key)
+        table.replace(merged, progress={**table.progress, **loads})
+
+    drain(warehouse, "ingest_layoff_loads", lines, merge)
     return warehouse[LAYOFF_EVENTS.name]
 
 
@@ -63,20 +62,16 @@ def ingest_institution_history(
 ) -> DataFrame:
     """Snapshot each day of institution pages, days arriving whole and in order; return the history.
 
-    The history begins with the ``start`` rows. Crawls that have ended are remembered, so pages
-    behind their end are ignored in later batches too.
+    The history begins with the ``start`` rows. An empty page cuts off the higher pages of its crawl
+    in all batches, later or earlier.
     """
 
     def extend(batch: Batch) -> None:
-        ends = warehouse.table(CRAWL_ENDS)
-        empty = page_outcomes(batch.rows, institutions.PAGING).where("outcome = 'empty'")
-        known = ends.read().unionByName(empty.selectExpr("crawl_id", "page AS end_page"))
-        ends.replace(known.groupBy("crawl_id").agg(F.min("end_page").alias("end_page")))
-        live = attach(batch.rows, ends.read(), ["crawl_id"], "left")
-        live = live.where("end_page IS NULL OR page < end_page")
-        snapshot.snapshot_days(warehouse, snapshot.daily_records(live), start)
+        loads = count_loads(batch.rows, "load_date")
+        CrawlLog(warehouse).add(batch.rows, loads)
+        snapshot.snapshot_loads(warehouse, loads)
 
+    CrawlLog(warehouse).begin(start)
+    snapshot.begin_history(warehouse, start)
     drain(warehouse, "ingest_institution_history", pages, extend)
-    if not warehouse.table(snapshot.HISTORY).partitions():
-        snapshot.snapshot_table(warehouse, start)
     return snapshot.read_history(warehouse)

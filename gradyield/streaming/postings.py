@@ -13,18 +13,32 @@ from gradyield.feeds.jobs import is_complete
 from gradyield.operators.dedup import keep_first
 from gradyield.operators.intervals import number_islands
 from gradyield.operators.merge import replace_by_key
-from gradyield.schemas import TableSpec
+from gradyield.schemas import Field, TableSpec
 from gradyield.session import materialize
 from gradyield.sources.warehouse import Warehouse
 from gradyield.streaming.runner import Batch, drain
 
+KNOWN_IDS = TableSpec(
+    "known_posting_ids",
+    "The distinct ids of the postings that were known when detection began, by a hash of the id",
+    (Field("job_id"), Field("bucket", "int")),
+    partition="bucket",
+    listed=False,
+)
+
+_BUCKET = "pmod(hash(job_id), 32) AS bucket"
+
 
 def detect_new_postings(warehouse: Warehouse, extracts: DataFrame, known: DataFrame) -> DataFrame:
     """The first raw record of every ``job_id`` that is not among the ``known`` postings.
 
     First means lowest ``record_id``: an earlier record that lands late takes the place of a stored
-    one.
+    one. The ``known`` history is read only on the first call, to store its distinct ids in buckets.
+    A batch then probes the buckets of its own ids.
     """
+    known_ids = warehouse.table(KNOWN_IDS)
+    if not known_ids.folder.pointer.number:
+        known_ids.replace(known.select("job_id").distinct().selectExpr("job_id", _BUCKET))
     records = extracts.where(is_complete()).select(
         "job_id", "record_id", "load_date", "extracted_at", "job_title", "company", "category"
     )
@@ -34,9 +48,10 @@ def detect_new_postings(warehouse: Warehouse, extracts: DataFrame, known: DataFr
 
     def record(batch: Batch) -> None:
         stored = table.read().selectExpr("job_id", "record_id AS rival", "load_date AS rival_date")
+        buckets = known_ids.partitions_of(batch.rows.selectExpr(_BUCKET))
         firsts = materialize(
             keep_first(batch.rows, ["job_id"], ["record_id"])
-            .join(known.select("job_id").distinct(), "job_id", "left_anti")
+            .join(known_ids.read(buckets), "job_id", "left_anti")
             .join(stored, "job_id", "left")
             .where("rival IS NULL OR record_id < rival"),
             "first-records",

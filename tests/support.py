@@ -66,6 +66,19 @@ def database(folder) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def apply_loads(connection: duckdb.DuckDBPyConnection, job_load: str = "job_feed_load") -> None:
+    """Replace the four stored tables by what the SQL definitions of their loads return."""
+    loads = {
+        "job_listings": job_load,
+        "institutions": "institution_feed_load",
+        "employment_projections": "projection_feed_load",
+        "layoff_events": "layoff_feed_load",
+    }
+    for name, load in loads.items():
+        connection.sql(f"CREATE TABLE loaded_{name} AS {sql_definitions.statement(load)}")
+        connection.sql(f"CREATE OR REPLACE VIEW {name} AS FROM loaded_{name}")
+
+
 def defined_rows(folder, name: str) -> list[tuple]:
     """What the SQL definition of a query returns."""
     return database(folder).sql(sql_definitions.statement(name)).fetchall()

@@ -108,8 +108,9 @@ def test_models_are_selected_by_name_or_layer():
 
 
 def test_a_failed_rebuild_leaves_the_previous_mart(spark, warehouse, source):
+    warehouse.import_tables(source, [schemas.LAYOFF_EVENTS, schemas.INDUSTRY_LOOKUP])
     build_models(warehouse, ["staging", "degree_roi_outlook"], source)
-    assert spark.table("stg_layoffs").count() == 3
+    assert spark.table(f"{warehouse.namespace}.stg_layoffs").count() == 3
     unreadable = source["institutions"].withColumn("institution_name", F.raise_error("unreadable"))
     with pytest.raises(Exception, match="unreadable"):
         build_models(warehouse, ["degree_roi_outlook"], source | {"institutions": unreadable})
