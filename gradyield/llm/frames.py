@@ -17,6 +17,17 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 Store = Callable[[DataFrame], DataFrame]
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a session setting for the length of a block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Store]:
     """Give a function that writes an intermediate result to shared storage and scans it back.
@@ -25,19 +36,14 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
     so whatever outlives it must be materialized inside it. Meanwhile Spark frees each step's
     shuffle files as soon as the step is written.
     """
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
-        with scratch_folder(spark) as folder:
+    with setting(spark, _FREE_SHUFFLES, "true"), scratch_folder(spark) as folder:
 
-            def store(rows: DataFrame) -> DataFrame:
-                path = f"{folder}/{uuid.uuid4().hex}"
-                rows.write.parquet(path)
-                return spark.read.schema(rows.schema).parquet(path)
+        def store(rows: DataFrame) -> DataFrame:
+            path = f"{folder}/{uuid.uuid4().hex}"
+            rows.write.parquet(path)
+            return spark.read.schema(rows.schema).parquet(path)
 
-            yield store
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
+        yield store
 
 
 def broadcast_if_small(rows: DataFrame, values: int | None = None) -> DataFrame:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradyield.llm.frames import Store, broadcast_if_small, let, one_row_per_id, workspace
+from gradyield.llm.frames import Store, broadcast_if_small, let, one_row_per_id, setting, workspace
 from gradyield.llm.union_find import find_roots, merge_roots, to_root
 from gradyield.operators.joins import attach
 from gradyield.session import materialize
@@ -82,8 +82,11 @@ def _duplicate_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
         .withColumn("line", F.trim("line"))
         .withColumn("id", F.xxhash64("line"))
     )
-    with workspace(docs.sparkSession) as store:
-        banded = store(_bands(lines.select("id", "line").dropDuplicates(["id"]), matching))
+    spark = docs.sparkSession
+    with workspace(spark) as store:
+        # A task signs more lines than Spark's compiled hash map holds by default.
+        with setting(spark, "spark.sql.codegen.aggregate.fastHashMap.capacityBit", "19"):
+            banded = store(_bands(lines.select("id", "line").dropDuplicates(["id"]), matching))
         shared = store(banded.groupBy("band").count().where("count > 1").select("band"))
         members = store(banded.join(broadcast_if_small(shared), "band", "left_semi"))
 
@@ -97,23 +100,24 @@ def _duplicate_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
         place = F.struct("doc_id", "line_no")
         lines = lines.join(broadcast_if_small(roots), "id", "left")
         lines = lines.withColumn("root", F.coalesce("root", "id"))
-        firsts = lines.groupBy("root").agg(F.min(place).alias("first"), F.count("*").alias("lines"))
-        firsts = broadcast_if_small(store(firsts.where("lines > 1")))
+        repeated = store(lines.groupBy("root").count().where("count > 1").select("root"))
+        lines = store(lines.join(broadcast_if_small(repeated), "root", "left_semi").drop("line"))
+        firsts = broadcast_if_small(store(lines.groupBy("root").agg(F.min(place).alias("first"))))
         later = lines.join(firsts, "root").where(place != F.col("first"))
         return materialize(later.select("doc_id", "line_no"), "duplicate-lines")
 
 
 def _code_points(line: str) -> Column:
-    """Four bytes per character, so that any shingle can be cut out in constant time."""
-    return F.encode(F.lower(line), "UTF-32")
+    """Two bytes per character (an emoji is two), so that a shingle is cut out in constant time."""
+    return F.coalesce(F.encode(F.lower(line), "UTF-16LE"), F.lit(b""))
 
 
 def _shingle_starts(points: Column, width: int) -> Column:
-    return F.sequence(F.lit(1), F.greatest(F.length(points) - 4 * width + 1, F.lit(1)), F.lit(4))
+    return F.sequence(F.lit(1), F.greatest(F.length(points) - 2 * width + 1, F.lit(1)), F.lit(2))
 
 
 def _shingle(points: Column, start: Column, width: int) -> Column:
-    return F.xxhash64(F.substring(points, start, 4 * width))
+    return F.xxhash64(F.substring(points, start, 2 * width))
 
 
 def _shingles(line: str, width: int) -> Column:
@@ -152,14 +156,17 @@ def _bands(distinct: DataFrame, matching: LineMatching) -> DataFrame:
 
 def _sketches(texts: DataFrame, matching: LineMatching) -> DataFrame:
     """Per line a ``sketch``: the ``size`` of its shingle set, and the parities of hashed slots."""
-    sets = texts.withColumn("hashes", F.array_distinct(_shingles("line", matching.shingle_chars)))
-    shingles = sets.select("id", "copies", F.explode_outer("hashes").alias("hash"))
-    parities = [
-        F.expr(f"bit_xor(if((hash >> 6 & {_PARITY_WORDS - 1}) = {word}, 1L << int(hash & 63), 0))")
-        for word in range(_PARITY_WORDS)
-    ]
-    sketch = F.struct(F.count("*").alias("size"), F.array(*parities).alias("parities"))
-    return shingles.groupBy("id", "copies").agg(sketch.alias("sketch"))
+    hashes = F.array_distinct(_shingles("line", matching.shingle_chars))
+    words = (
+        texts.repartition("id")
+        .withColumn("hashes", hashes)
+        .select("id", F.explode_outer("hashes").alias("hash"))
+        .groupBy("id", F.expr(f"shiftright(hash, 6) & {_PARITY_WORDS - 1}").alias("word"))
+        .agg(F.expr("bit_xor(shiftleft(1L, int(hash & 63))) AS bits"), F.count("*").alias("size"))
+    )
+    parities = (F.expr(f"bit_xor(if(word = {word}, bits, 0))") for word in range(_PARITY_WORDS))
+    sketch = F.struct(F.sum("size").alias("size"), F.array(*parities).alias("parities"))
+    return words.groupBy("id").agg(sketch.alias("sketch"))
 
 
 def _may_reach(threshold: float) -> Column:
@@ -188,7 +195,7 @@ def _similar_line_roots(
         pairs = pairs.where(F.expr("root != pivot.root") & _may_reach(matching.threshold))
         return _verified(pairs, texts, matching)
 
-    ranked = members.join(sketches.select("id", "copies"), "id").groupBy("band")
+    ranked = members.join(broadcast_if_small(texts.select("id", "copies")), "id").groupBy("band")
     leaders = store(ranked.agg(F.max(F.struct("copies", "id"))["id"].alias("id")))
     alone = (rows.withColumn("root", F.col("id")) for rows in (members, leaders))
     roots = find_roots(links(*alone), store)
