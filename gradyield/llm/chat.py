@@ -165,12 +165,12 @@ def format_conversations(
 def validate_conversations(
     turns: DataFrame, template: ChatTemplate = INSTRUCT, piece_turns: int = TURNS_PER_PIECE
 ) -> DataFrame:
-    """Per ``conv_id``, the machine's ``final_state`` and whether that is ``valid``. Reads no text."""
+    """Per ``conv_id``, the ``final_state`` and whether that is ``valid``. Reads no text."""
     roles = turns.select("conv_id", "turn", "role", F.lit("").alias("text"))
     pieces = format_conversations(roles, template, piece_turns)
-    in_order = F.sort_array(F.collect_list(F.struct("block", "part", F.map_entries("moves").alias("moves"))))
+    piece = F.struct("block", "part", F.map_entries("moves").alias("moves"))
     final = F.aggregate(
-        in_order["moves"],
+        F.sort_array(F.collect_list(piece))["moves"],
         F.lit(next(iter(template.transitions))),
         lambda state, moves: F.coalesce(F.map_from_entries(moves)[state], F.lit(REJECTED)),
     )

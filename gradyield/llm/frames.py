@@ -105,7 +105,6 @@ def prefix_sums(
         return F.coalesce(F.sum(amount).over(frame), F.lit(0))
 
     totals = ranged.groupBy(*keys).agg(*(F.sum(x).alias(name) for name, x in amounts.items()))
-    offsets = totals.withColumns({name: before(F.col(name), within, ["_range"]) for name in amounts})
-    return attach(ranged, offsets, keys).withColumns(
-        {name: F.col(name) + before(amount, keys, order) for name, amount in amounts.items()}
-    ).drop("_range")
+    offsets = totals.withColumns({x: before(F.col(x), within, ["_range"]) for x in amounts})
+    sums = {name: F.col(name) + before(amount, keys, order) for name, amount in amounts.items()}
+    return attach(ranged, offsets, keys).withColumns(sums).drop("_range")

@@ -63,9 +63,9 @@ implied. See the License for the specific language governing permissions and lim
 License.
 """
 _GNU_HEADER = """
-This program is free software: you can redistribute it and/or modify it under the terms of the {name}
-as published by the Free Software Foundation, either version {version} of the License, or (at your
-option) any later version.
+This program is free software: you can redistribute it and/or modify it under the terms of the
+{name} as published by the Free Software Foundation, either version {version} of the License, or (at
+your option) any later version.
 
 This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
 even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for
@@ -98,7 +98,11 @@ def _with_grant(text: str) -> tuple[str, str]:
 
 
 TEMPLATES = {
-    "MIT": (*_with_grant(_MIT), "Released under the MIT License.", "Licensed under the MIT License."),
+    "MIT": (
+        *_with_grant(_MIT),
+        "Released under the MIT License.",
+        "Licensed under the MIT License.",
+    ),
     "ISC": (*_with_grant(_ISC), "Released under the ISC License."),
     "BSD-2-Clause": (_BSD_CONDITIONS + _BSD_DISCLAIMER,),
     "BSD-3-Clause": (_BSD_CONDITIONS + _BSD_NO_ENDORSEMENT + _BSD_DISCLAIMER, _BSD_NO_ENDORSEMENT),

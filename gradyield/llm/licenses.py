@@ -8,7 +8,7 @@ of their sets of word bigrams. Sets of sizes a and b cannot reach a coefficient
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradyield.llm.frames import one_row_per_id
@@ -36,7 +36,8 @@ def scan_licenses(
     docs = one_row_per_id(docs.select("doc_id", "text"))
     texts = docs.select("doc_id", _normalized("text").alias("text"))
     units = F.concat(F.array("text"), F.split("text", _PARAGRAPH_BREAK), F.split("text", "\n"))
-    passages = texts.select("doc_id", F.posexplode(F.array_distinct(units)).alias("passage", "text"))
+    numbered = F.posexplode_outer(F.array_distinct(units)).alias("passage", "text")
+    passages = texts.select("doc_id", numbered)
     candidates = _with_bigrams(passages).join(_by_size(docs, templates, min_dice), "size")
     dice = F.expr("2 * size(array_intersect(bigrams, template)) / (size + size(template))")
     matches = candidates.withColumn("dice", dice).where(F.col("dice") >= min_dice)
@@ -46,12 +47,13 @@ def scan_licenses(
     found = closest.groupBy("doc_id").agg(
         F.min("best").alias("best"), F.sort_array(F.collect_set("best.license")).alias("licenses")
     )
-    return docs.select("doc_id").join(found, "doc_id", "left").select(
+    judged = docs.select("doc_id").join(found, "doc_id", "left")
+    return judged.select(
         "doc_id", "best.license", "best.dice", F.coalesce("licenses", F.array()).alias("licenses")
     )
 
 
-def _normalized(text: str):
+def _normalized(text: str) -> Column:
     spelled = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
     return F.regexp_replace(spelled, _COPYRIGHT, "")
 

@@ -40,9 +40,9 @@ def source_targets(
 ) -> DataFrame:
     """Per ``source``: its ``source_size`` and the ``target`` number of words to take from it.
 
-    The sources share ``scale`` times the corpus by weight. None gives more than ``max_epochs`` times
-    its size, and what it cannot give is shared among the others. A source without a positive weight
-    gives nothing; of repeated weights the greatest counts.
+    The sources share ``scale`` times the corpus by weight. None gives more than ``max_epochs``
+    times its size, and what it cannot give is shared among the others. A source without a positive
+    weight gives nothing; of repeated weights the greatest counts.
     """
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     weights = weights.where("weight > 0").groupBy("source").agg(F.max("weight").alias("weight"))
@@ -70,7 +70,8 @@ def plan_mix(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
     """
     keyed = sizes.select("doc_id", "source", "size", F.xxhash64(F.lit(seed), "doc_id").alias("key"))
     placed = prefix_sums(keyed, ["key", "doc_id"], ["source"], before=F.col("size"))
-    budgets = targets.selectExpr("source", "source_size", "target", "bigint(round(target)) AS budget")
+    budgets = targets.select("source", "source_size", "target")
+    budgets = budgets.withColumn("budget", F.round("target").cast("long"))
     return attach(placed, budgets, ["source"], "left").selectExpr(
         "doc_id",
         "size",

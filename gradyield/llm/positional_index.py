@@ -54,7 +54,7 @@ def build_index(docs: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFram
     """The entries of the index, to be written once and searched many times. Needs no shuffle.
 
     An entry is either a posting list (``term``, and the ``gaps`` between its positions as 32-bit
-    integers) or a document (``doc_id``, the position of its ``first_word``, ``n_words``). Both kinds
+    integers) or a document (``doc_id``, the position of its ``first_word``, ``n_words``). Both
     come from one task, so a retry cannot set them at odds. Null texts have no words, rows without
     an id are dropped, and rows that share one count once.
     """
@@ -192,7 +192,8 @@ def _search_segment(entries: pa.Table, windows: _Windows, slop: int) -> Iterator
         is_exact = end - start == windows.length[window]
         for exact in (True, False):
             found = inside & (is_exact == exact)
-            query, at, low, high = _merge(*(x[found] for x in (windows.query[window], doc, start, end)))
+            query = windows.query[window[found]]
+            query, at, low, high = _merge(query, doc[found], start[found], end[found])
             spans = [low - first_words[at], high - first_words[at], np.full(len(at), exact)]
             yield pa.record_batch([doc_ids[at], query, *spans], schema=_SPANS)
 

@@ -23,7 +23,8 @@ WITH texts AS (
     FROM split, (SELECT DISTINCT width FROM windows)
     WHERE NOT is_item
 ), hits AS (
-    SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item) FILTER (item IS NOT NULL)) AS items
+    SELECT doc_id, count(DISTINCT word) AS n_hit,
+           list_sort(list(DISTINCT item) FILTER (item IS NOT NULL)) AS items
     FROM (
         SELECT doc_id, item, unnest(range(start, start + width)) AS word
         FROM phrases JOIN windows USING (phrase, width)
@@ -62,11 +63,12 @@ WITH vectors AS (
     WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
 ), scores AS (
     SELECT q.vec_id AS query_id, v.vec_id,
-           list_sum([q.vector[i] * v.vector[i] FOR i IN range(1, len(v.vector) + 1)])::BIGINT AS score
+           list_sum([q.vector[i] * v.vector[i] FOR i IN range(1, len(v.vector) + 1)]) AS score
     FROM vectors q JOIN vectors v ON q.vec_id % 50 = 0 AND q.vec_id != v.vec_id
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
-       vec_id, score
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+       vec_id, score::BIGINT AS score
 FROM scores
 QUALIFY rank <= 5
 """

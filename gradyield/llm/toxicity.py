@@ -88,9 +88,9 @@ def learn_lexicon(
     """Add to ``base`` the words and word stems that mark the texts whose label ``toxic`` is 1.
 
     The fit uses at most ``max_labelled`` labelled documents, drawn by a hash of their ids, and
-    chooses among the ``max_terms`` terms that lean most clearly to the toxic ones. It never lowers a
-    weight of ``base``. Null labels are ignored, a document labelled both ways is toxic, and without
-    examples of both kinds ``base`` comes back as it is.
+    chooses among the ``max_terms`` terms that lean most clearly to the toxic ones. It never lowers
+    a weight of ``base``. Null labels are ignored, a document labelled both ways is toxic, and
+    without examples of both kinds ``base`` comes back as it is.
     """
     drawn = labels.select("doc_id", "toxic").dropna().groupBy("doc_id")
     drawn = drawn.agg((F.max("toxic") == 1).alias("toxic"))
@@ -179,12 +179,13 @@ def _candidate_terms(examples: DataFrame, max_terms: int) -> list[str]:
     def count_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         folding = _Folding()
         for batch in batches:
-            for (toxic, _), texts in batch.groupby(["toxic", batch.index // _TEXTS_AT_ONCE])["bytes"]:
+            chunk = batch.index // _TEXTS_AT_ONCE
+            for (toxic, _), texts in batch.groupby(["toxic", chunk])["bytes"]:
                 counts = Counter()
                 for text in texts:
                     words = set(folding.words(text))
-                    counts.update(words)
-                    counts.update({f"{w[:n]}*" for n in _STEM_LENGTHS for w in words if len(w) >= n})
+                    stems = {f"{w[:n]}*" for n in _STEM_LENGTHS for w in words if len(w) >= n}
+                    counts.update(words | stems)
                 yield pd.DataFrame(counts.items(), columns=["term", "texts"]).assign(toxic=toxic)
 
     counts = examples.mapInPandas(count_texts, "term string, texts long, toxic boolean")
@@ -219,7 +220,8 @@ def _rates(examples: DataFrame, terms: list[str], base: Lexicon) -> pd.DataFrame
             yield pd.DataFrame(rows, columns=["example", "toxic", "load", "term", "rate"])
 
     schema = "example long, toxic boolean, load double, term int, rate double"
-    rates = examples.withColumn("example", F.xxhash64("toxic", "bytes")).mapInPandas(measure, schema)
+    numbered = examples.withColumn("example", F.xxhash64("toxic", "bytes"))
+    rates = numbered.mapInPandas(measure, schema)
     return rates.toArrow().to_pandas().sort_values(["example", "term"])
 
 

@@ -30,20 +30,21 @@ def judge_urls(
     either part. The longest fitting rule decides; at equal length a block wins, then the first by
     name. Where none fits, the rule is null and the verdict is ``default``.
 
-    Hosts ignore the case of A-Z, paths do not. A null URL, or one without ``://``, has an empty host
-    and path. A rule with a null path fits all paths, and one without a host or a known verdict is
-    ignored. Rows are judged one by one, so null and repeated keys pass through.
+    Hosts ignore the case of A-Z, paths do not. A null URL, or one without ``://``, has an empty
+    host and path. A rule with a null path fits all paths, and one without a host or a known verdict
+    is ignored. Rows are judged one by one, so null and repeated keys pass through.
     """
     host, path = (F.coalesce(F.regexp_extract("url", _PARTS, n), F.lit("")) for n in (1, 2))
     urls = materialize(pages.select(key, _lower(host).alias("host"), path.alias("path")), "urls")
-    targets = urls.select(F.concat("host", "path").alias("target")).distinct()
+    urls = urls.withColumn("target", F.concat("host", "path"))
+    targets = urls.select("target").distinct()
     tokens = targets.withColumn("token", F.explode(_tokens(F.col("target"), _TOKEN)))
 
     candidates = tokens.join(index_rules(rules, tokens), "token")
     ranking = F.struct(-F.length("rule"), F.col("verdict") != "block", "rule", "verdict")
     fitting = candidates.where(F.regexp_like("target", "expression"))
     decided = fitting.groupBy("target").agg(F.min(ranking).alias("best"))
-    judged = attach(urls.withColumn("target", F.concat("host", "path")), decided, ["target"], "left")
+    judged = attach(urls, decided, ["target"], "left")
     verdict = F.coalesce("best.verdict", F.lit(default))
     return judged.select(key, "host", "path", "best.rule", verdict.alias("verdict"))
 
@@ -55,19 +56,19 @@ def index_rules(rules: DataFrame, tokens: DataFrame) -> DataFrame:
     """
     rules = rules.where("host != '' AND verdict IN ('allow', 'block')")
     host, path = _lower(F.col("host")), F.coalesce("path", F.lit(""))
-    expression = F.concat(
-        F.lit(r"(?s)\A(?:[^/]*\.)?"), _quoted(host, "[^/]*"), F.lit(r"(?=/|\z)"), _quoted(path, ".*")
-    )
+    host_part = F.concat(F.lit(r"(?s)\A(?:[^/]*\.)?"), _quoted(host, "[^/]*"), F.lit(r"(?=/|\z)"))
+    expression = F.concat(host_part, _quoted(path, ".*"))
+    pattern = F.concat(host, F.lit("/"), path, F.lit("*"))
     offered = rules.select(
         F.concat(host, path).alias("rule"),
         "verdict",
         expression.alias("expression"),
-        F.explode(_tokens(F.concat(host, F.lit("/"), path, F.lit("*")), _WHOLE_TOKEN)).alias("token"),
+        F.explode(_tokens(pattern, _WHOLE_TOKEN)).alias("token"),
     )
     counted = attach(offered, tokens.groupBy("token").count(), ["token"], "left")
     rarity = F.struct(F.col("token") == _ANY, F.coalesce("count", F.lit(0)), "token")
-    filed = counted.groupBy("rule", "verdict", "expression").agg(F.min(rarity)["token"].alias("token"))
-    return materialize(filed, "url-rules")
+    rarest = F.min(rarity)["token"].alias("token")
+    return materialize(counted.groupBy("rule", "verdict", "expression").agg(rarest), "url-rules")
 
 
 def _lower(host: Column) -> Column:

@@ -30,8 +30,8 @@ def quantize(embeddings: DataFrame, scale: float) -> DataFrame:
     """``vec_id`` and ``vector``: ``floor(scale * x)`` of each component of ``embedding``.
 
     Left out are rows without an id, null vectors, vectors with null or non-finite components, and
-    vectors so long (over 2**30 once scaled) that a score could overflow. Rows that share an id count
-    once.
+    vectors so long (over 2**30 once scaled) that a score could overflow. Rows that share an id
+    count once.
     """
     rows = one_row_per_id(embeddings.select("vec_id", "embedding"), "vec_id", "embedding")
     scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
@@ -50,7 +50,7 @@ def top_k(
     block_queries: int = BLOCK_QUERIES,
     leaf_vectors: int = LEAF_VECTORS,
 ) -> DataFrame:
-    """Each query's ``k`` best vectors, or all if fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Each query's best ``k`` vectors, or fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both inputs are as ``quantize`` returns them. The score is the inner product, or for "euclidean"
     minus the squared distance. Ties go to the smaller id, a query never finds the vector of its own
@@ -82,8 +82,9 @@ def top_k(
             bounded = bounded.withColumn("shard", _each(1, shards))
             found = found.union(best_in(points.where("shard > 0"), bounded))
 
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
+        best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        rank = F.row_number().over(best_first).alias("rank")
+        ranked = found.select("query_id", rank, "vec_id", "score")
         return materialize(ranked.where(F.col("rank") <= k), "top-k")
 
 
@@ -114,7 +115,7 @@ class _Node:
 
 
 def _build_tree(points: np.ndarray, leaf_vectors: int) -> list[_Node]:
-    """Split at the median of the widest dimension until the leaves are small. Node 0 is the root."""
+    """Split at the median of the widest dimension until leaves are small. Node 0 is the root."""
     nodes, pending = [], [np.arange(len(points))]
     for rows in pending:
         low, high, children = points[rows].min(axis=0), points[rows].max(axis=0), ()
@@ -132,8 +133,8 @@ def _search_shard(
     """Best-first search for a block of queries in step.
 
     Each query has its own frontier of nodes, ordered by their bounds. In every step it opens its
-    best node, and it is done when that bound falls short of its k-th score so far. Queries that open
-    the same node in the same step share one matrix product.
+    best node, and it is done when that bound falls short of its k-th score so far. Queries that
+    open the same node in the same step share one matrix product.
     """
     ids, query_ids = shard["vec_id"].to_numpy(), asked["query_id"].to_numpy()
     best, best_ids = np.full((len(asked), k), _NO_SCORE), np.full((len(asked), k), _NO_ID)
@@ -176,7 +177,7 @@ def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
 def _scores(queries: np.ndarray, points: np.ndarray, euclidean: bool) -> np.ndarray:
     scores = queries @ points.T
     if euclidean:
-        scores = 2 * scores - np.square(queries).sum(axis=1)[:, None] - np.square(points).sum(axis=1)
+        scores = 2 * scores - (queries**2).sum(axis=1)[:, None] - (points**2).sum(axis=1)
     return scores.astype(np.int64)
 
 

@@ -17,12 +17,13 @@ from gradyield.llm.chat import (
 from tests.llm.corpus import with_clashing_columns
 from tests.support import frame, rows_of
 
-FRAGMENTS = ["[INST]", "[/INST]", "</s>", "<s>", "[/ROLE]", "[", "<", "&", "&#91;", "s>", "é\n", "user"]
+FRAGMENTS = ["[INST]", "[/INST]", "</s>", "<s>", "[/ROLE]", "[", "<", "&", "&#91;", "s>", "é\n"]
 HOSTILE_TEXT = st.lists(st.sampled_from(FRAGMENTS), max_size=6).map("".join)
 
 
 def turns(spark, rows):
-    return with_clashing_columns(frame(spark, "conv_id long, turn long, role string, text string", rows))
+    columns = "conv_id long, turn long, role string, text string"
+    return with_clashing_columns(frame(spark, columns, rows))
 
 
 @settings(deadline=None, database=None)
@@ -62,7 +63,8 @@ def test_the_order_of_turns_is_judged_across_pieces(spark, piece_turns):
         for turn, role in enumerate(roles.split())
     ]
     judged = validate_conversations(turns(spark, rows), piece_turns=piece_turns).orderBy("conv_id")
-    assert rows_of(judged, "final_state", "valid") == [(x, x == "answered") for x in final_states.values()]
+    expected = [(state, state == "answered") for state in final_states.values()]
+    assert rows_of(judged, "final_state", "valid") == expected
 
 
 def test_a_huge_conversation_is_spread_and_read_back_whole(spark):

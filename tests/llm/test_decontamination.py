@@ -21,14 +21,16 @@ def brute_force(texts, items, window, slop):
         rest = iter(stretch)
         return all(word in rest for word in phrase)
 
+    def is_shortest(span, phrase):
+        return holds(span, phrase) and not holds(span[1:], phrase) and not holds(span[:-1], phrase)
+
     for (doc, text), (item, asked) in itertools.product(enumerate(texts), items):
         words, asked = text.split(), asked.split()
-        for first, start in itertools.product(range(max(len(asked) - window + 1, 1)), range(len(words))):
-            phrase = asked[first : first + window]
-            for end in range(start + len(phrase), min(start + len(phrase) + slop, len(words)) + 1):
-                span = words[start:end]
-                if holds(span, phrase) and not holds(span[1:], phrase) and not holds(span[:-1], phrase):
-                    yield from ((doc, item, at, len(span) == len(phrase)) for at in range(start, end))
+        phrases = [asked[i : i + window] for i in range(max(len(asked) - window + 1, 1))]
+        for phrase, start, extra in itertools.product(phrases, range(len(words)), range(slop + 1)):
+            end = start + len(phrase) + extra
+            if end <= len(words) and is_shortest(words[start:end], phrase):
+                yield from ((doc, item, at, not extra) for at in range(start, end))
 
 
 @pytest.mark.parametrize("slop", [0, 2])
@@ -40,7 +42,8 @@ def test_phrase_and_proximity_matches_equal_brute_force(spark, slop):
 
     texts, items = [text(50) for _ in range(50)], [(item, text(9)) for item in range(14)]
     index = materialize(build_index(documents(spark, texts), segment_bytes=300), "index")
-    leaks = find_leaks(index, benchmark(spark, items), window=4, slop=slop, block_bytes=60).collect()
+    leaks = find_leaks(index, benchmark(spark, items), window=4, slop=slop, block_bytes=60)
+    leaks = leaks.collect()
     found = {(x.doc_id, x.item_id, at, x.exact) for x in leaks for at in range(x.start, x.end)}
     assert found == set(brute_force(texts, items, 4, slop))
     assert {leak.exact for leak in leaks} == {True, not slop}
@@ -48,7 +51,8 @@ def test_phrase_and_proximity_matches_equal_brute_force(spark, slop):
 
 def test_hits_are_counted_once_and_never_cross_documents(spark):
     counting = "one two three four five six seven eight nine ten eleven"
-    items = [(10, counting), (9, "TEN, eleven"), (9, "TEN, eleven"), (None, "Été"), (3, None), (4, "?")]
+    items = [(10, counting), (9, "TEN, eleven"), (9, "TEN, eleven")]
+    items += [(None, "Été"), (3, None), (4, "?")]
     texts = [
         "So: ONE two-three_four five six seven eight nine ten eleven!",
         "one two three four five six seven eight nine",

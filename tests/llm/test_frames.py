@@ -52,5 +52,5 @@ def test_union_find_joins_shuffled_chains_and_stars(spark):
     links += [(nodes[91], nodes[91]), *links[:5], *itertools.pairwise(sorted(nodes[100:]))]
     with workspace(spark) as store:
         roots = rows_of(find_roots(frame(spark, "a long, b long", links), store), "node", "root")
-    expected = [(node, root) for node, root in least_reachable(nodes, links).items() if node != root]
+    expected = [pair for pair in least_reachable(nodes, links).items() if pair[0] != pair[1]]
     assert_same_rows(roots, expected)

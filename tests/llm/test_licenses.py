@@ -12,10 +12,11 @@ from tests.support import assert_same_rows, rows_of
 def test_notices_and_texts_are_found_wherever_they_stand(spark):
     filler = prose(random.Random(9), 30_000)
     header = "\n".join(f"# {line}" for line in TEMPLATES["Apache-2.0"][0].splitlines())
+    notices = "Licenced under CC BY-NC 4.0\nReleased under the MIT license"
     expected = {
         f"MIT License\n\nCopyright (c) 2020 Jo Doe\n{TEMPLATES['MIT'][0].upper()}": ["MIT"],
         f"{header}\n\n{filler}": ["Apache-2.0"],
-        f"{filler}\nLicenced under CC BY-NC 4.0\nReleased under the MIT license": ["CC-BY-NC-4.0", "MIT"],
+        f"{filler}\n{notices}": ["CC-BY-NC-4.0", "MIT"],
         "© 2021 Acme Inc. All rights reserved.": ["LicenseRef-All-Rights-Reserved"],
         TEMPLATES["BSD-2-Clause"][0]: ["BSD-2-Clause"],
         "The driver was released under the terms of a license.": [],

@@ -56,12 +56,14 @@ def test_a_stem_is_learnt_and_chance_words_are_not(spark):
     labels = frame(spark, "doc_id long, toxic int", [*labels, (None, 1), (11, None), (0, 0)])
     lexicon = learn_lexicon(odd_documents(spark, texts), labels, Lexicon({}))
     assert list(lexicon.weights) == ["zorg*"]
-    assert [row.score >= 0.5 for row in scored(spark, texts[:60], lexicon)] == [True] * 10 + [False] * 50
+    flagged = [row.doc_id for row in scored(spark, texts[:60], lexicon) if row.score >= 0.5]
+    assert flagged == list(range(10))
     assert learn_lexicon(documents(spark, texts), labels.limit(0)) == BUILT_IN
 
 
 def test_held_out_labels_are_predicted_and_never_read(spark, data_root):
-    docs, labels = (queries.read_table(spark, data_root / "sf0.1", x) for x in ("documents", "labels"))
+    folder = data_root / "sf0.1"
+    docs, labels = (queries.read_table(spark, folder, x) for x in ("documents", "labels"))
     flipped = F.when(queries.is_held_out(), 1 - F.col("toxic")).otherwise(F.col("toxic"))
     verdicts = queries.toxicity_verdicts(docs, labels.withColumn("toxic", flipped))
     outcomes = rows_of(verdicts.join(labels, "doc_id").where("held_out"), "toxic", "predicted")

@@ -25,8 +25,10 @@ def test_the_token_index_finds_what_trying_every_rule_finds(spark):
         ("*", "/*.exe", "block"),
         ("b.a.test", "/e*/c++", "allow"),
     ]
-    hosts = ["test", "a.test", "b.a.test", "ba.test", "a-test", "ads.test", "a.test.invalid", "a.test:80"]
-    paths = ["", "/", "/en/1", "/en/12", "/EN/1", "/x/en/1", "/en/c++", "/en/c", "/a.test/", "/x.exe"]
+    hosts = ["test", "a.test", "b.a.test", "ba.test", "a-test", "ads.test"]
+    hosts += ["a.test.invalid", "a.test:80"]
+    paths = ["", "/", "/en/1", "/en/12", "/EN/1", "/x/en/1", "/en/c++", "/en/c"]
+    paths += ["/a.test/", "/x.exe"]
     urls = list(itertools.product(hosts, paths))
 
     def decide(host, path):
@@ -44,7 +46,8 @@ def test_the_token_index_finds_what_trying_every_rule_finds(spark):
 
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     tokens = frame(spark, "token string", [(x,) for x in "test test test a a en".split()])
-    index = index_rules(rules(spark, [("a.test", "/en/rare", "block"), ("*", "/x", "block")]), tokens)
+    listed = [("a.test", "/en/rare", "block"), ("*", "/x", "block")]
+    index = index_rules(rules(spark, listed), tokens)
     assert dict(rows_of(index, "rule", "token")) == {"a.test/en/rare": "en", "*/x": ""}
 
 

@@ -28,7 +28,7 @@ def brute_force(vectors, k, metric):
 @pytest.mark.parametrize("largest", [3, 2**28])
 def test_sharded_trees_match_brute_force_through_ties_and_large_values(spark, metric, largest):
     draw = random.Random(11)
-    drawn = [[draw.randint(-largest, largest) for _ in range(draw.randint(0, 4))] for _ in range(300)]
+    drawn = [draw.choices(range(-largest, largest + 1), k=draw.randint(0, 4)) for _ in range(300)]
     vectors = [(vec, [largest, 1, -1] if vec % 3 == 0 else x) for vec, x in enumerate(drawn)]
     table = frame(spark, VECTORS, vectors)
     sizes = {"shard_vectors": 70, "block_queries": 12, "leaf_vectors": 4}
@@ -49,7 +49,8 @@ def test_box_bounds_spare_most_leaves_in_few_dimensions(monkeypatch):
 def test_unusable_vectors_take_no_part(spark):
     rows = [(0, [0.5, -0.001]), (0, [0.5, -0.001]), (1, [1.0, 1.0]), (None, [1.0, 1.0]), (2, None)]
     rows += [(3, [None, 1.0]), (4, [math.nan, 1.0]), (5, [-math.inf, 1.0]), (6, [1e30, 1.0])]
-    vectors = quantize(with_clashing_columns(frame(spark, "vec_id long, embedding array<float>", rows)), 256)
+    embeddings = frame(spark, "vec_id long, embedding array<float>", rows)
+    vectors = quantize(with_clashing_columns(embeddings), 256)
     assert_same_rows(vectors, [(0, [128, -1]), (1, [256, 256])])
     assert_same_rows(top_k(vectors, vectors, 5), [(0, 1, 1, 32512), (1, 1, 0, 32512)])
 
