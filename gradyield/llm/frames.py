@@ -12,7 +12,8 @@ from gradyield.session import materialize, scratch_folder
 
 MAX_BROADCAST_VALUES = 1_000_000
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"
+_SMALL_BATCHES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -34,9 +35,13 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
 
     Stored results cut the lineage and survive lost executors. They are removed when the block ends,
     so whatever outlives it must be materialized inside it. Meanwhile Spark frees each step's
-    shuffle files as soon as the step is written.
+    shuffle files as soon as the step is written, and hands texts to Python in small batches.
     """
-    with setting(spark, _FREE_SHUFFLES, "true"), scratch_folder(spark) as folder:
+    with (
+        setting(spark, *_FREE_SHUFFLES),
+        setting(spark, *_SMALL_BATCHES),
+        scratch_folder(spark) as folder,
+    ):
 
         def store(rows: DataFrame) -> DataFrame:
             path = f"{folder}/{uuid.uuid4().hex}"
@@ -85,7 +90,8 @@ def text_bytes(docs: DataFrame) -> DataFrame:
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not among the ``rejected``."""
-    ids = materialize(rejected.select("doc_id"), "rejected")
+    with setting(docs.sparkSession, *_SMALL_BATCHES):
+        ids = materialize(rejected.select("doc_id"), "rejected")
     return docs.join(broadcast_if_small(ids), docs["doc_id"] == ids["doc_id"], "left_anti")
 
 
