@@ -85,15 +85,15 @@ def extract(pages: DataFrame, rules: JobRules = STANDARD) -> DataFrame:
         f"{rules.category} AS category",
         "coalesce(record.contract_type, '') AS contract_type",
         "coalesce(record.contract_time, '') AS contract_time",
-        *(
-            f"IF(record.{axis} RLIKE r'{_JAVA_ONLY_NUMBER}', NULL, try_cast(record.{axis} AS double))"
-            f" AS {axis}"
-            for axis in COORDINATES
-        ),
+        *(f"{_number_sql(f'record.{axis}')} AS {axis}" for axis in COORDINATES),
         "coalesce(record.redirect_url, '') AS redirect_url",
     )
 
 
+def _number_sql(text: str) -> str:
+    return f"IF({text} RLIKE r'{_JAVA_ONLY_NUMBER}', NULL, try_cast({text} AS double))"
+
+
 def is_complete(rules: JobRules = STANDARD) -> Column:
     """Whether a raw record has its required fields. Mere white space or markup is enough."""
     return F.expr(" AND ".join(f"{name} IS NOT NULL AND {name} != ''" for name in rules.required))

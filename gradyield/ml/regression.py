@@ -27,7 +27,7 @@ _Z_SCALE = 20.0
 
 @dataclass(frozen=True)
 class LogLinearFit:
-    """All ``rows`` with a ``log_estimate``; train rows also have a ``residual`` and a ``weight``."""
+    """All ``rows`` with a ``log_estimate``; train rows also have ``residual`` and ``weight``."""
 
     rows: DataFrame
     train_mean: float | None

@@ -21,7 +21,7 @@ def _with_group(table: str, columns: str, lookup: str, key: str) -> str:
 
 
 def _salary_quantiles(day: str, levels: Mapping[str, float]) -> str:
-    """Exact quantiles per category and day, ranked in value bands as ``operators.quantiles`` does."""
+    """Exact quantiles per category and day, ranked in bands as ``operators.quantiles`` does."""
 
     def value_at(rank: str) -> str:
         return f"min(salary) FILTER (WHERE {rank} < rows_up_to)"

@@ -43,8 +43,8 @@ def publish_views(
 ) -> None:
     """Define models as views in the warehouse's namespace, which follow its tables from then on.
 
-    If the ``source`` is a ``Dataset``, its tables are shown in the namespace where they lie. That is
-    for a namespace which does not store these tables itself.
+    If the ``source`` is a ``Dataset``, its tables are shown in the namespace where they lie. That
+    is for a namespace which does not store these tables itself.
     """
     spark, names = warehouse.spark, list(names)
     create_namespace(spark, warehouse.namespace, warehouse.path)
@@ -58,7 +58,7 @@ def publish_views(
 
 
 def publish_outlook_detail(warehouse: Warehouse) -> None:
-    """Once the main mart is built, define the view that adds each institution's attributes to it."""
+    """Once the main mart is built, define the view that adds each institution's attributes."""
     spark, namespace = warehouse.spark, warehouse.namespace
     needed = ("degree_roi_outlook", INSTITUTIONS.name)
     if all(spark.catalog.tableExists(f"`{namespace}`.{table}") for table in needed):

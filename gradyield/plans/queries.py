@@ -74,8 +74,8 @@ def job_feed_load_strict(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     warehouse = Warehouse.scratch(spark, data, schemas.JOB_LISTINGS)
     envelopes = job_load.extract_to_files(warehouse, data["job_pages"], rules=jobs.STRICT)
-    cleaned, _ = job_load.transform_files(warehouse, envelopes, jobs.STRICT)
-    job_load.load_files(warehouse, cleaned)
+    cleaned, _ = job_load.transform_files(warehouse, envelopes, jobs.STRICT, uniform=True)
+    job_load.load_files(warehouse, cleaned, uniform=True)
     return warehouse["job_listings"]
 
 

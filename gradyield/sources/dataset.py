@@ -40,7 +40,7 @@ class Dataset:
         return self.spark.read.schema(spec.ddl).parquet(path)
 
     def register(self, name: str, namespace: str) -> None:
-        """Show a table, where it lies, in an existing catalog namespace that lacks one of its name."""
+        """Show a table, where it lies, in a catalog namespace that lacks one of its name."""
         stored = VersionedFolder(self.spark, f"{self.folder}/{name}")
         if stored.pointer.number:
             register_table(self.spark, namespace, SPECS[name], stored)

@@ -88,16 +88,16 @@ def _with_record_count(pages: DataFrame, paging: Paging) -> DataFrame:
     # from_json() stops after one value. The body is exactly one if, in an array, a seal that it
     # cannot imitate comes out as the second element.
     seal = F.xxhash64(body)
-    sealed = F.concat(F.lit('{"pair":['), body, F.lit(',{"seal":'), seal.cast("string"), F.lit("}]}"))
+    seal_text = F.format_string('{"seal":%d}', seal)
+    sealed = F.concat(F.lit('{"pair":['), body, F.lit(","), seal_text, F.lit("]}"))
     element = f"struct<results: array<struct<{_NO_FIELDS}>>, seal: bigint>"
     options = {**_STRICT_JSON, "columnNameOfCorruptRecord": "flaw"}
     skim = F.from_json(sealed, f"pair array<{element}>, flaw string", options)
     is_plain = F.isnull("skim.flaw") & (F.get("skim.pair", 1)["seal"] == seal)
     second = F.get(F.from_json(sealed, "pair array<string>", _STRICT_JSON)["pair"], 1)
-    is_valid = second == F.format_string('{"seal":%d}', seal)
     count = (
         F.when(is_plain, _size(F.get("skim.pair", 0)["results"]))
-        .when(is_valid, _size(_records(_as_object(body), _NO_FIELDS)))
+        .when(second == seal_text, _size(_records(_as_object(body), _NO_FIELDS)))
         .otherwise(None if paging.objects_only else 0)
     )
     is_read = F.expr(paging.answered)

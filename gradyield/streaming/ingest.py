@@ -27,7 +27,11 @@ def ingest_jobs(warehouse: Warehouse, extracts: DataFrame, name: str = "ingest_j
 
     Every source of extractions needs a checkpoint ``name`` of its own.
     """
-    drain(warehouse, name, extracts, lambda batch: job_merge.merge_extractions(warehouse, batch.rows))
+
+    def merge(batch: Batch) -> None:
+        job_merge.merge_extractions(warehouse, batch.rows)
+
+    drain(warehouse, name, extracts, merge)
     return warehouse[JOB_LISTINGS.name]
 
 

@@ -182,5 +182,5 @@ def test_a_group_marked_only_by_a_rare_word_is_predicted(spark):
     rows = [{"job_id": key, "job_title": common} for key in "ab"]
     rare = {"job_title": "farrier", "category": "trade-jobs"}
     rows += [rare | {"job_id": "c"}, rare | {"job_id": "d", "load_date": day(20)}]
-    lookup = frame(spark, schemas.CATEGORY_LOOKUP.ddl, [("it-jobs", "IT"), ("trade-jobs", "Trades")])
+    lookup = frame(spark, schemas.CATEGORY_LOOKUP.ddl, [("it-jobs", "A"), ("trade-jobs", "B")])
     assert groups.classify_postings(listings(spark, rows), lookup).score == 1

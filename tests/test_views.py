@@ -16,8 +16,10 @@ from tests.support import apply_loads, assert_same_rows, database, listings
 @pytest.mark.parametrize("name", CONTROL_COLUMNS)
 def test_a_view_returns_what_its_model_returns(spark, small, warehouse, name):
     publish_views(warehouse, [name], small)
-    is_staging = name in staging.MODELS
-    model = staging.MODELS[name](small) if is_staging else job_market.VIEWS[name](small["job_listings"])
+    if name in staging.MODELS:
+        model = staging.MODELS[name](small)
+    else:
+        model = job_market.VIEWS[name](small["job_listings"])
     view = spark.table(f"{warehouse.namespace}.{name}")
     assert spark.catalog.getTable(f"{warehouse.namespace}.{name}").tableType == "VIEW"
     assert view.dtypes == model.dtypes
