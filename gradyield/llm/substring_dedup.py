@@ -4,8 +4,8 @@ One suffix array over a whole corpus fits no machine, so the work is split witho
 A *window* is a string of the minimum length, and its *anchor* is the shorter string inside it that
 has the least hash. Equal windows have equal anchors. Consecutive windows with one anchor form a
 *piece*, all pieces of an anchor go to the same small shard, and each shard finds its repeated
-windows on its own Burrows-Wheeler transform. A piece whose anchor occurs nowhere else cannot repeat,
-so it goes to no shard.
+windows on its own Burrows-Wheeler transform. A piece whose anchor occurs nowhere else cannot
+repeat, so it goes to no shard.
 
 An anchor's shard is chosen by its *home*, one of the stretches of text in which it occurs.
 Neighbouring anchors of a copied passage thus share a shard, and their pieces travel as one.
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from gradyield.llm.arrays import flat_bytes
 from gradyield.llm.burrows_wheeler import repeated_starts
-from gradyield.llm.frames import Store, broadcast_if_small, let, text_bytes, workspace
+from gradyield.llm.frames import Store, let, text_bytes, workspace
 from gradyield.operators.joins import attach
 from gradyield.session import materialize
 
@@ -43,8 +43,8 @@ def dedup_substrings(
     """Remove each byte covered by a string of ``min_bytes`` that also starts earlier.
 
     Earlier means in a document of smaller ``doc_id``, or further up in the same one, overlaps
-    included. Returns ``doc_id``, ``n_bytes``, the maximal ``removed`` spans (``start``, ``end``) and
-    the ``kept`` UTF-8 bytes, in which a cut may split a character. A null text is empty, rows
+    included. Returns ``doc_id``, ``n_bytes``, the maximal ``removed`` spans (``start``, ``end``)
+    and the ``kept`` UTF-8 bytes, in which a cut may split a character. A null text is empty, rows
     without an id are dropped, and rows that share one count once. ``max_pieces`` only decides when
     an anchor is split; it does not change the result.
     """
@@ -54,7 +54,7 @@ def dedup_substrings(
     removed = spans.groupBy("doc_id").agg(
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed")
     )
-    rows = texts.join(broadcast_if_small(removed, 3 * spans.count()), "doc_id", "left")
+    rows = texts.join(removed, "doc_id", "left")
     rows = rows.withColumns(
         {"removed": F.coalesce("removed", F.array()), "n_bytes": F.length("bytes").cast("long")}
     )
@@ -116,7 +116,7 @@ def _shared_cuts(
         anchors = cuts.groupBy("anchor").agg(home.alias("home"), F.count("*").alias("count"))
         shared = briefly(anchors.where("count > 1").drop("count"))
         return store(
-            cuts.join(broadcast_if_small(shared), "anchor")
+            cuts.join(shared, "anchor")
             .withColumn("run", F.count_if(~continues.eqNullSafe(True)).over(in_text))
             .groupBy("doc_id", "start", "run", "home")
             .agg(F.min("skip").alias("skip"), (F.max(end) - F.min("skip")).alias("size"))
