@@ -17,7 +17,6 @@ from gradyield.llm.union_find import find_roots, merge_roots, to_root
 from gradyield.operators.joins import attach
 from gradyield.session import materialize
 
-_BANDS_PER_BIN = 2
 _PARITY_WORDS = 16
 _PIVOT_GROWTH = 64
 
@@ -26,7 +25,7 @@ _PIVOT_GROWTH = 64
 class LineMatching:
     """When two lines count as the same.
 
-    A pair of similarity s is a candidate with a probability of about ``1 - (1 - s**band_rows)**bands``.
+    A pair of similarity s is a candidate with a chance of about ``1 - (1 - s**band_rows)**bands``.
     With the defaults that is 99.5% at the threshold and over 99.99% from 0.9 on.
     """
 
@@ -53,7 +52,8 @@ def drop_duplicate_lines(docs: DataFrame, matching: LineMatching = LineMatching(
     rows = _shortened(docs, matching)
     # Filtering by generator keeps the optimizer from building each text a second time.
     stays = (F.col("n_removed") == 0) | F.col("text").rlike(r"\S")
-    return rows.select(F.inline(F.when(stays, F.array(F.col("doc").withField("text", rows["text"])))))
+    doc = F.col("doc").withField("text", F.col("text"))
+    return rows.select(F.inline(F.when(stays, F.array(doc))))
 
 
 def _shortened(docs: DataFrame, matching: LineMatching) -> DataFrame:
@@ -86,13 +86,14 @@ def _duplicate_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     with workspace(spark) as store:
         # A task signs more lines than Spark's compiled hash map holds by default.
         with setting(spark, "spark.sql.codegen.aggregate.fastHashMap.capacityBit", "19"):
-            banded = store(_bands(lines.select("id", "line").dropDuplicates(["id"]), matching))
-        shared = store(banded.groupBy("band").count().where("count > 1").select("band"))
+            signed = store(_bands(lines.select("id", "line").dropDuplicates(["id"]), matching))
+            banded = signed.select("id", F.stack(F.lit(2), "band_a", "band_b").alias("band"))
+            shared = store(banded.groupBy("band").count().where("count > 1").select("band"))
         members = store(banded.join(broadcast_if_small(shared), "band", "left_semi"))
 
         wanted = broadcast_if_small(store(members.select(F.col("id").alias("wanted")).distinct()))
         lines = lines.join(wanted, F.expr("id = wanted"), "left")
-        lines = store(lines.selectExpr("id", "doc_id", "line_no", "nvl2(wanted, line, NULL) AS line"))
+        lines = store(lines.withColumn("line", F.expr("nvl2(wanted, line, NULL)")).drop("wanted"))
         texts = lines.dropna().groupBy("id").agg(F.first("line"), F.count("*"))
         texts = store(texts.toDF("id", "line", "copies"))
         roots = store(_similar_line_roots(members, texts, matching, store).toDF("id", "root"))
@@ -128,14 +129,14 @@ def _shingles(line: str, width: int) -> Column:
 
 
 def _bands(distinct: DataFrame, matching: LineMatching) -> DataFrame:
-    """``id`` and ``band``: the hash of each band of each line's signature.
+    """Per line and bin of shingles: ``id`` and the hashes of two bands of the signature.
 
     As in one-permutation hashing, a shingle is hashed once, which deals it to a bin. Each bin serves
     two bands, whose permutations flip their own random sets of the hash's bits. A shingle thus
     updates a few minima rather than all. The lines are partitioned by id already, so shingles are
     aggregated in the stage that makes them.
     """
-    width, bins = matching.shingle_chars, -(-matching.bands // _BANDS_PER_BIN)
+    width, bins = matching.shingle_chars, (matching.bands + 1) // 2
     shingles = (
         distinct.select("id", _code_points("line").alias("points"))
         .withColumn("start", F.explode(_shingle_starts(F.col("points"), width)))
@@ -150,8 +151,8 @@ def _bands(distinct: DataFrame, matching: LineMatching) -> DataFrame:
         return F.xxhash64(*(F.min(F.col("hash").bitwiseXOR(x - 2**63)) for x in flips))
 
     bin_of = F.shiftright(F.col("hash").bitwiseAND(0xFFFF) * bins, 16)
-    bands = F.array(*(band() for _ in range(_BANDS_PER_BIN))).alias("bands")
-    return shingles.groupBy("id", bin_of).agg(bands).select("id", F.explode("bands").alias("band"))
+    bands = band().alias("band_a"), band().alias("band_b")
+    return shingles.groupBy("id", bin_of.alias("bin")).agg(*bands).drop("bin")
 
 
 def _sketches(texts: DataFrame, matching: LineMatching) -> DataFrame:
@@ -164,18 +165,17 @@ def _sketches(texts: DataFrame, matching: LineMatching) -> DataFrame:
         .groupBy("id", F.expr(f"shiftright(hash, 6) & {_PARITY_WORDS - 1}").alias("word"))
         .agg(F.expr("bit_xor(shiftleft(1L, int(hash & 63))) AS bits"), F.count("*").alias("size"))
     )
-    parities = (F.expr(f"bit_xor(if(word = {word}, bits, 0))") for word in range(_PARITY_WORDS))
-    sketch = F.struct(F.sum("size").alias("size"), F.array(*parities).alias("parities"))
+    parities = (f"bit_xor(if(word = {n}, bits, 0)) AS word{n}" for n in range(_PARITY_WORDS))
+    sketch = F.struct(F.sum("size").alias("size"), *map(F.expr, parities))
     return words.groupBy("id").agg(sketch.alias("sketch"))
 
 
 def _may_reach(threshold: float) -> Column:
-    """Rules out no similar pair: each parity that differs proves a shingle that only one line has."""
+    """Loses no similar pair: each parity that differs proves a shingle that only one line has."""
     a, b = F.col("sketch"), F.col("pivot.sketch")
-    words = (a["parities"][word].bitwiseXOR(b["parities"][word]) for word in range(_PARITY_WORDS))
-    apart = F.greatest(sum(map(F.bit_count, words)), F.abs(a["size"] - b["size"]))
-    both = a["size"] + b["size"]
-    return apart <= both * (1 - threshold) / (1 + threshold) + 1
+    allowed = (a["size"] + b["size"]) * ((1 - threshold) / (1 + threshold)) + 1
+    words = (a[f"word{n}"].bitwiseXOR(b[f"word{n}"]) for n in range(_PARITY_WORDS))
+    return (F.abs(a["size"] - b["size"]) <= allowed) & (sum(map(F.bit_count, words)) <= allowed)
 
 
 def _similar_line_roots(
@@ -188,22 +188,20 @@ def _similar_line_roots(
     pivots and are compared with the members of other components. A pivot then leaves its bucket.
     """
     sketches = store(_sketches(texts, matching))
-
-    def links(members: DataFrame, pivots: DataFrame) -> DataFrame:
-        pivots = pivots.join(sketches, "id").selectExpr("band", "struct(id, root, sketch) AS pivot")
-        pairs = members.join(sketches, "id").join(pivots, "band")
-        pairs = pairs.where(F.expr("root != pivot.root") & _may_reach(matching.threshold))
-        return _verified(pairs, texts, matching)
-
-    ranked = members.join(broadcast_if_small(texts.select("id", "copies")), "id").groupBy("band")
-    leaders = store(ranked.agg(F.max(F.struct("copies", "id"))["id"].alias("id")))
-    alone = (rows.withColumn("root", F.col("id")) for rows in (members, leaders))
-    roots = find_roots(links(*alone), store)
-    members, quota = members.join(leaders, ["band", "id"], "left_anti"), 1
+    copies = broadcast_if_small(texts.select("id", "copies"))
+    leader = F.max(F.struct("copies", "id"))["id"].alias("leader")
+    leaders = members.join(copies, "id").groupBy("band").agg(leader)
+    members = store(attach(members, leaders, ["band"]).where("id != leader"))
+    pairs = members.select("id", "leader").distinct().join(sketches, "id")
+    pairs = pairs.join(sketches.selectExpr("id AS leader", "struct(*) AS pivot"), "leader")
+    roots, quota = find_roots(_verified(pairs, texts, matching), store), 1
     while True:
         quota *= _PIVOT_GROWTH
         members = _unsettled(members.select("band", "id"), roots, quota, store)
-        found = store(links(members, members.where("is_pivot")))
+        sketched = members.join(sketches, "id")
+        pivots = sketched.where("is_pivot").selectExpr("band", "struct(id, root, sketch) AS pivot")
+        pairs = sketched.join(pivots, "band").where("root != pivot.root")
+        found = store(_verified(pairs, texts, matching))
         if not found.isEmpty():
             found = to_root(to_root(found, roots, "a"), roots, "b")
             roots = store(merge_roots(roots, find_roots(found, store)))
@@ -230,12 +228,13 @@ def _unsettled(members: DataFrame, roots: DataFrame, quota: int, store: Store) -
     is_outside = F.col("root") != F.col("largest")
     is_pivot = is_outside & (F.pmod(F.xxhash64("id"), F.col("outside")) < quota)
     flags = is_outside.alias("is_outside"), is_pivot.alias("is_pivot")
-    return store(attach(members, buckets.where("outside > 0"), ["band"]).select(*members.columns, *flags))
+    mixed = attach(members, buckets.where("outside > 0"), ["band"])
+    return store(mixed.select(*members.columns, *flags))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
     """The ids ``a``, ``b`` of the pairs whose whole sets of shingles reach the threshold."""
-    pairs = pairs.selectExpr(
+    pairs = pairs.where(_may_reach(matching.threshold)).selectExpr(
         "least(id, pivot.id) AS a",
         "greatest(id, pivot.id) AS b",
         "sketch.size + pivot.sketch.size AS sizes",
