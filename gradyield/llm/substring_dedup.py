@@ -54,7 +54,7 @@ def dedup_substrings(
     removed = spans.groupBy("doc_id").agg(
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed")
     )
-    rows = texts.join(removed, "doc_id", "left")
+    rows = texts.join(removed.hint("shuffle_hash"), "doc_id", "left")
     rows = rows.withColumns(
         {"removed": F.coalesce("removed", F.array()), "n_bytes": F.length("bytes").cast("long")}
     )
@@ -116,7 +116,7 @@ def _shared_cuts(
         anchors = cuts.groupBy("anchor").agg(home.alias("home"), F.count("*").alias("count"))
         shared = briefly(anchors.where("count > 1").drop("count"))
         return store(
-            cuts.join(shared, "anchor")
+            cuts.join(shared.hint("shuffle_hash"), "anchor")
             .withColumn("run", F.count_if(~continues.eqNullSafe(True)).over(in_text))
             .groupBy("doc_id", "start", "run", "home")
             .agg(F.min("skip").alias("skip"), (F.max(end) - F.min("skip")).alias("size"))
@@ -126,7 +126,9 @@ def _shared_cuts(
 
 
 def _cut_out(texts: DataFrame, cuts: DataFrame) -> DataFrame:
-    pieces = texts.join(cuts, ["doc_id", "start"]).select("*", F.inline("cuts"))
+    # Hashing the narrow side, which has one row per key, spares sorting the texts.
+    pieces = texts.join(cuts.hint("shuffle_hash"), ["doc_id", "start"])
+    pieces = pieces.select("*", F.inline("cuts"))
     piece = "substring(bytes, skip + 1, size) AS bytes"
     return pieces.selectExpr("doc_id", "start + skip AS start", piece, "size", "home")
 
