@@ -30,12 +30,13 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Store]:
+def workspace(spark: SparkSession, dictionaries: bool = True) -> Iterator[Store]:
     """Give a function that writes an intermediate result to shared storage and scans it back.
 
     Stored results cut the lineage and survive lost executors. They are removed when the block ends,
     so whatever outlives it must be materialized inside it. Meanwhile Spark frees each step's
     shuffle files as soon as the step is written, and hands texts to Python in small batches.
+    Tables of hashes are written faster without Parquet's ``dictionaries``.
     """
     with (
         setting(spark, *_FREE_SHUFFLES),
@@ -45,7 +46,7 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
 
         def store(rows: DataFrame) -> DataFrame:
             path = f"{folder}/{uuid.uuid4().hex}"
-            rows.write.parquet(path)
+            rows.write.option("parquet.enable.dictionary", dictionaries).parquet(path)
             return spark.read.schema(rows.schema).parquet(path)
 
         yield store

@@ -17,6 +17,7 @@ from gradyield.llm.union_find import find_roots, merge_roots, to_root
 from gradyield.operators.joins import attach
 from gradyield.session import materialize
 
+_LENDERS = 3
 _PARITY_WORDS = 16
 _PIVOT_GROWTH = 64
 
@@ -83,11 +84,11 @@ def _duplicate_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
         .withColumn("id", F.xxhash64("line"))
     )
     spark = docs.sparkSession
-    with workspace(spark) as store:
+    with workspace(spark, dictionaries=False) as store:
         # A task signs more lines than Spark's compiled hash map holds by default.
         with setting(spark, "spark.sql.codegen.aggregate.fastHashMap.capacityBit", "19"):
             signed = store(_bands(lines.select("id", "line").dropDuplicates(["id"]), matching))
-            banded = signed.select("id", F.stack(F.lit(2), "band_a", "band_b").alias("band"))
+            banded = _band_rows(signed)
             shared = store(banded.groupBy("band").count().where("count > 1").select("band"))
         members = store(banded.join(broadcast_if_small(shared), "band", "left_semi"))
 
@@ -128,15 +129,24 @@ def _shingles(line: str, width: int) -> Column:
     return let(_code_points(line), hashes)
 
 
+def _per_cell(shingles: DataFrame, cells: int, aggregate: str) -> DataFrame:
+    """Per ``id``, its ``size`` in shingles and an ``aggregate`` of the hashes dealt to each cell.
+
+    The lines are partitioned by id, so shingles are aggregated in the stage that makes them.
+    """
+    dealt = shingles.withColumn("cell", F.expr(f"shiftright((hash & 65535) * {cells}, 16)"))
+    values = (F.expr(f"{aggregate} FILTER (WHERE cell = {n}) AS cell{n}") for n in range(cells))
+    return dealt.groupBy("id").agg(F.count("*").alias("size"), *values)
+
+
 def _bands(distinct: DataFrame, matching: LineMatching) -> DataFrame:
-    """Per line and bin of shingles: ``id`` and the hashes of two bands of the signature.
+    """Per line: ``id`` and one column with the hash of each band of its signature.
 
-    As in one-permutation hashing, a shingle is hashed once, which deals it to a bin. Each bin serves
-    two bands, whose permutations flip their own random sets of the hash's bits. A shingle thus
-    updates a few minima rather than all. The lines are partitioned by id already, so shingles are
-    aggregated in the stage that makes them.
+    This is one-permutation MinHash: a shingle is hashed once, which deals it to one row of the
+    signature, so it updates one minimum rather than all. In a short line, a row that stays empty
+    borrows from other rows in an order that is the same for all lines.
     """
-    width, bins = matching.shingle_chars, (matching.bands + 1) // 2
+    width, cells = matching.shingle_chars, matching.bands * matching.band_rows
     shingles = (
         distinct.select("id", _code_points("line").alias("points"))
         .withColumn("start", F.explode(_shingle_starts(F.col("points"), width)))
@@ -144,38 +154,45 @@ def _bands(distinct: DataFrame, matching: LineMatching) -> DataFrame:
     )
     draw = random.Random(matching.seed)
 
-    def band() -> Column:
-        # Flips with evenly spread leading bits make a band's rows pick different shingles.
-        first, rows = draw.getrandbits(64), matching.band_rows
-        flips = ((first + row * 2**64 // rows) % 2**64 ^ draw.getrandbits(60) for row in range(rows))
-        return F.xxhash64(*(F.min(F.col("hash").bitwiseXOR(x - 2**63)) for x in flips))
+    def row(cell: int) -> Column:
+        others = [other for other in range(cells) if other != cell]
+        lenders = draw.sample(others, min(_LENDERS, len(others)))
+        return F.coalesce(*(f"cell{n}" for n in (cell, *lenders)))
+
+    def band(number: int) -> Column:
+        rows = map(row, range(number, cells, matching.bands))
+        return F.xxhash64(F.lit(number), *rows)
+
+    minima = _per_cell(shingles, cells, "min(hash)")
+    return minima.select("id", *(band(n).alias(f"band{n}") for n in range(matching.bands)))
 
-    bin_of = F.shiftright(F.col("hash").bitwiseAND(0xFFFF) * bins, 16)
-    bands = band().alias("band_a"), band().alias("band_b")
-    return shingles.groupBy("id", bin_of.alias("bin")).agg(*bands).drop("bin")
+
+def _band_rows(signed: DataFrame) -> DataFrame:
+    """``id`` and ``band``, less the bands that no shingle reached, which hash only their number."""
+    bands = signed.columns[1:]
+    rows = signed.select("id", F.stack(F.lit(len(bands)), *bands).alias("band"))
+    return rows.where(~F.col("band").isin([F.xxhash64(F.lit(n)) for n in range(len(bands))]))
 
 
 def _sketches(texts: DataFrame, matching: LineMatching) -> DataFrame:
-    """Per line a ``sketch``: the ``size`` of its shingle set, and the parities of hashed slots."""
+    """Per line: ``id``, the ``size`` of its shingle set, and the parities of hashed slots."""
     hashes = F.array_distinct(_shingles("line", matching.shingle_chars))
-    words = (
-        texts.repartition("id")
-        .withColumn("hashes", hashes)
-        .select("id", F.explode_outer("hashes").alias("hash"))
-        .groupBy("id", F.expr(f"shiftright(hash, 6) & {_PARITY_WORDS - 1}").alias("word"))
-        .agg(F.expr("bit_xor(shiftleft(1L, int(hash & 63))) AS bits"), F.count("*").alias("size"))
-    )
-    parities = (f"bit_xor(if(word = {n}, bits, 0)) AS word{n}" for n in range(_PARITY_WORDS))
-    sketch = F.struct(F.sum("size").alias("size"), *map(F.expr, parities))
-    return words.groupBy("id").agg(sketch.alias("sketch"))
+    sets = texts.repartition("id").withColumn("hashes", hashes)
+    parities = "bit_xor(shiftleft(1L, int(shiftrightunsigned(hash, 58))))"
+    shingles = sets.select("id", F.explode_outer("hashes").alias("hash"))
+    return _per_cell(shingles, _PARITY_WORDS, parities).fillna(0)
+
+
+def _as_pivots(lines: DataFrame) -> DataFrame:
+    return lines.toDF(*(f"pivot_{name}" for name in lines.columns))
 
 
 def _may_reach(threshold: float) -> Column:
     """Loses no similar pair: each parity that differs proves a shingle that only one line has."""
-    a, b = F.col("sketch"), F.col("pivot.sketch")
-    allowed = (a["size"] + b["size"]) * ((1 - threshold) / (1 + threshold)) + 1
-    words = (a[f"word{n}"].bitwiseXOR(b[f"word{n}"]) for n in range(_PARITY_WORDS))
-    return (F.abs(a["size"] - b["size"]) <= allowed) & (sum(map(F.bit_count, words)) <= allowed)
+    a, b = F.col("size"), F.col("pivot_size")
+    allowed = (a + b) * ((1 - threshold) / (1 + threshold)) + 1
+    differing = " + ".join(f"bit_count(cell{n} ^ pivot_cell{n})" for n in range(_PARITY_WORDS))
+    return (F.abs(a - b) <= allowed) & (F.expr(differing) <= allowed)
 
 
 def _similar_line_roots(
@@ -193,14 +210,15 @@ def _similar_line_roots(
     leaders = members.join(copies, "id").groupBy("band").agg(leader)
     members = store(attach(members, leaders, ["band"]).where("id != leader"))
     pairs = members.select("id", "leader").distinct().join(sketches, "id")
-    pairs = pairs.join(sketches.selectExpr("id AS leader", "struct(*) AS pivot"), "leader")
+    pairs = pairs.join(_as_pivots(sketches), F.expr("leader = pivot_id"))
     roots, quota = find_roots(_verified(pairs, texts, matching), store), 1
     while True:
         quota *= _PIVOT_GROWTH
         members = _unsettled(members.select("band", "id"), roots, quota, store)
         sketched = members.join(sketches, "id")
-        pivots = sketched.where("is_pivot").selectExpr("band", "struct(id, root, sketch) AS pivot")
-        pairs = sketched.join(pivots, "band").where("root != pivot.root")
+        pivots = _as_pivots(sketched.where("is_pivot"))
+        pairs = sketched.join(pivots, F.expr("band = pivot_band AND root != pivot_root"))
+        pairs = pairs.where("NOT is_pivot OR id < pivot_id")
         found = store(_verified(pairs, texts, matching))
         if not found.isEmpty():
             found = to_root(to_root(found, roots, "a"), roots, "b")
@@ -235,13 +253,13 @@ def _unsettled(members: DataFrame, roots: DataFrame, quota: int, store: Store) -
 def _verified(pairs: DataFrame, texts: DataFrame, matching: LineMatching) -> DataFrame:
     """The ids ``a``, ``b`` of the pairs whose whole sets of shingles reach the threshold."""
     pairs = pairs.where(_may_reach(matching.threshold)).selectExpr(
-        "least(id, pivot.id) AS a",
-        "greatest(id, pivot.id) AS b",
-        "sketch.size + pivot.sketch.size AS sizes",
-    ).distinct()
+        "least(id, pivot_id) AS a", "greatest(id, pivot_id) AS b", "size + pivot_size AS sizes"
+    )
+    pairs = pairs.distinct()
     for end in "ab":
         pairs = pairs.join(texts.selectExpr(f"id AS {end}", f"line AS line_{end}"), end)
     sets = (_shingles(f"line_{end}", matching.shingle_chars) for end in "ab")
+    pairs = pairs.withColumn("common", F.size(F.array_intersect(*sets)))
     # A one-element generator keeps the optimizer from computing the value at each of its uses.
-    pairs = pairs.withColumn("common", F.explode(F.array(F.size(F.array_intersect(*sets)))))
+    pairs = pairs.withColumn("common", F.explode(F.array("common")))
     return pairs.where(F.expr("common / (sizes - common)") >= matching.threshold).select("a", "b")

@@ -1,5 +1,6 @@
 import itertools
 import random
+import string
 
 import pytest
 
@@ -52,6 +53,24 @@ def test_no_link_is_lost_in_buckets_full_of_unlike_lines(spark):
     assert_same_rows(dedup_lines(documents(spark, texts), matching), expected)
 
 
+def test_a_shingle_counts_once_however_often_a_line_repeats_it(spark):
+    phrase = prose(random.Random(4), 12) + " "
+    texts = [phrase * 2, phrase * 300, "ha" * 10, "ha" * 4_000, "ho" * 4_000]
+    expected = list(brute_force(texts, LineMatching()))
+    assert [removed for *_, removed in expected] == [0, 1, 0, 1, 0]
+    assert_same_rows(dedup_lines(documents(spark, texts)), expected)
+
+
+def test_nearly_all_pairs_right_at_the_threshold_are_found(spark):
+    draw, texts = random.Random(5), []
+    for shingles in [5, 10, 20, 40, 80, 400] * 150:
+        line = "".join(draw.choices(string.ascii_lowercase, k=shingles + 7))
+        texts.append(f"{line}\n{line[shingles // 5 :]}")
+    removed = [row.n_removed for row in dedup_lines(documents(spark, texts)).collect()]
+    assert max(removed) == 1
+    assert sum(removed) >= 0.985 * len(texts)
+
+
 @pytest.mark.parametrize("threshold, removed", [(0.8, 1), (0.81, 0)])
 def test_the_threshold_is_inclusive(spark, threshold, removed):
     matching = LineMatching(threshold, shingle_chars=1, bands=4, band_rows=1)
