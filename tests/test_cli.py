@@ -1,5 +1,7 @@
 """The command line, from an import to a query."""
 
+from types import SimpleNamespace
+
 import pytest
 
 from gradyield import cli
@@ -43,3 +45,12 @@ def test_job_steps_hand_over_folders(small, warehouse, run, capsys):
 
 def test_a_missing_file_ends_with_an_error_status(run, tmp_path):
     assert run("load-csv", "layoffs", str(tmp_path / "absent.csv")) == 1
+
+
+def test_a_cluster_is_not_given_the_local_default_warehouse(tmp_path, monkeypatch, caplog):
+    cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn"))
+    monkeypatch.setattr(cli, "build_session", lambda settings: cluster)
+    monkeypatch.chdir(tmp_path)
+    assert cli.main(["snapshot"]) == 2
+    assert "--root" in caplog.text
+    assert not list(tmp_path.iterdir())
