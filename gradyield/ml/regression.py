@@ -7,11 +7,13 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gradyield.session import materialize
+
 log = logging.getLogger(__name__)
 
 # The hash space grows with the vocabulary, so that few tokens share a weight.
@@ -65,21 +67,22 @@ def fit_log_linear(
     reach = _FULL_WEIGHT_SPREADS * max(q3 - q1, _MIN_LOG_SPREAD)
     weight = 1 / (1 + ((F.col("label") - median) / reach) ** 6)
     scaled = {f"z_{name}": _standardized(name, *train[name]) for name in numeric}
-    tokens = rows.where("label IS NOT NULL").select(F.explode("tokens")).distinct().count()
-    slots = min(2 ** (_SLOTS_PER_TOKEN * tokens).bit_length(), _MAX_SLOTS)
-    hashing = HashingTF(inputCol="tokens", outputCol="present", numFeatures=slots, binary=True)
     assembler = VectorAssembler(inputCols=["present", *scaled], outputCol="features")
-    features = hashing.transform(rows.withColumns({**scaled, "weight": weight}))
+    features = _with_present(rows.withColumns({**scaled, "weight": weight}))
     features = assembler.transform(features) if scaled else features
+    inputs = "features" if scaled else "present"
+    # Stored, so that the tasks of each solver step do not carry the list of slots with them.
+    examples = features.where("label IS NOT NULL").select(inputs, "label", "weight")
+    examples = materialize(examples, "examples")
     # MLlib averages the loss over the rows and divides the penalty by the label's deviation.
     regression = LinearRegression(
-        featuresCol="features" if scaled else "present",
+        featuresCol=inputs,
         weightCol="weight",
         solver="l-bfgs",
         standardization=False,
         regParam=penalty * train.deviation / train.n,
         tol=1e-5,
-    ).fit(features.where("label IS NOT NULL"))
+    ).fit(examples)
 
     estimated = regression.transform(features).withColumns(
         {"log_estimate": F.col("prediction"), "residual": F.expr("label - prediction")}
@@ -87,6 +90,20 @@ def fit_log_linear(
     return LogLinearFit(estimated, train.mean, train.median)
 
 
+def _with_present(rows: DataFrame) -> DataFrame:
+    """Add ``present``, a vector that marks the hash slots of a row's ``tokens``.
+
+    Each solver step sends the whole gradient to one place, and nearly all slots are empty. The
+    vector therefore has only those that some train row uses; the others would get no weight anyway.
+    """
+    tokens = rows.where("label IS NOT NULL").select(F.explode("tokens")).distinct().count()
+    slots = min(2 ** (_SLOTS_PER_TOKEN * tokens).bit_length(), _MAX_SLOTS)
+    hashed = HashingTF(inputCol="tokens", outputCol="slots", numFeatures=slots).transform(rows)
+    hashed = hashed.withColumn("slots", F.unwrap_udt("slots")["indices"].cast("array<string>"))
+    used = CountVectorizer(inputCol="slots", outputCol="present", vocabSize=slots, binary=True)
+    return used.fit(hashed.where("label IS NOT NULL")).transform(hashed).drop("slots")
+
+
 def _standardized(column: str, mean: float, deviation: float) -> Column:
     z_score = F.zeroifnull((F.col(column) - mean) / (deviation or 1))
     return _Z_SCALE * F.tanh(z_score / _Z_SCALE)

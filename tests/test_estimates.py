@@ -8,7 +8,7 @@ import pytest
 
 from gradyield import schemas
 from gradyield.analytics import demand, pay
-from gradyield.ml import earnings, groups, peers, salaries
+from gradyield.ml import earnings, groups, peers, regression, salaries
 from tests.support import assert_same_rows, day, frame, listings, rows_of, table
 
 
@@ -100,6 +100,17 @@ def test_held_out_salaries_do_not_leak_into_estimates(spark):
     assert_same_rows(low, estimates(1e9))
 
 
+def test_a_fit_has_no_more_weights_than_tokens_and_keeps_rare_ones(spark):
+    rows = spark.range(220).selectExpr(
+        "IF(id < 200, 'train', 'test') AS split",
+        "array('all', concat('word', id)) AS tokens",
+        "exp(10 + id % 2) AS pay",
+    )
+    fitted = regression.fit_log_linear(rows, "pay", 0.01).rows.where("split = 'train'").collect()
+    assert 195 <= fitted[0].present.size <= 201
+    assert sum(abs(row.residual) < 0.02 for row in fitted) >= 190
+
+
 def test_groups_are_predicted_from_text(medium):
     estimates = groups.classify_postings(medium["job_listings"], medium["lookup_job_categories"])
     result = estimates.predictions.toPandas()
