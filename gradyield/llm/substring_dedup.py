@@ -11,7 +11,8 @@ An anchor's shard is chosen by its *home*, one of the stretches of text in which
 Neighbouring anchors of a copied passage thus share a shard, and their pieces travel as one.
 
 An anchor of many pieces would swell its shard. Equal pieces of such anchors are therefore collapsed
-first, and the distinct ones are cut again by longer anchors, which tell their contexts apart.
+first, and the distinct ones are cut again by longer anchors, which tell their contexts apart. A
+much copied passage is cut out whole, and each task drops its own copies before any is shuffled.
 """
 
 from collections.abc import Iterator
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradyield.llm.arrays import flat_bytes
+from gradyield.llm.arrays import binary_column, chunks, flat_bytes, offsets_of, ranges
 from gradyield.llm.burrows_wheeler import repeated_starts
 from gradyield.llm.frames import Store, let, text_bytes, workspace
 from gradyield.operators.joins import attach
@@ -34,6 +35,8 @@ SHARD_BYTES = 1 << 18
 
 _HOME_BYTES = 1 << 12
 _STRIDE = 1 << 16
+_COMPARED_BYTES = 1 << 21
+_CORPUS_ORDER = [("doc_id", "ascending"), ("start", "ascending")]
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -79,8 +82,9 @@ def _repeats(texts: DataFrame, length: int, max_pieces: int, store: Store) -> Da
         crowded = pieces.where("home IS NULL")
         if crowded.isEmpty():
             break
-        texts, copies = _collapse(crowded, store)
-        found.append(copies)
+        thinned = store(_thin_out(crowded, length, width))
+        texts, copies = _collapse(thinned.where("bytes IS NOT NULL"), store)
+        found += [copies, _spans(thinned.where("bytes IS NULL"))]
     # The widest anchor is the window itself, so pieces that are distinct then are not repeats.
     return reduce(DataFrame.union, found)
 
@@ -90,7 +94,7 @@ def _shared_cuts(
 ) -> DataFrame:
     """Per text, the ``cuts`` of the pieces whose anchor of ``width`` bytes occurs more than once.
 
-    Adjacent pieces of one ``home`` are joined. A crowded anchor has no home.
+    Adjacent pieces of one ``home`` are joined, as are those of crowded anchors, which have none.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,7 +111,7 @@ def _shared_cuts(
     )
     in_text = Window.partitionBy("doc_id", "start").orderBy("skip")
     end = F.expr("skip + size")
-    continues = (F.lag("home").over(in_text) == F.col("home")) & (
+    continues = F.lag("home").over(in_text).eqNullSafe(F.col("home")) & (
         F.lag(end).over(in_text) - length + 1 == F.col("skip")
     )
     with workspace(texts.sparkSession) as briefly:
@@ -174,7 +178,7 @@ def _shard_repeats(pieces: DataFrame, length: int) -> DataFrame:
     """The spans that the transform of each shard shows to be repeats."""
 
     def search(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+        shard = shard.sort_by(_CORPUS_ORDER)
         data, offsets = flat_bytes(shard["bytes"])
         starts = repeated_starts(data, offsets, length)
         piece = np.searchsorted(offsets, starts, "right") - 1
@@ -189,6 +193,38 @@ def _shard_repeats(pieces: DataFrame, length: int) -> DataFrame:
     return dealt.groupBy("shard").applyInArrow(search, "doc_id long, start int, end int")
 
 
+def _thin_out(passages: DataFrame, length: int, width: int) -> DataFrame:
+    """Cut passages into pieces. Runs of pieces that a task finds to be copies have no ``bytes``."""
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            batch = batch.sort_by(_CORPUS_ORDER)
+            data, offsets = flat_bytes(batch["bytes"])
+            lows = range(0, len(data) - length + 1, _STRIDE)
+            strides = (_pieces(data, offsets, low, length, width)[:3] for low in lows)
+            rows, skips, sizes = map(np.concatenate, zip(*strides))
+            for some in chunks(sizes, _COMPARED_BYTES):
+                row, skip, size = rows[some], skips[some], sizes[some]
+                texts = binary_column(data[ranges(offsets[row] + skip, size)], offsets_of(size))
+                start = batch["start"].to_numpy()[row] + skip
+                first, last, is_copy = _runs_of_copies(texts, row)
+                span = [start[first], start[last] + size[last] - start[first]]
+                kept = texts.take(pa.array(first, mask=is_copy))
+                columns = [batch["doc_id"].take(row[first]), *span, kept]
+                yield pa.record_batch(columns, ["doc_id", "start", "size", "bytes"])
+
+    schema = "doc_id long, start int, size int, bytes binary"
+    return passages.select("doc_id", "start", "bytes").mapInArrow(thin, schema)
+
+
+def _runs_of_copies(pieces: pa.Array, passage: np.ndarray) -> tuple:
+    """First and last piece of each run, and whether it repeats earlier ones; new ones are alone."""
+    is_copy = np.ones(len(pieces), bool)
+    is_copy[np.unique(pieces.dictionary_encode().indices.to_numpy(), return_index=True)[1]] = False
+    opens = np.append(True, ~(is_copy[1:] & is_copy[:-1]) | (passage[1:] != passage[:-1]))
+    return np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1)), is_copy[opens]
+
+
 def _collapse(pieces: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
     """The earliest of all equal pieces, and the spans of the others."""
     place, digest = F.struct("doc_id", "start"), F.unhex(F.sha2("bytes", 256)).alias("digest")
@@ -196,8 +232,11 @@ def _collapse(pieces: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
     places = pieces.select(digest, "doc_id", "start", "size")
     copies = attach(places, distinct.select(digest, "first"), ["digest"])
     later = copies.where(place != F.col("first"))
-    spans = later.selectExpr("doc_id", "start", "start + size AS end")
-    return distinct.select("first.*", "bytes"), store(spans)
+    return distinct.select("first.*", "bytes"), store(_spans(later))
+
+
+def _spans(pieces: DataFrame) -> DataFrame:
+    return pieces.selectExpr("doc_id", "start", "start + size AS end")
 
 
 def _merged(spans: DataFrame) -> DataFrame:

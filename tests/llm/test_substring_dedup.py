@@ -8,11 +8,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from gradyield.llm import substring_dedup
 from gradyield.llm.arrays import offsets_of
 from gradyield.llm.burrows_wheeler import common_prefixes, repeated_starts, suffix_array
 from gradyield.llm.queries import read_table
 from gradyield.llm.substring_dedup import dedup_substrings
-from tests.llm.corpus import documents, odd_documents
+from tests.llm.corpus import documents, odd_documents, prose
 
 
 def brute_force(texts, length):
@@ -61,6 +62,25 @@ def test_hot_and_cold_anchors_both_match_brute_force(spark, max_pieces):
     assert outcome(result) == list(brute_force(texts, 12))
 
 
+def test_a_much_copied_passage_is_not_moved_piece_by_piece(spark, monkeypatch):
+    # Made-up texts: exact copies, near copies, and the same passage among other words.
+    draw = random.Random(7)
+    passage = prose(draw, 400)
+    texts = [passage] * 100 + [f"{passage[:at]}#{passage[at:]}" for at in range(0, 2000, 20)]
+    texts += [f"{prose(draw, 20)} {passage} {prose(draw, 20)}" for _ in range(100)]
+    draw.shuffle(texts)
+    cut_out, collapse, moved = substring_dedup._cut_out, substring_dedup._collapse, []
+
+    def counted(pieces):
+        moved.append(pieces.count())
+        return pieces
+
+    monkeypatch.setattr(substring_dedup, "_cut_out", lambda *x: counted(cut_out(*x)))
+    monkeypatch.setattr(substring_dedup, "_collapse", lambda x, store: collapse(counted(x), store))
+    assert outcome(dedup_substrings(documents(spark, texts))) == list(brute_force(texts, 100))
+    assert max(moved) < 10 * len(texts)
+
+
 def test_the_given_documents_match_brute_force(spark, data_root):
     docs = read_table(spark, data_root / "sf0.01", "documents")
     texts = [row.text for row in docs.orderBy("doc_id").collect()]
